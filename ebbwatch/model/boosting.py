@@ -1,5 +1,6 @@
 """Fitting the churn model with MLlib's distributed gradient-boosted trees."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -19,6 +20,8 @@ from ebbwatch.model.trees import Node, Tree
 from ebbwatch.schemas import DOUBLE, INT, TEXT, schema_of
 from ebbwatch.session import checkpointed, new_workspace, small_table
 
+log = logging.getLogger(__name__)
+
 _CURVE = schema_of(model_id=TEXT, round_no=INT, log_loss=DOUBLE)
 
 
@@ -100,25 +103,34 @@ def prepare_training_data(users: DataFrame, with_categories: bool = False) -> Tr
 def boost(data: TrainingData, settings: BoostingSettings) -> Boosted:
     """Boost until the validation loss has not improved for ``patience`` rounds.
 
-    MLlib's own early stopping has no patience, and it cannot continue a fit. So a fit gets a budget
-    of rounds and is repeated with twice as many if the stop lies beyond it. The first rounds of a
-    fit do not depend on the budget, which therefore affects only the time taken. Larger training
-    sets overfit later and start with a larger budget; from some 400,000 users, with the maximum.
+    MLlib's own early stopping has no patience, and it cannot continue a fit. So a fit runs to a
+    guess of the stopping point, and is repeated with a later guess if the stop lies beyond it. The
+    first trees of a fit do not depend on its length, so guesses affect only the time taken.
     """
     if data.validation is None:
         fitted = _classifier(settings, settings.max_rounds).fit(data.train)
         return Boosted(fitted, settings.max_rounds, None)
 
-    budget = settings.patience + math.ceil(math.sqrt(data.train_rows) * 0.03 / settings.learning_rate)
+    guess = _likely_best_round(data.train_rows, settings)
     while True:
-        budget = min(budget, settings.max_rounds)
-        fitted = _classifier(settings, budget).fit(data.train)
+        rounds = min(guess + settings.patience, settings.max_rounds)
+        fitted = _classifier(settings, rounds).fit(data.train)
         # MLlib's logistic loss is twice the log loss.
         losses = [loss / 2 for loss in fitted.evaluateEachIteration(data.validation)]
         best = _best_round(data.train.sparkSession, losses, settings.patience)
-        if best + settings.patience <= budget or budget == settings.max_rounds:
+        log.info("After %d trees the best is number %d, at %.5f", rounds, best, losses[best - 1])
+        if best <= guess or rounds == settings.max_rounds:
             return Boosted(fitted, best, losses[best - 1])
-        budget *= 2
+        guess = max(rounds, best * 3 // 2)
+
+
+def _likely_best_round(train_rows: int, settings: BoostingSettings) -> int:
+    """More users, smaller steps and shallower trees all put off overfitting.
+
+    With default settings, 400,000 users are enough for the first fit to be a full-length one.
+    """
+    pace = settings.learning_rate * settings.max_depth
+    return max(settings.patience, math.ceil(0.18 * math.sqrt(train_rows) / pace))
 
 
 def _classifier(settings: BoostingSettings, rounds: int) -> GBTClassifier:

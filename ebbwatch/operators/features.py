@@ -26,6 +26,7 @@ monetization_latency                  time_to_first_session_min for paying users
 """
 
 from collections.abc import Callable, Sequence
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ from ebbwatch.rules import DEFAULT_RULES, FeatureRules
 from ebbwatch.schemas import EVENT_COLUMNS, FEATURES
 
 
+class _Facet(Enum):
+    """The grains at which a user's events are summarised on the way to their features."""
+
+    SESSION = auto()
+    TYPE = auto()
+    SESSION_AND_TYPE = auto()
+    DATE = auto()
+
+
 def first_week_features(
     events: DataFrame,
     *,
@@ -95,17 +105,23 @@ def _facets(week: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFr
     """One row for each session, event type, pair of both and date of every user.
 
     Counting these rows gives exact distinct counts without holding any user's values in memory.
+    Grouping sets or several ``count_distinct`` would do the same, but make Spark shuffle again;
+    a generator keeps the partitioning by user.
     """
-    grains = [["session_id"], ["event_type"], ["session_id", "event_type"], ["event_date"]]
+
+    def key(name: str, *facets: _Facet) -> Column:
+        return F.when(_is(*facets), F.col(name)).alias(name)
+
     return (
-        week.withColumns(
-            {
-                "event_date": date_of("event_time"),
-                "is_notification": F.col("event_type").isin(*rules.notification_events),
-            }
-        )
-        .groupingSets(
-            [[*user, *grain] for grain in grains], *user, "session_id", "event_type", "event_date"
+        week.withColumn("event_date", date_of("event_time"))
+        .withColumn("is_notification", F.col("event_type").isin(*rules.notification_events))
+        .withColumn("facet", F.explode(F.lit([facet.value for facet in _Facet])))
+        .groupBy(
+            *user,
+            "facet",
+            key("session_id", _Facet.SESSION, _Facet.SESSION_AND_TYPE),
+            key("event_type", _Facet.TYPE, _Facet.SESSION_AND_TYPE),
+            key("event_date", _Facet.DATE),
         )
         .agg(
             F.count("*").alias("events"),
@@ -117,11 +133,14 @@ def _facets(week: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFr
     )
 
 
+def _is(*facets: _Facet) -> Column:
+    return F.col("facet").isin([facet.value for facet in facets])
+
+
 def _user_totals(facets: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFrame:
     """Reduce facets to users with aggregates that need no order, and so merge across tasks."""
     event_type, start = F.col("event_type"), F.col("start")
-    has_session, has_type = F.col("session_id").isNotNull(), event_type.isNotNull()
-    is_session, is_type = has_session & ~has_type, has_type & ~has_session
+    is_session, is_type, is_date = _is(_Facet.SESSION), _is(_Facet.TYPE), _is(_Facet.DATE)
     session_start = F.when(is_session, start)
     duration = F.when(is_session, micros_between(start, F.col("end")).cast("double"))
     return facets.groupBy(*user).agg(
@@ -130,10 +149,10 @@ def _user_totals(facets: DataFrame, user: Sequence[str], rules: FeatureRules) ->
         total_if(is_type & event_type.isin(*rules.core_events), "events").alias("core_events"),
         F.count_if(is_session).alias("sessions"),
         F.count_if(is_type).alias("types"),
-        F.count_if(has_session & has_type).alias("session_types"),
+        F.count_if(_is(_Facet.SESSION_AND_TYPE)).alias("session_types"),
         F.max(event_type == rules.opt_in_event).alias("has_opted_in"),
-        F.count("event_date").alias("dates"),
-        F.count(F.when(F.col("has_notification"), F.col("event_date"))).alias("notification_dates"),
+        F.count_if(is_date).alias("dates"),
+        F.count_if(is_date & F.col("has_notification")).alias("notification_dates"),
         F.count_if(session_start == F.col("first_start")).alias("install_sessions"),
         F.min(F.when(session_start > F.col("first_start"), start)).alias("next_start"),
         F.max(session_start).alias("last_start"),

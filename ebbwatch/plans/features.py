@@ -1,7 +1,8 @@
-"""Jobs that turn snapshots into feature runs, and feature runs into one table."""
+"""Jobs that build feature runs from snapshots, and tables with one feature row per user."""
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import ConfigurationError
 from ebbwatch.operators.features import first_week_features
 from ebbwatch.operators.selection import newest_per_user
+from ebbwatch.plans.feature_table import FeatureTable
 from ebbwatch.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, TRAINING_FEATURES, schema_of
-from ebbwatch.sources.lake import lake_schema
+from ebbwatch.sources.lake import EventLake, lake_schema
 from ebbwatch.sources.runs import Run, RunFolders, open_runs
 from ebbwatch.sources.tables import VersionedTable
 
@@ -73,3 +75,16 @@ def merge_runs(spark: SparkSession, features_path: str, output_path: str) -> Dat
     merged = VersionedTable(spark, output_path, MERGED_FEATURES)
     merged.replace(newest_per_user(open_runs(spark, features_path).read_all(TRAINING_FEATURES)))
     return merged.read()
+
+
+def update_feature_table(
+    spark: SparkSession,
+    lake_path: str,
+    table_path: str,
+    first_date: date | None = None,
+    last_date: date | None = None,
+) -> DataFrame:
+    """Merge a range of the lake's partitions into the table of all users' first-week features."""
+    table = FeatureTable(spark, table_path)
+    table.merge(EventLake(spark, lake_path).scan(first_date, last_date))
+    return table.read()

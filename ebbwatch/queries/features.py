@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators.features import first_week_features
 from ebbwatch.operators.installs import registered_installs
 from ebbwatch.operators.labels import is_settled
-from ebbwatch.plans.feature_table import FeatureTable
-from ebbwatch.plans.features import build_features, merge_runs
+from ebbwatch.plans.features import build_features, merge_runs, update_feature_table
 from ebbwatch.queries.common_sql import (
     CLEAN,
     FEATURE_LIST,
@@ -153,11 +152,9 @@ REGISTRY_ANCHORED_FEATURES_SQL = statement(
 
 def upsert_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table built from the partitions before 10 June, with the rest merged into it."""
-    data = Dataset(spark, data_dir)
-    table = FeatureTable(spark, new_workspace(spark, "feature-table"))
-    table.merge(data.events(last=date(2025, 6, 9)))
-    table.merge(data.events(first=date(2025, 6, 10)))
-    return table.read()
+    lake_path, table_path = Dataset(spark, data_dir).lake_path, new_workspace(spark, "features")
+    update_feature_table(spark, lake_path, table_path, last_date=date(2025, 6, 9))
+    return update_feature_table(spark, lake_path, table_path, first_date=date(2025, 6, 10))
 
 
 UPSERT_USER_FEATURES_SQL = statement(
