@@ -36,7 +36,7 @@ def feature_name(feature_no: Column, features: Sequence[str] = FEATURE_COLUMNS)
 
 
 def scaler_statistics(users: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Each feature's mean and population deviation. A constant feature standardises to exactly 0."""
+    """Each feature's mean and population deviation. A constant one standardises to exactly 0."""
     is_constant = F.min("value") == F.max("value")
     return (
         feature_values(users, features=features)
@@ -57,8 +57,10 @@ def collect_scales(statistics: DataFrame) -> tuple[Scale, ...]:
 
 
 def standardise(users: DataFrame, scales: Sequence[Scale]) -> DataFrame:
-    """Standardise the feature columns in place, and add them in order as the vector ``features``."""
+    """Standardise the feature columns, and add them in order as the vector ``features``."""
     names = [scale.feature for scale in scales]
     require_columns(users.columns, names, "the feature table")
-    scaled = users.withColumns({scale.feature: scale.apply(F.col(scale.feature)) for scale in scales})
+    scaled = users.withColumns(
+        {scale.feature: scale.apply(F.col(scale.feature)) for scale in scales}
+    )
     return scaled.withColumn("features", array_to_vector(F.array(*names)))

@@ -31,7 +31,9 @@ def scoring_cohort(registry: DataFrame, run_date: date, age: int = SCORING_AGE)
     return of_age.select("user_id").distinct()
 
 
-def scoring_cohorts(registry: DataFrame, run_dates: list[date], age: int = SCORING_AGE) -> DataFrame:
+def scoring_cohorts(
+    registry: DataFrame, run_dates: list[date], age: int = SCORING_AGE
+) -> DataFrame:
     """The scoring cohort of each past ``run_date``, among the users registered by that date."""
     run_date = F.col("run_date")
     return (
@@ -103,7 +105,7 @@ def plan_cohorts(
 ) -> DataFrame:
     """For each run date, both cohort sizes and the partitions that training would scan."""
     windows = sliding_cohorts(install_dates(registry), training_age.length)
-    # A window is the training cohort of one run date, and its last day the scoring cohort of another.
+    # A window is one run date's training cohort, and its last day another's scoring cohort.
     uses = windows.withColumn("is_training", F.explode(F.lit([True, False]))).withColumn(
         "run_date",
         F.date_add(

@@ -19,5 +19,5 @@ def newest_per_user(runs: DataFrame) -> DataFrame:
 
 
 def repeatable_sample(rows: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:
-    """The rows with the smallest content hashes, whatever their order or their spread over files."""
+    """The rows with the smallest content hashes, whatever their order or layout in files."""
     return rows.orderBy(F.xxhash64(F.lit(seed), *rows.columns), *rows.columns).limit(size)

@@ -12,7 +12,15 @@ from ebbwatch.errors import ConfigurationError
 from ebbwatch.operators.features import first_week_features
 from ebbwatch.operators.selection import newest_per_user
 from ebbwatch.plans.feature_table import FeatureTable
-from ebbwatch.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, TRAINING_FEATURES, schema_of
+from ebbwatch.schemas import (
+    EVENT_COLUMNS,
+    LONG,
+    TEXT,
+    TIME,
+    TRAINING_FEATURES,
+    require_columns,
+    schema_of,
+)
 from ebbwatch.sources.lake import EventLake, lake_schema
 from ebbwatch.sources.runs import Run, RunFolders, open_runs
 from ebbwatch.sources.tables import VersionedTable
@@ -43,8 +51,9 @@ def build_features(
     """Turn the newest snapshot, or a named one, into features; for training, with labels."""
     if mode not in get_args(Mode):
         raise ConfigurationError(f"The mode must be one of {get_args(Mode)}, not {mode!r}")
-    snapshot_schema = schema_of(lake_schema(spark), event_time=TIME)
-    events = open_runs(spark, input_path).read(snapshot_schema, snapshot_id).select(*EVENT_COLUMNS)
+    snapshots = open_runs(spark, input_path)
+    events = snapshots.read(schema_of(lake_schema(spark), event_time=TIME), snapshot_id)
+    require_columns(snapshots.stored_columns(snapshot_id), EVENT_COLUMNS, "the snapshot")
 
     counters: list[Observation] = []
 

@@ -106,7 +106,9 @@ def snapshot_scoring_events(
     return Snapshot(run, cohort.row_count)
 
 
-def check_lake(spark: SparkSession, lake_path: str, first_date: date, last_date: date) -> LakeFaults:
+def check_lake(
+    spark: SparkSession, lake_path: str, first_date: date, last_date: date
+) -> LakeFaults:
     """Report the missing dates and unreadable files in a range of the lake."""
     faults = EventLake(spark, lake_path).find_faults(first_date, last_date)
     for day in faults.missing_dates:

@@ -150,7 +150,9 @@ def backfill_scores(
     return union_all([small_table(spark, [], _DATED_PREDICTIONS), *published])
 
 
-def _read_features(spark: SparkSession, path: str, run_id: str | None, model: ChurnModel) -> DataFrame:
+def _read_features(
+    spark: SparkSession, path: str, run_id: str | None, model: ChurnModel
+) -> DataFrame:
     runs = open_runs(spark, path)
     features = runs.read(SCORING_FEATURES, run_id)
     model.require_inputs(runs.stored_columns(run_id))

@@ -81,7 +81,8 @@ session_totals AS (
         sum(micros)::BIGINT / 6e7 AS total_min, max(micros) / 6e7 AS longest_min,
         coalesce(max(date_diff('microsecond', install_time, started)) FILTER (place = 2) / 6e7, 0)
             AS return_min,
-        coalesce(sum(date_diff('microsecond', previous, started))::BIGINT / 6e7 / count(previous), 0)
+        coalesce(
+            sum(date_diff('microsecond', previous, started))::BIGINT / 6e7 / count(previous), 0)
             AS gap_min,
         coalesce(max(started::DATE - previous::DATE), 0)::INT AS gap_days
     FROM (
@@ -133,7 +134,8 @@ def newest_run(table: str) -> str:
 def unpivoted(source: str, key: str = "user_id", columns: tuple[str, ...] = FEATURE_COLUMNS) -> str:
     """A subquery with the key, ``feature_no``, ``feature`` and ``value`` of every given column."""
     return f"""(
-    SELECT {key}, unnest(range({len(columns)}))::INT AS feature_no, unnest({list(columns)}) AS feature,
+    SELECT {key}, unnest(range({len(columns)}))::INT AS feature_no,
+        unnest({list(columns)}) AS feature,
         unnest([{", ".join(columns)}]::DOUBLE[]) AS value
     FROM {source}
 )"""

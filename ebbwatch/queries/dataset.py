@@ -51,7 +51,7 @@ class Dataset:
         return self.spark.read.schema(REGISTRY).parquet(f"{self.path}/install_registry.parquet")
 
     def export_registry(self) -> str:
-        """Write the registry as CSV to a new workspace, where jobs may top it up; return its path."""
+        """Write the registry as CSV to a new workspace, for jobs to top up; return its path."""
         path = new_workspace(self.spark, "registry")
         InstallRegistry(self.spark, path).replace(self.registry())
         return path

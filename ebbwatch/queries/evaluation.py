@@ -95,7 +95,7 @@ THRESHOLD_SWEEP_SQL = statement(
     """
     trials AS (
         SELECT *, churn_probability >= threshold_pct / 100 AS flagged
-        FROM (SELECT churn, churn_probability, unnest(range(1, 100))::INT AS threshold_pct FROM scores)
+        FROM (SELECT *, unnest(range(1, 100))::INT AS threshold_pct FROM scores)
     )
     """,
     """
@@ -216,7 +216,9 @@ SCORE_BACKTEST_SQL = statement(
     CLEAN,
     LABELS,
     featurised(),
-    "users AS (SELECT * FROM features JOIN labelled USING (user_id, install_time) WHERE is_settled)",
+    """
+    users AS (SELECT * FROM features JOIN labelled USING (user_id, install_time) WHERE is_settled)
+    """,
     scored(),
     """
     SELECT date_trunc('week', install_time)::DATE AS install_week, count(*) AS user_count,

@@ -68,7 +68,10 @@ def labelled_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LABELLED_USER_FEATURES_SQL = statement(
-    CLEAN, LABELS, featurised(), "SELECT * FROM features JOIN labelled USING (user_id, install_time)"
+    CLEAN,
+    LABELS,
+    featurised(),
+    "SELECT * FROM features JOIN labelled USING (user_id, install_time)",
 )
 
 

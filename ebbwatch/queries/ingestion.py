@@ -19,7 +19,9 @@ from ebbwatch.sources.lake import EventLake
 def training_snapshot(data: Dataset, output_path: str) -> Snapshot:
     """Run the training ingestion on a dataset."""
     registry_path = data.export_registry()
-    return snapshot_training_events(data.spark, data.lake_path, registry_path, output_path, RUN_DATE)
+    return snapshot_training_events(
+        data.spark, data.lake_path, registry_path, output_path, RUN_DATE
+    )
 
 
 def scoring_snapshot(data: Dataset, output_path: str) -> Snapshot:

@@ -44,7 +44,9 @@ def daily_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DAILY_CHURN_SCORING_SQL = statement(SCORING_COHORT_FEATURES, scored("features"), _SELECT_PREDICTIONS)
+DAILY_CHURN_SCORING_SQL = statement(
+    SCORING_COHORT_FEATURES, scored("features"), _SELECT_PREDICTIONS
+)
 
 
 def scoring_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ TOP_AT_RISK_USERS_SQL = statement(
     """,
     """
     SELECT country,
-        (row_number() OVER (PARTITION BY country ORDER BY log_odds DESC, user_id))::INT AS risk_rank,
+        (row_number() OVER (PARTITION BY country ORDER BY log_odds DESC, user_id))::INT
+            AS risk_rank,
         user_id, churn_probability
     FROM flagged QUALIFY risk_rank <= 100
     """,

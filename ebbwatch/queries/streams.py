@@ -85,7 +85,9 @@ def stream_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_by_date(job, Dataset(spark, data_dir).events())
 
 
-STREAM_SESSION_SUMMARY_SQL = statement(SESSIONS, "SELECT * EXCLUDE (first_event_type) FROM sessions")
+STREAM_SESSION_SUMMARY_SQL = statement(
+    SESSIONS, "SELECT * EXCLUDE (first_event_type) FROM sessions"
+)
 
 
 def stream_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Who stays and who leaves, from raw events. Churn reports count only users with a settled label."""
+"""Who stays and who leaves, from raw events. Churn rates count only users with a settled label."""
 
 from collections.abc import Sequence
 from datetime import date

@@ -78,7 +78,7 @@ class ModelStore:
         ]
 
     def stage(self, model: ChurnModel) -> Folder:
-        """Write a model under its id. Readers find it once the returned folder is marked finished."""
+        """Write a model under its id. It is hidden until the returned folder is marked finished."""
         folder = self.versions.root / model.model_id
         tables = {NODES_TABLE: model.node_table, SCALERS_TABLE: model.scaler_table}
         if model.slots:
@@ -98,7 +98,8 @@ class ModelStore:
         return [root / name for name in model_ids]
 
     def _read(self, folders: list[Folder], table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*((folder / table).path for folder in folders))
+        paths = [(folder / table).path for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _scales_in(self, folder: Folder) -> dict[str, list[Scale]]:
         rows = _collect(self._read([folder], SCALERS_TABLE, MODEL_SCALERS))

@@ -50,7 +50,7 @@ class FeatureRunScoreStream(StreamJob):
             .agg(F.max(F.struct("run_id", "churn_probability", "churn_label")).alias("newest"))
             .select("user_id", "newest.*")
         )
-        # A repeated batch must run to commit its state, and upserting the same rows again is harmless.
+        # A repeated batch must run to commit its state; upserting its rows again is harmless.
         writer = newest.writeStream.outputMode("update")
         return writer.foreachBatch(lambda changed, _: self.predictions.upsert(changed))
 
