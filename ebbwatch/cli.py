@@ -36,6 +36,8 @@ JOBS: dict[str, Callable] = {
     "backfill-scores": scoring.backfill_scores,
     "save-scaler": artifacts.save_scaler,
     "save-vocabulary": artifacts.save_vocabulary,
+    "standardise": artifacts.standardise_runs,
+    "encode": artifacts.encode_runs,
     "save-user-sketches": artifacts.save_user_sketches,
     "evaluate-models": artifacts.evaluate_models,
     "report-importances": artifacts.report_importances,

@@ -165,7 +165,8 @@ def _export_trees(spark: SparkSession, boosted: Boosted) -> tuple[Tree, ...]:
 
 
 def _to_node(row: Row, tree_weight: float) -> Node:
-    cover = float(row.rawCount)
+    # Row sampling can leave a tree of a tiny training set without any row.
+    cover = float(max(row.rawCount, 1))
     if row.leftChild < 0:
         # MLlib's margin is half the log-odds.
         return Node(-1, 0.0, -1, -1, 2 * tree_weight * row.prediction, cover, 0.0)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.errors import EmptyInputError
 from ebbwatch.schemas import FEATURE_COLUMNS, require_columns
 
 
@@ -53,6 +54,8 @@ def scaler_statistics(users: DataFrame, features: Sequence[str] = FEATURE_COLUMN
 def collect_scales(statistics: DataFrame) -> tuple[Scale, ...]:
     """Load the result of :func:`scaler_statistics`, one row per feature, in feature order."""
     rows = sorted(statistics.collect(), key=lambda row: row.feature_no)
+    if not rows:
+        raise EmptyInputError("There are no users to fit the scaling on")
     return tuple(Scale(row.feature, row.center, row.spread) for row in rows)
 
 

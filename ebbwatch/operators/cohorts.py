@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import total_if
-from ebbwatch.functions.times import date_of, day_number
+from ebbwatch.functions.times import date_of, day_number, start_of_day
 from ebbwatch.operators.cleaning import parse_event_time
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import DEFAULT_RULES, SCORING_AGE, TRAINING_AGE, DayRange
@@ -49,20 +49,41 @@ def cohort_events(events: DataFrame, cohort: UserLookup) -> DataFrame:
     return parse_event_time(cohort.join(events, "left_semi"))
 
 
+def horizons(cohort: DataFrame, last_day: int = HORIZON_DAYS) -> DataFrame:
+    """Add to registry rows ``horizon_end``, the moment at which ``last_day`` is over."""
+    end = start_of_day(F.col("estimated_install_time"), last_day + 1)
+    return cohort.withColumn("horizon_end", end)
+
+
+def merged_horizons(cohort: DataFrame, last_day: int = HORIZON_DAYS) -> DataFrame:
+    """Like :func:`horizons`, with one row per user that covers all of their registry rows.
+
+    A cohort spans fewer days than a horizon, so a user's horizons overlap and the merged one holds
+    exactly their events, each once.
+    """
+    return (
+        horizons(cohort, last_day)
+        .groupBy("user_id")
+        .agg(
+            F.min("estimated_install_time").alias("estimated_install_time"),
+            F.max("horizon_end").alias("horizon_end"),
+        )
+    )
+
+
 def horizon_events(
-    events: DataFrame,
-    cohort: UserLookup,
-    last_day: int = HORIZON_DAYS,
-    history: DataFrame | None = None,
+    events: DataFrame, cohort: UserLookup, history: DataFrame | None = None
 ) -> DataFrame:
-    """Pair raw events with their user's registry rows and keep days 0 to ``last_day``.
+    """Pair raw events with each horizon of their user that holds them, and number their days.
 
     ``events`` may be a stream; see :meth:`UserLookup.join` for ``history``.
     """
-    pairs = parse_event_time(cohort.join(events, history=history))
-    day = day_number(F.col("estimated_install_time"), F.col("event_time"))
-    return pairs.withColumn("days_after_install", day).where(
-        F.col("days_after_install").between(0, last_day)
+    install, time = F.col("estimated_install_time"), F.col("event_time")
+    return (
+        parse_event_time(cohort.join(events, history=history))
+        .where((time >= install) & (time < F.col("horizon_end")))
+        .withColumn("days_after_install", day_number(install, time))
+        .drop("horizon_end")
     )
 
 

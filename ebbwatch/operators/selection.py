@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 
 def newest_per_user(runs: DataFrame) -> DataFrame:
-    """Each user's whole row from the greatest ``run_id``, and their ``run_count``.
+    """Each user's whole row from the greatest ``run_id``.
 
     Overlapping runs hold the same users. Training on all their rows would put one user in both the
-    training and the test set. A user has one row per run, so the runs bound the window.
+    training and the test set. Every task keeps only its newest row of a user before the shuffle.
     """
-    user = Window.partitionBy("user_id").orderBy(F.desc("run_id"))
-    all_runs = user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = runs.withColumns(
-        {"recency": F.row_number().over(user), "run_count": F.count("*").over(all_runs)}
-    )
-    return ranked.where(F.col("recency") == 1).drop("recency")
+    recency = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("run_id")))
+    return runs.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
 
 
 def repeatable_sample(rows: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:

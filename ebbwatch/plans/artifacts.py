@@ -1,17 +1,24 @@
-"""Jobs that store fitted preprocessing, model reports and activity summaries for later use."""
+"""Jobs that fit and apply preprocessing, and that store model reports and activity summaries."""
 
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.model.encoding import fit_vocabulary
+from ebbwatch.model.encoding import encode, fit_vocabulary
 from ebbwatch.model.ensemble import rank_importances
 from ebbwatch.model.evaluation import classification_metrics
-from ebbwatch.model.scaling import scaler_statistics
+from ebbwatch.model.scaling import collect_scales, scaler_statistics, standardise
 from ebbwatch.model.scoring import score_with_each
 from ebbwatch.operators.selection import newest_per_user
 from ebbwatch.reports.activity import daily_user_sketches
-from ebbwatch.schemas import TRAINING_FEATURES
+from ebbwatch.schemas import (
+    CATEGORY_COLUMNS,
+    FEATURE_COLUMNS,
+    SCALER,
+    SCORING_FEATURES,
+    TRAINING_FEATURES,
+    VOCABULARY,
+)
 from ebbwatch.session import checkpointed
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import EventLake
@@ -37,6 +44,24 @@ def save_vocabulary(spark: SparkSession, features_path: str, output_path: str) -
     return _save(fit_vocabulary(rows), output_path)
 
 
+def standardise_runs(
+    spark: SparkSession, features_path: str, scaler_path: str, output_path: str
+) -> DataFrame:
+    """Apply the newest saved scaler to all feature runs, and store the columns and their vector."""
+    scales = collect_scales(RunFolders(spark, scaler_path).read(SCALER))
+    rows = open_runs(spark, features_path).read_all(SCORING_FEATURES).drop(*CATEGORY_COLUMNS)
+    return _save(standardise(rows, scales), output_path)
+
+
+def encode_runs(
+    spark: SparkSession, features_path: str, vocabulary_path: str, output_path: str
+) -> DataFrame:
+    """Apply the newest saved vocabulary to all feature runs, and store slots and vectors."""
+    vocabulary = RunFolders(spark, vocabulary_path).read(VOCABULARY)
+    rows = open_runs(spark, features_path).read_all(SCORING_FEATURES).drop(*FEATURE_COLUMNS)
+    return _save(encode(rows, vocabulary).drop(*CATEGORY_COLUMNS), output_path)
+
+
 def save_user_sketches(spark: SparkSession, lake_path: str, output_path: str) -> DataFrame:
     """Store a small sketch of each date's active users as a new run."""
     return _save(daily_user_sketches(EventLake(spark, lake_path).scan()), output_path)
@@ -74,8 +99,8 @@ def report_importances(spark: SparkSession, model_path: str, output_path: str) -
 
 
 def _save(rows: DataFrame, output_path: str) -> DataFrame:
-    runs = RunFolders(rows.sparkSession, output_path)
-    return runs.read(rows.schema, runs.write(rows).run_id).drop("run_id")
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(RunFolders(spark, output_path).write(rows).path)
 
 
 def _new_run_folder(spark: SparkSession, output_path: str) -> Folder:

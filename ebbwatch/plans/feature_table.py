@@ -11,6 +11,7 @@ from ebbwatch.operators.features import first_week_features, is_observed
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
 from ebbwatch.schemas import CLEAN_EVENTS, DATE, FEATURES, LONG, PREDICTIONS, TEXT, TIME, schema_of
+from ebbwatch.session import checkpointed
 from ebbwatch.sources.tables import KeyedTable, VersionedTable
 
 
@@ -59,11 +60,13 @@ class FeatureTable:
 
         affected = self._affected_users(events)
         observed = valid_events(affected.join(events)).where(is_observed(self.rules))
-        self.events.append(observed.withColumn("event_week", week_of("event_time")))
+        version = self.events.next_number()
+        self.events.append(observed.withColumn("event_week", week_of("event_time")), version)
 
-        weeks = {day for span in affected.metrics["weeks"] for day in dates_between(*span)[::7]}
-        kept = self.events.read().where(F.col("event_week").isin(sorted(weeks)))
-        recomputed = first_week_features(affected.join(kept, "left_semi"), rules=self.rules)
+        first_weeks = self.events.written_in(version)
+        if version > 0:
+            first_weeks = first_weeks.unionByName(self._earlier_events(affected, version))
+        recomputed = first_week_features(first_weeks, rules=self.rules)
 
         is_same = (F.col("install_time") == F.col("known_install")) & (
             F.col("total_events_7d") == F.col("known_events")
@@ -95,4 +98,10 @@ class FeatureTable:
             .drop("first_new_time")
         )
         weeks = F.array(week_of(install), week_of(start_of_day(install, last_day + 1)))
-        return UserLookup(users, weeks=F.collect_set(weeks))
+        is_known = F.col("known_install").isNotNull()
+        return UserLookup(users, weeks=F.collect_set(F.when(is_known, weeks)))
+
+    def _earlier_events(self, affected: UserLookup, version: int) -> DataFrame:
+        weeks = {day for span in affected.metrics["weeks"] for day in dates_between(*span)[::7]}
+        kept = self.events.read(before=version).where(F.col("event_week").isin(sorted(weeks)))
+        return checkpointed(affected.join(kept, "left_semi"))

@@ -7,10 +7,10 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ebbwatch.errors import ConfigurationError
 from ebbwatch.operators.features import first_week_features
-from ebbwatch.operators.selection import newest_per_user
 from ebbwatch.plans.feature_table import FeatureTable
 from ebbwatch.schemas import (
     EVENT_COLUMNS,
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 Mode = Literal["training", "scoring"]
 
-MERGED_FEATURES = schema_of(schema_of(user_id=TEXT, run_id=TEXT, run_count=LONG), TRAINING_FEATURES)
+_MERGED = schema_of(schema_of(user_id=TEXT, run_id=TEXT, runs=ArrayType(TEXT)), TRAINING_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -76,14 +76,22 @@ def build_features(
 
 
 def merge_runs(spark: SparkSession, features_path: str, output_path: str) -> DataFrame:
-    """Merge all training runs into a table of each user's newest features and label.
+    """Upsert all training runs into a table of each user's newest features and label.
 
-    The result depends only on which runs exist, so merging again is harmless. Readers keep seeing
-    the previous table until the new one is whole.
+    Each row remembers the runs that held its user. So runs can be merged in any order and more than
+    once, and users outlive the removal of their runs. Readers keep seeing the previous table until
+    the new one is whole.
     """
-    merged = VersionedTable(spark, output_path, MERGED_FEATURES)
-    merged.replace(newest_per_user(open_runs(spark, features_path).read_all(TRAINING_FEATURES)))
-    return merged.read()
+    table = VersionedTable(spark, output_path, _MERGED)
+    incoming = open_runs(spark, features_path).read_all(TRAINING_FEATURES)
+    rows = table.read().unionByName(incoming.withColumn("runs", F.array("run_id")))
+    merged = rows.groupBy("user_id").agg(
+        F.max_by(F.struct(*incoming.columns), "run_id").alias("newest"),
+        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
+    )
+    table.replace(merged.select("newest.*", "runs"))
+    counted = table.read().withColumn("runs", F.size("runs").cast(LONG))
+    return counted.withColumnRenamed("runs", "run_count")
 
 
 def update_feature_table(

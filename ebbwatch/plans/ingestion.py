@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError
+from ebbwatch.functions.times import date_of
 from ebbwatch.operators.cohorts import (
-    HORIZON_DAYS,
     cohort_events,
     horizon_events,
+    horizons,
     install_date,
+    merged_horizons,
     scoring_cohort,
     training_cohort,
 )
@@ -47,23 +49,27 @@ def snapshot_training_events(
     output_path: str,
     run_date: date,
     columns: Sequence[str] = EVENT_COLUMNS,
+    merge_repeats: bool = False,
 ) -> Snapshot:
     """Snapshot days 0 to 90 of the users who installed 91 to 121 days ago.
 
-    Four months of partitions are rarely flawless, so missing dates and unreadable files are
-    reported and skipped.
+    The scan runs from the cohort's first install date to 90 days after its last. Four months of
+    partitions are rarely flawless, so missing dates and unreadable files are reported and skipped.
+
+    An event is written once for each registry row of its user. With ``merge_repeats`` it is written
+    just once, which gives the same features from a snapshot that repeated rows cannot inflate.
     """
     require_columns(columns, _REQUIRED_COLUMNS, "the column list")
+    entries = training_cohort(InstallRegistry(spark, registry_path).read(), run_date)
     cohort = UserLookup(
-        training_cohort(InstallRegistry(spark, registry_path).read(), run_date),
-        first_install=F.min(install_date()),
-        last_install=F.max(install_date()),
+        merged_horizons(entries) if merge_repeats else horizons(entries),
+        first=F.min(install_date()),
+        last=F.date_sub(date_of(F.max("horizon_end")), 1),
     )
     if not cohort.row_count:
         raise EmptyInputError(f"The training cohort of {run_date} is empty")
 
-    first = cohort.metrics["first_install"]
-    last = cohort.metrics["last_install"] + timedelta(days=HORIZON_DAYS)
+    first, last = cohort.metrics["first"], cohort.metrics["last"]
     faults = check_lake(spark, lake_path, first, last)
     events = EventLake(spark, lake_path).scan(first, last, columns, tolerant=True)
     run = RunFolders(spark, output_path).write(

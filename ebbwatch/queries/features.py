@@ -78,7 +78,7 @@ LABELLED_USER_FEATURES_SQL = statement(
 def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled features of the training cohort, built from its snapshot."""
     workspace = new_workspace(spark, "training")
-    training_snapshot(Dataset(spark, data_dir), f"{workspace}/events")
+    training_snapshot(Dataset(spark, data_dir), f"{workspace}/events", merge_repeats=True)
     built = build_features(spark, f"{workspace}/events", f"{workspace}/features", "training")
     return spark.read.schema(TRAINING_FEATURES).parquet(built.run.path).drop(*CATEGORY_COLUMNS)
 

@@ -16,18 +16,16 @@ from ebbwatch.session import new_workspace
 from ebbwatch.sources.lake import EventLake
 
 
-def training_snapshot(data: Dataset, output_path: str) -> Snapshot:
+def training_snapshot(data: Dataset, output_path: str, merge_repeats: bool = False) -> Snapshot:
     """Run the training ingestion on a dataset."""
-    registry_path = data.export_registry()
-    return snapshot_training_events(
-        data.spark, data.lake_path, registry_path, output_path, RUN_DATE
-    )
+    paths = data.lake_path, data.export_registry(), output_path
+    return snapshot_training_events(data.spark, *paths, RUN_DATE, merge_repeats=merge_repeats)
 
 
 def scoring_snapshot(data: Dataset, output_path: str) -> Snapshot:
     """Run the daily ingestion on a dataset."""
-    registry_path = data.export_registry()
-    return snapshot_scoring_events(data.spark, data.lake_path, registry_path, output_path, RUN_DATE)
+    paths = data.lake_path, data.export_registry(), output_path
+    return snapshot_scoring_events(data.spark, *paths, RUN_DATE)
 
 
 def ingest_training_events(spark: SparkSession, data_dir: str) -> DataFrame:

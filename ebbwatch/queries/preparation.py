@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.model.encoding import encode
-from ebbwatch.model.scaling import collect_scales, scaler_statistics, standardise
 from ebbwatch.model.splitting import split_users
-from ebbwatch.plans.artifacts import save_scaler, save_vocabulary
+from ebbwatch.plans.artifacts import encode_runs, save_scaler, save_vocabulary, standardise_runs
 from ebbwatch.queries.common_sql import newest_rows, newest_run, statement, unpivoted
 from ebbwatch.queries.dataset import Dataset
 from ebbwatch.reports.profiles import correlate, measure_drift, quantile_cuts
@@ -24,7 +22,7 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_scaler(spark, features_path, new_workspace(spark, "scaler"))
 
 
-SCALER = f"""
+_FITTED = f"""
 {newest_rows("training_features")},
 scaler AS (
     SELECT feature, feature_no, avg(value) AS center,
@@ -32,14 +30,15 @@ scaler AS (
     FROM {unpivoted("users")} GROUP BY feature, feature_no
 )
 """
-FIT_FEATURE_SCALER_SQL = statement(SCALER, "SELECT * FROM scaler")
+FIT_FEATURE_SCALER_SQL = statement(_FITTED, "SELECT * FROM scaler")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scoring rows, standardised with the statistics of the labelled users."""
-    data = Dataset(spark, data_dir)
-    scales = collect_scales(scaler_statistics(data.training_users()))
-    return standardise(data.scoring_runs(), scales).select("user_id", "run_id", *FEATURE_COLUMNS)
+    data, workspace = Dataset(spark, data_dir), new_workspace(spark, "scaling")
+    save_scaler(spark, data.training_path, f"{workspace}/scaler")
+    rows = standardise_runs(spark, data.scoring_path, f"{workspace}/scaler", f"{workspace}/rows")
+    return rows.select("user_id", "run_id", *FEATURE_COLUMNS)
 
 
 _STANDARDISED_COLUMNS = ", ".join(
@@ -47,7 +46,7 @@ _STANDARDISED_COLUMNS = ", ".join(
     for name in FEATURE_COLUMNS
 )
 STANDARDIZE_FEATURES_SQL = statement(
-    SCALER,
+    _FITTED,
     f"""
     SELECT user_id, run_id, {_STANDARDISED_COLUMNS}
     FROM {unpivoted("scoring_features", "user_id, run_id")} JOIN scaler USING (feature)
@@ -58,12 +57,10 @@ STANDARDIZE_FEATURES_SQL = statement(
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each scoring row's two ones lie in the one-hot layout learned from training rows."""
-    data = Dataset(spark, data_dir)
-    vocabulary = save_vocabulary(spark, data.training_path, new_workspace(spark, "vocabulary"))
-    encoded = encode(data.scoring_runs(), vocabulary)
-    return encoded.withColumnRenamed("device_type_slot", "device_slot").select(
-        "user_id", "run_id", "country_slot", "device_slot", "slot_count"
-    )
+    data, workspace = Dataset(spark, data_dir), new_workspace(spark, "encoding")
+    save_vocabulary(spark, data.training_path, f"{workspace}/vocabulary")
+    rows = encode_runs(spark, data.scoring_path, f"{workspace}/vocabulary", f"{workspace}/rows")
+    return rows.drop("one_hot").withColumnRenamed("device_type_slot", "device_slot")
 
 
 ENCODE_CATEGORIES_SQL = statement(

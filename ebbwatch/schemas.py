@@ -90,7 +90,8 @@ SCORING_FEATURES = schema_of(schema_of(user_id=TEXT), FEATURES, country=TEXT, de
 TRAINING_FEATURES = schema_of(SCORING_FEATURES, churn=INT)
 PREDICTIONS = schema_of(user_id=TEXT, churn_probability=DOUBLE, churn_label=INT)
 
-MODEL_SCALERS = schema_of(model_id=TEXT, feature=TEXT, feature_no=INT, center=DOUBLE, spread=DOUBLE)
+SCALER = schema_of(feature=TEXT, feature_no=INT, center=DOUBLE, spread=DOUBLE)
+MODEL_SCALERS = schema_of(schema_of(model_id=TEXT), SCALER)
 MODEL_NODES = schema_of(
     model_id=TEXT,
     tree_no=INT,

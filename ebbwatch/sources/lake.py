@@ -93,14 +93,15 @@ class EventLake:
 
         file_path = F.col("_metadata.file_path")
         files = self._for_partitions(self.spark.read.format("binaryFile")).load(paths)
-        with_rows = self.scan(first, last, tolerant=True).select(file_path)
+        is_first_row = F.col("_metadata.row_index") == 0
+        with_rows = self.scan(first, last, tolerant=True).where(is_first_row).select(file_path)
         magic = F.lit(_PARQUET_MAGIC)
         without_rows = files.where(
             (F.col("length") <= _EMPTY_FILE_MAX_BYTES)
             & F.startswith("content", magic)
             & F.endswith("content", magic)
         ).select(file_path)
-        unreadable = files.select(file_path).subtract(with_rows.union(without_rows).distinct())
+        unreadable = files.select(file_path).subtract(with_rows.union(without_rows))
         # These are some of the names that Spark's file listing already holds in memory.
         return LakeFaults(missing, tuple(sorted(row.file_path for row in unreadable.collect())))
 

@@ -45,7 +45,7 @@ class Metrics(NamedTuple):
 class ModelStore:
     """Model versions, each in a run folder of its own. The greatest id is the newest.
 
-    ``path`` may also be a folder that holds the two tables directly, with any number of models.
+    ``path`` may also hold the two tables directly, with any number of models in them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,12 +62,18 @@ class ModelStore:
 
     def load(self, model_id: str | None = None) -> ChurnModel:
         """The named or else the newest model."""
-        folder = self._folders(model_id)[-1]
-        scales = self._scales_in(folder)
-        model_id = model_id or max(scales)
-        if model_id not in scales:
+        folders = self._folders(model_id)
+        # The root's own tables come first, and of the versions only the last can be the newest.
+        found = {
+            name: (folder, scales)
+            for folder in dict.fromkeys([folders[0], folders[-1]])
+            for name, scales in self._scales_in(folder).items()
+        }
+        model_id = model_id or max(found)
+        if model_id not in found:
             raise NotFoundError(f"No model {model_id} in {self.versions.root.path}")
-        return self._models_in(folder, {model_id: scales[model_id]})[0]
+        folder, scales = found[model_id]
+        return self._models_in(folder, {model_id: scales})[0]
 
     def load_all(self) -> list[ChurnModel]:
         """Every model, oldest first."""
@@ -89,13 +95,12 @@ class ModelStore:
 
     def _folders(self, model_id: str | None = None) -> list[Folder]:
         root = self.versions.root
-        if (root / NODES_TABLE).exists():
-            return [root]
-        model_ids = [name for name in self.versions.run_ids() if model_id in (None, name)]
-        if not model_ids:
+        folders = [root] if (root / NODES_TABLE).exists() else []
+        folders += [root / name for name in self.versions.run_ids() if model_id in (None, name)]
+        if not folders:
             wanted = f"model {model_id}" if model_id else "model"
             raise NotFoundError(f"No {wanted} in {root.path}")
-        return [root / name for name in model_ids]
+        return folders
 
     def _read(self, folders: list[Folder], table: str, schema: StructType) -> DataFrame:
         paths = [(folder / table).path for folder in folders]

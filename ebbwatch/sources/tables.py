@@ -7,7 +7,8 @@ at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,19 +70,15 @@ class VersionedTable:
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished versions that make up the table, newest first."""
         live: dict[int, Version] = {}
-        for match in filter(None, map(_VERSION.fullmatch, reversed(self.root.names()))):
-            number, folder = int(match[1]), self.root / match[0]
-            is_wanted = number not in live and (before is None or number < before)
-            if is_wanted and folder.is_finished():
-                live[number] = Version(number, match[2] == "whole", match[3], folder.path)
-                if live[number].is_whole:
+        for version in self._finished_versions():
+            if before is None or version.number < before:
+                if live.setdefault(version.number, version).is_whole:
                     break
         return list(live.values())
 
     def next_number(self) -> int:
         """The lowest number that a new version can take."""
-        versions = self.versions()
-        return versions[0].number + 1 if versions else 0
+        return next((version.number + 1 for version in self._finished_versions()), 0)
 
     def has_reached(self, number: int) -> bool:
         """Whether the step with this number needs no writing any more."""
@@ -89,12 +86,7 @@ class VersionedTable:
 
     def scan(self, before: int | None = None) -> DataFrame:
         """The rows of all live versions, with their ``version``."""
-        schema = schema_of(self.schema, version=TEXT)
-        paths = [version.path for version in self.versions(before)]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.options(basePath=self.root.path, **self.options).load(paths)
+        return self._scan(self.versions(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
@@ -102,7 +94,8 @@ class VersionedTable:
 
     def written_in(self, number: int) -> DataFrame:
         """The rows of one version."""
-        return self.scan(number + 1).where(version_number() == number).select(*self.schema.names)
+        wanted = (version for version in self._finished_versions() if version.number == number)
+        return self._scan(list(islice(wanted, 1))).select(*self.schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Add rows. Readers see all of them or none."""
@@ -112,6 +105,21 @@ class VersionedTable:
         """Make ``rows`` the whole table. Readers see the earlier state until that is done."""
         self._write(rows, "whole", number, label)
 
+    def _finished_versions(self) -> Iterator[Version]:
+        """Newest first, and lazily, since each costs a call to the file system."""
+        for match in filter(None, map(_VERSION.fullmatch, reversed(self.root.names()))):
+            folder = self.root / match[0]
+            if folder.is_finished():
+                yield Version(int(match[1]), match[2] == "whole", match[3], folder.path)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        schema = schema_of(self.schema, version=TEXT)
+        if not versions:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        reader = reader.options(basePath=self.root.path, **self.options)
+        return reader.load([version.path for version in versions])
+
     def _write(self, rows: DataFrame, kind: str, number: int | None, label: str) -> None:
         if number is None:
             number = self.next_number()

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ebbwatch.functions.times import date_of
 from ebbwatch.operators.cleaning import valid_events
-from ebbwatch.operators.cohorts import horizon_events, install_date
+from ebbwatch.operators.cohorts import horizon_events, horizons, install_date
 from ebbwatch.operators.installs import registered_installs
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import LOOKBACK_DAYS
@@ -78,7 +78,7 @@ class HorizonEventStream(StreamJob):
         self.columns = [*EVENT_COLUMNS, "estimated_install_time", "days_after_install"]
 
     def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        installs = UserLookup(registered_installs(self.registry).toDF(*REGISTRY.names))
+        installs = UserLookup(horizons(registered_installs(self.registry).toDF(*REGISTRY.names)))
         routed = (
             horizon_events(arrivals, installs, history=self.history)
             .select(*self.columns, install_date().alias("install_date"))

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from ebbwatch.session import new_workspace, shuffle_partitions
 from ebbwatch.sources.lake import lake_schema
 
+# Small row groups let a replayed batch spread over all tasks, however few files it has.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live under ``path``.
@@ -79,7 +82,8 @@ def replay_by_date(job: StreamJob, events: DataFrame, deliveries: int = 3) -> Da
         for offset in range(0, (last - first).days + 1, step):
             start = first + timedelta(days=offset)
             delivery = events.where(F.col("d").between(start, start + timedelta(days=step - 1)))
-            delivery.write.mode("append").parquet(inbox_path)
+            writer = delivery.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(inbox_path)
             job.drain(inbox_path)
     return job.read()
 

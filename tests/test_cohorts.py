@@ -3,7 +3,9 @@ import pytest
 from ebbwatch.operators.cohorts import (
     cohort_events,
     horizon_events,
+    horizons,
     install_dates,
+    merged_horizons,
     scoring_cohort,
     sliding_cohorts,
     training_cohort,
@@ -41,17 +43,21 @@ def test_scoring_keeps_repeated_events_but_does_not_multiply_them(spark):
 
 
 @pytest.mark.usefixtures("either_route")
-def test_the_horizon_pairs_events_with_every_registry_row(spark):
-    cohort = UserLookup(registry_of(spark, ("a", "2025-03-01 12:00"), ("a", "2025-03-02 12:00")))
+@pytest.mark.parametrize(
+    ("spans", "days"), [(horizons, [0, 89, 90, 90]), (merged_horizons, [0, 90, 91])]
+)
+def test_repeated_registry_rows_multiply_events_unless_merged(spark, spans, days):
+    registry = registry_of(spark, ("a", "2025-03-01 12:00"), ("a", "2025-03-02 12:00"))
     times = [
         "2025-03-01 11:59:59",
         "2025-03-01 12:00:00",
         "2025-05-31 11:59:59",
         "2025-05-31 12:00:00",
+        "2025-06-01 12:00:00",
     ]
     events = events_of(spark, *(event("a", time) for time in times), event(None), event("b"))
-    days = rows_of(horizon_events(events, cohort), "days_after_install")
-    assert days == [(0,), (89,), (90,), (90,)]
+    paired = horizon_events(events, UserLookup(spans(registry)))
+    assert rows_of(paired, "days_after_install") == [(day,) for day in days]
 
 
 def test_a_user_counts_once_in_each_window_that_any_of_their_rows_falls_in(spark):

@@ -217,13 +217,18 @@ def test_every_model_gets_its_report_files(spark, awkward_tables, tmp_path):
         assert len(importances) == 1 + len(model.scales)
 
 
-def test_merging_runs_keeps_whole_newest_rows_each_time(spark, awkward_tables, output, tmp_path):
-    runs = RunFolders(spark, str(tmp_path / "features"))
+def test_runs_merge_in_any_order_and_any_number_of_times(spark, awkward_tables, output, tmp_path):
+    newer, older = (RunFolders(spark, str(tmp_path / name)) for name in ("newer", "older"))
     user = Dataset(spark, awkward_tables).training_runs().drop("run_id").limit(1)
-    runs.write(user.drop("country"), "2025-02-01")
-    runs.write(user.withColumn("country", F.lit("US")), "2025-01-01")
+    newer.write(user.drop("country"), "2025-02-01")
+    older.write(user.withColumn("country", F.lit("US")), "2025-01-01")
 
-    for _ in range(2):
+    first = merge_runs(spark, newer.root.path, output)
+    with stopped_before_publishing():
+        merge_runs(spark, older.root.path, output)
+    assert rows_of(first, "run_count") == [(1,)]
+
+    for runs in (older, newer, older):
         merged = merge_runs(spark, runs.root.path, output)
         assert rows_of(merged, "run_id", "run_count", "country") == [("2025-02-01", 2, None)]
 
