@@ -10,7 +10,6 @@ from ebbwatch.model.scaling import feature_name
 from ebbwatch.model.scoring import with_flags
 from ebbwatch.model.trees import add_shapley_values, input_matrix, leaf_values
 from ebbwatch.rules import EXPLAINING_THRESHOLD
-from ebbwatch.session import shuffle_partitions
 
 REASON_COUNT = 3
 
@@ -38,7 +37,7 @@ def explain(
         )
 
     # Explaining a row costs far more than moving it, and one run may lie in very few files.
-    spread = users.repartition(shuffle_partitions(users.sparkSession), "user_id")
+    spread = users.repartition("user_id")
     explained = spread.withColumn("result", attribute.asNondeterministic()(model.input_array()))
     return with_flags(explained.select(*users.columns, "result.*"), threshold)
 

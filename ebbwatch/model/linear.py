@@ -1,7 +1,8 @@
 """Logistic regression, as a readable baseline and as a correction to a model's scores."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -27,7 +28,11 @@ def fit_baseline(users: DataFrame, penalty: float = 0.005) -> DataFrame:
     labelled = checkpointed(users.select(*FEATURE_COLUMNS, "churn"))
     if labelled.agg(F.min("churn") < F.max("churn")).first()[0]:
         scales = collect_scales(scaler_statistics(labelled))
-        fitted = _fit(standardise(labelled, scales), penalty)
+        # MLlib multiplies the sum of squared weights by half of ``regParam``.
+        regression = LogisticRegression(
+            labelCol="churn", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
+        )
+        fitted = regression.fit(standardise(labelled, scales).select("features", "churn"))
         coefficients = [*fitted.coefficients.toArray(), fitted.intercept]
     return small_table(users.sparkSession, zip(terms, coefficients), _COEFFICIENTS)
 
@@ -50,17 +55,12 @@ def fit_calibrations(scored: DataFrame) -> DataFrame:
         if not model.labels_overlap:
             return model.model_id, None, None, model.loss, None
         own = scores.where(F.col("model_id") == model.model_id)
-        fitted = _fit(own.withColumn("features", array_to_vector(F.array(log_odds))), penalty=0.0)
-        loss_after = min(model.loss, fitted.summary.objectiveHistory[-1])
-        return model.model_id, fitted.coefficients[0], fitted.intercept, model.loss, loss_after
+        # This estimator takes Newton steps: a handful of passes, even where the loss is very flat.
+        regression = GeneralizedLinearRegression(labelCol="churn", family="binomial", maxIter=100)
+        fitted = regression.fit(own.withColumn("features", array_to_vector(F.array(log_odds))))
+        slope, intercept = float(fitted.coefficients[0]), fitted.intercept
+        (loss,) = own.agg(F.avg(log_loss(slope * log_odds + intercept, churn))).first()
+        return model.model_id, slope, intercept, model.loss, min(loss, model.loss)
 
     spark = scored.sparkSession
     return small_table(spark, in_parallel(spark, calibrate, models.collect()), _CALIBRATIONS)
-
-
-def _fit(rows: DataFrame, penalty: float) -> LogisticRegressionModel:
-    # MLlib multiplies the sum of squared weights by half of ``regParam``.
-    regression = LogisticRegression(
-        labelCol="churn", regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500
-    )
-    return regression.fit(rows.select("features", "churn"))

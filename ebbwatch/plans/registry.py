@@ -39,7 +39,9 @@ def build_registry(spark: SparkSession, lake_path: str, registry_path: str) -> B
 
 def copy_registry(spark: SparkSession, source_path: str, registry_path: str) -> None:
     """Import a CSV file or another registry as the whole content of a registry."""
-    InstallRegistry(spark, registry_path).replace(InstallRegistry(spark, source_path).read())
+    entries = InstallRegistry(spark, source_path).read()
+    # Ids may hold line breaks, so a CSV file cannot be split. Readers get their tasks from files.
+    InstallRegistry(spark, registry_path).replace(entries.hint("rebalance"))
 
 
 def top_up_registry(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ebbwatch.session import new_workspace, shuffle_partitions
+from ebbwatch.session import new_workspace
 from ebbwatch.sources.lake import lake_schema
 
 # Small row groups let a replayed batch spread over all tasks, however few files it has.
@@ -91,7 +91,7 @@ def replay_by_date(job: StreamJob, events: DataFrame, deliveries: int = 3) -> Da
 def replay_unordered(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
     """Feed stored rows to a new job in no particular order, and return its table."""
     inbox_path = new_workspace(job.spark, "inbox")
-    files_per_batch = shuffle_partitions(job.spark)
+    files_per_batch = job.spark.sparkContext.defaultParallelism
     rows.repartition(batches * files_per_batch).write.parquet(inbox_path)
     job.drain(inbox_path, max_files=files_per_batch)
     return job.read()

@@ -11,6 +11,8 @@ from ebbwatch.schemas import DOUBLE, FEATURE_COLUMNS, INT, TEXT, schema_of
 from ebbwatch.session import small_table
 from tests.support import newest_training_rows, rows_of
 
+SCORES = schema_of(model_id=TEXT, churn=INT, log_odds=DOUBLE)
+
 
 def mean_loss(log_odds: np.ndarray, churn: np.ndarray) -> float:
     return np.logaddexp(0, (1 - 2 * churn) * log_odds).mean()
@@ -66,6 +68,14 @@ def test_calibration_reaches_the_minimum_of_each_model(spark, data_dir):
     assert not found
 
 
+def test_labels_that_barely_overlap_still_get_their_steep_line(spark):
+    log_odds = np.array([-3, -2, -1, 0.01, -0.01, 1, 2, 3, 4])
+    churn = np.array([0, 0, 0, 0, 1, 1, 1, 1, 1])
+    rows = [("model", *user) for user in zip(churn, log_odds)]
+    line = fit_calibrations(small_table(spark, rows, SCORES)).select("slope", "intercept").first()
+    assert list(line) == pytest.approx(newton(log_odds[:, None], churn, 0), abs=1e-6)
+
+
 def test_no_line_is_given_without_a_single_finite_minimum(spark):
     cases = {
         "one class": [(1, 0.0), (1, 1.0)],
@@ -75,7 +85,7 @@ def test_no_line_is_given_without_a_single_finite_minimum(spark):
         "one score": [(0, 0.5), (1, 0.5)],
     }
     rows = [(name, *user) for name, users in cases.items() for user in users]
-    scores = small_table(spark, rows, schema_of(model_id=TEXT, churn=INT, log_odds=DOUBLE))
+    scores = small_table(spark, rows, SCORES)
     for name, slope, intercept, before, after in rows_of(fit_calibrations(scores)):
         churn, log_odds = np.array(cases.pop(name)).T
         assert (slope, intercept, after) == (None, None, None)

@@ -1,39 +1,65 @@
 """Every query that has a SQL statement returns what that statement returns."""
 
 import pkgutil
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from ebbwatch import queries
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, run_sql, settings_of
 
+MODULES = [
+    import_module(f"{queries.__name__}.{found.name}")
+    for found in pkgutil.iter_modules(queries.__path__)
+]
+# Each function that has a constant ``<NAME>_SQL`` beside it, with that statement.
+STATED = {
+    name: (getattr(module, name), sql)
+    for module in MODULES
+    for constant, sql in vars(module).items()
+    if constant.endswith("_SQL") and (name := constant.removesuffix("_SQL").lower())
+}
 
-def stated_queries() -> list:
-    """Each function of the ``queries`` package that has a constant ``<NAME>_SQL`` beside it."""
-    modules = (
-        import_module(f"{queries.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(queries.__path__)
-    )
-    return [
-        pytest.param(getattr(module, name), sql, id=name)
-        for module in modules
-        for constant, sql in vars(module).items()
-        if constant.endswith("_SQL") and (name := constant.removesuffix("_SQL").lower())
-    ]
 
+def start_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """Run a test class's queries side by side; on tables this small, each mostly waits."""
 
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_its_statement(spark, small_tables, query, sql):
-    assert_same_rows(query(spark, small_tables).toArrow(), run_sql(sql, small_tables))
+    def run(name: str) -> tuple[pa.Table, pa.Table, str]:
+        query, sql = STATED[name]
+        result = query(spark, data_dir)
+        return result.toArrow(), run_sql(sql, data_dir), plan_of(result)
 
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_matches_on_awkward_and_skewed_tables(spark, awkward_tables, query, sql):
-    result, expected = query(spark, awkward_tables), run_sql(sql, awkward_tables)
 
-    assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+@pytest.mark.parametrize("name", STATED)
+class TestOnGivenTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, medium_tables):
+        yield from start_selected(request, spark, medium_tables)
+
+    def test_query_matches_its_statement(self, outcomes, name):
+        actual, expected, plan = outcomes[name].result()
+
+        assert expected.num_rows > 0
+        assert_same_rows(actual, expected)
+        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert unscalable not in plan
+
+
+class TestOnAwkwardTablesAsIfHuge(TestOnGivenTables):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def outcomes(request, spark, awkward_tables):
+        with settings_of(spark, AS_IF_HUGE):
+            yield from start_selected(request, spark, awkward_tables)
