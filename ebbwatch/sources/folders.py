@@ -33,6 +33,12 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move_to(self, target: Folder) -> None:
+        """Give this folder a path that is not yet taken."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small file. It is an error if the file exists."""
         stream = self._file_system.create((self / name)._hadoop_path, False)

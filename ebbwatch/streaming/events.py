@@ -11,7 +11,7 @@ from ebbwatch.operators.installs import registered_installs
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import LOOKBACK_DAYS
 from ebbwatch.schemas import CLEAN_EVENTS, DATE, EVENT_COLUMNS, LONG, REGISTRY, TIME, schema_of
-from ebbwatch.session import checkpoint_and_measure, small_table
+from ebbwatch.session import small_table
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.tables import VersionedTable
 from ebbwatch.streaming.job import MergingJob, StreamJob
@@ -27,9 +27,10 @@ def append_unseen(table: VersionedTable, events: DataFrame, number: int) -> None
         return
     (period,) = table.partition_by
     if table.versions():
-        events, found = checkpoint_and_measure(events, periods=F.collect_set(period))
-        stored = table.read().where(F.col(period).isin(found["periods"]))
-        events = events.join(stored, list(EVENT_COLUMNS), "left_anti")
+        periods = [row[period] for row in events.select(period).distinct().collect()]
+        stored = table.read().where(F.col(period).isin(periods))
+        # With the period among its keys, the join reuses the shuffle that made the events distinct.
+        events = events.join(stored, [*EVENT_COLUMNS, period], "left_anti")
     table.append(events.hint("rebalance", period), number)
 
 
@@ -64,7 +65,7 @@ class CleanEventStream(MergingJob):
 class HorizonEventStream(StreamJob):
     """Appends registered users' raw events of days 0 to 90 to one folder per install date.
 
-    The registry is read once, when the stream starts. ``history``, if given, is a table of past
+    The registry is read once, when the job is made. ``history``, if given, is a table of past
     events from which to learn the heavy users.
     """
 
@@ -72,15 +73,14 @@ class HorizonEventStream(StreamJob):
         self, spark: SparkSession, path: str, registry: DataFrame, history: DataFrame | None = None
     ):
         super().__init__(spark, path)
-        self.registry = registry
+        self.installs = UserLookup(horizons(registered_installs(registry).toDF(*REGISTRY.names)))
         self.history = history
         self.output = Folder(spark, f"{self.path}/events")
         self.columns = [*EVENT_COLUMNS, "estimated_install_time", "days_after_install"]
 
     def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        installs = UserLookup(horizons(registered_installs(self.registry).toDF(*REGISTRY.names)))
         routed = (
-            horizon_events(arrivals, installs, history=self.history)
+            horizon_events(arrivals, self.installs, history=self.history)
             .select(*self.columns, install_date().alias("install_date"))
             .hint("rebalance", "install_date")
         )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ebbwatch.session import new_workspace
+from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import lake_schema
 
 # Small row groups let a replayed batch spread over all tasks, however few files it has.
@@ -73,18 +74,24 @@ class MergingJob(StreamJob):
 def replay_by_date(job: StreamJob, events: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed stored events to a new job in order of arrival, whole dates at a time; return its table.
 
-    The job stops after each delivery and resumes from its checkpoint for the next.
+    The events are copied once, into a workspace. Each delivery is then moved into an inbox there,
+    and the job resumes from its checkpoint to take it in.
     """
     first, last = events.agg(F.min("d"), F.max("d")).first()
-    if first is not None:
-        inbox_path = new_workspace(job.spark, "inbox")
-        step = (last - first).days // deliveries + 1
-        for offset in range(0, (last - first).days + 1, step):
-            start = first + timedelta(days=offset)
-            delivery = events.where(F.col("d").between(start, start + timedelta(days=step - 1)))
-            writer = delivery.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.parquet(inbox_path)
-            job.drain(inbox_path)
+    if first is None:
+        return job.read()
+
+    workspace = Folder(job.spark, new_workspace(job.spark, "replay"))
+    waiting, inbox = workspace / "waiting", workspace / "inbox"
+    dates_per_delivery = (last - first).days // deliveries + 1
+    since = F.date_sub("d", F.datediff("d", F.lit(first)) % dates_per_delivery)
+    writer = events.withColumn("since", since).write.partitionBy("since")
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path)
+
+    for name in waiting.names():
+        if name.startswith("since="):
+            (waiting / name).move_to(inbox / name.removeprefix("since="))
+            job.drain((inbox / "*").path)
     return job.read()
 
 

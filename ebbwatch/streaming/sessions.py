@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions.times import week_of
-from ebbwatch.operators.cleaning import clean_events
+from ebbwatch.operators.cleaning import valid_events
 from ebbwatch.operators.sessions import SESSION_KEY, event_spans, sessions_from_types, spans_by_type
 from ebbwatch.schemas import CLEAN_EVENTS, DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from ebbwatch.sources.tables import KeyedTable, VersionedTable
@@ -35,14 +35,15 @@ class SessionStream(MergingJob):
         self.sessions = KeyedTable(spark, f"{self.path}/sessions", _SUMMARIES, SESSION_KEY)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        arrived = clean_events(batch).withColumn("event_week", week_of("event_time"))
-        append_unseen(self.seen, arrived, number)
+        arrived = valid_events(batch).withColumn("event_week", week_of("event_time"))
+        append_unseen(self.seen, arrived.select(*self.seen.schema.names).distinct(), number)
         self.spans.append(spans_by_type(event_spans(self.seen.written_in(number))), number)
 
         added = self.spans.written_in(number)
         touched = added.select(*SESSION_KEY).distinct()
         earlier = self.spans.read(before=number).join(touched, list(SESSION_KEY), "left_semi")
-        self.sessions.upsert(sessions_from_types(spans_by_type(added.unionByName(earlier))), number)
+        spans = added.unionByName(earlier).repartition(*SESSION_KEY)
+        self.sessions.upsert(sessions_from_types(spans_by_type(spans)), number)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
