@@ -12,7 +12,16 @@ from typing import Literal, get_args, get_origin
 from ebbwatch.errors import EbbwatchError
 from ebbwatch.model.boosting import BoostingSettings
 from ebbwatch.model.validation import candidate
-from ebbwatch.plans import artifacts, features, ingestion, registry, scoring, streams, training
+from ebbwatch.plans import (
+    artifacts,
+    features,
+    ingestion,
+    registry,
+    reports,
+    scoring,
+    streams,
+    training,
+)
 from ebbwatch.session import build_session
 
 JOBS: dict[str, Callable] = {
@@ -41,6 +50,7 @@ JOBS: dict[str, Callable] = {
     "save-user-sketches": artifacts.save_user_sketches,
     "evaluate-models": artifacts.evaluate_models,
     "report-importances": artifacts.report_importances,
+    "report": reports.write_report,
     "stream": streams.run_stream,
 }
 

@@ -34,14 +34,9 @@ def scoring_cohort(registry: DataFrame, run_date: date, age: int = SCORING_AGE)
 def scoring_cohorts(
     registry: DataFrame, run_dates: list[date], age: int = SCORING_AGE
 ) -> DataFrame:
-    """The scoring cohort of each past ``run_date``, among the users registered by that date."""
-    run_date = F.col("run_date")
-    return (
-        registry.withColumn("run_date", F.date_add(install_date(), age))
-        .where(run_date.isin(run_dates) & (F.coalesce("added_on", run_date) <= run_date))
-        .select("user_id", "run_date")
-        .distinct()
-    )
+    """The scoring cohorts of several dates, as distinct pairs of ``user_id`` and ``run_date``."""
+    due = registry.select("user_id", F.date_add(install_date(), age).alias("run_date"))
+    return due.where(F.col("run_date").isin(run_dates)).distinct()
 
 
 def cohort_events(events: DataFrame, cohort: UserLookup) -> DataFrame:

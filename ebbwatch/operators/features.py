@@ -25,7 +25,7 @@ monetization_latency                  time_to_first_session_min for paying users
 ====================================  ==============================================================
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
@@ -53,47 +53,52 @@ class _Facet(Enum):
     TYPE = auto()
     SESSION_AND_TYPE = auto()
     DATE = auto()
+    AFTER_FIRST_WEEK = auto()
 
 
 def first_week_features(
     events: DataFrame,
     *,
     labelled: bool = False,
+    counted: bool = False,
     installs: DataFrame | None = None,
+    only: Column | None = None,
     partition_by: Sequence[str] = (),
     rules: FeatureRules = DEFAULT_RULES,
-    on_clean: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Clean raw events and return one row per user: ``install_time`` and the 21 features.
 
     The events of ordinary users are shuffled once, for deduplication, label and features together.
 
     :param labelled: also return ``churn``, for which ``events`` must reach the last label day.
+    :param counted: also return ``clean_events``, which counts those after the first week too.
     :param installs: one ``install_time`` per user, to use instead of their first clean event.
         Events before it count too, and users without one drop out.
+    :param only: a condition on ``install_time``; no work is spent on the features of other users.
     :param partition_by: columns of ``events`` whose values are processed as separate inputs.
-    :param on_clean: applied to the clean events once they carry ``install_time``, for example to
-        count them in passing or to leave out some users early.
     """
     keys = [*partition_by, "user_id"]
     label = ["churn"] if labelled else []
+    count = ["clean_events"] if counted else []
 
-    def features_of(raw: DataFrame, users: Users) -> DataFrame:
+    def totals_of(raw: DataFrame, users: Users) -> DataFrame:
         rows = valid_events(raw).select(*partition_by, *EVENT_COLUMNS)
         rows = users.annotate(rows, first_start=F.min("event_time"))
         if installs is None:
             rows = rows.withColumn("install_time", F.col("first_start"))
         else:
             rows = users.join(rows, installs.select(*keys, "install_time"))
+        if only is not None:
+            rows = rows.where(only)
         if labelled:
             rows = with_churn(rows, users, rules.label_days)
-        clean = on_clean(rows.distinct()) if on_clean else rows.distinct()
-        week = clean.where(is_observed(rules))
+        if not counted:
+            rows = rows.where(is_observed(rules))
         user = [*keys, "install_time", "first_start", *label]
-        return _user_totals(_facets(week, user, rules), user, rules)
+        return _user_totals(_facets(rows.distinct(), user, rules), user, rules)
 
-    totals = per_user(events, features_of, keys)
-    return totals.select(*keys, "install_time", *_feature_columns(), *label)
+    totals = per_user(events, totals_of, keys).where(F.col("events") > 0)
+    return totals.select(*keys, "install_time", *_feature_columns(), *label, *count)
 
 
 def is_observed(rules: FeatureRules = DEFAULT_RULES) -> Column:
@@ -101,8 +106,8 @@ def is_observed(rules: FeatureRules = DEFAULT_RULES) -> Column:
     return through_day(F.col("install_time"), F.col("event_time"), rules.last_observed_day)
 
 
-def _facets(week: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFrame:
-    """One row for each session, event type, pair of both and date of every user.
+def _facets(clean: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFrame:
+    """One row for each session, event type, pair of both and date in every user's first week.
 
     Counting these rows gives exact distinct counts without holding any user's values in memory.
     Grouping sets or several ``count_distinct`` would do the same, but make Spark shuffle again;
@@ -112,10 +117,13 @@ def _facets(week: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFr
     def key(name: str, *facets: _Facet) -> Column:
         return F.when(_is(*facets), F.col(name)).alias(name)
 
+    later = _Facet.AFTER_FIRST_WEEK
+    observed = F.lit([facet.value for facet in _Facet if facet is not later])
+    facets = F.when(is_observed(rules), observed).otherwise(F.lit([later.value]))
     return (
-        week.withColumn("event_date", date_of("event_time"))
+        clean.withColumn("event_date", date_of("event_time"))
         .withColumn("is_notification", F.col("event_type").isin(*rules.notification_events))
-        .withColumn("facet", F.explode(F.lit([facet.value for facet in _Facet])))
+        .withColumn("facet", F.explode(facets))
         .groupBy(
             *user,
             "facet",
@@ -144,6 +152,7 @@ def _user_totals(facets: DataFrame, user: Sequence[str], rules: FeatureRules) ->
     session_start = F.when(is_session, start)
     duration = F.when(is_session, micros_between(start, F.col("end")).cast("double"))
     return facets.groupBy(*user).agg(
+        total_if(_is(_Facet.SESSION, _Facet.AFTER_FIRST_WEEK), "events").alias("clean_events"),
         total_if(is_session, "events").alias("events"),
         total_if(is_session, "paying_events").alias("paying_events"),
         total_if(is_type & event_type.isin(*rules.core_events), "events").alias("core_events"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ebbwatch.errors import ConfigurationError
+from ebbwatch.functions.scores import total
 from ebbwatch.operators.features import first_week_features
 from ebbwatch.plans.feature_table import FeatureTable
 from ebbwatch.schemas import (
@@ -55,16 +56,11 @@ def build_features(
     events = snapshots.read(schema_of(lake_schema(spark), event_time=TIME), snapshot_id)
     require_columns(snapshots.stored_columns(snapshot_id), EVENT_COLUMNS, "the snapshot")
 
-    counters: list[Observation] = []
-
-    def count_in_passing(clean: DataFrame) -> DataFrame:
-        counters.append(Observation())
-        return clean.observe(counters[-1], F.count("*").alias("rows"))
-
-    features = first_week_features(events, labelled=mode == "training", on_clean=count_in_passing)
-    run = RunFolders(spark, output_path).write(features.drop("install_time"))
-    # Spark drops a branch that turns out to be empty, and its counter with it.
-    built = FeatureRun(run, events.count(), sum(counter.get.get("rows", 0) for counter in counters))
+    kept = Observation()
+    features = first_week_features(events, labelled=mode == "training", counted=True)
+    features = features.observe(kept, total("clean_events").alias("events"))
+    run = RunFolders(spark, output_path).write(features.drop("install_time", "clean_events"))
+    built = FeatureRun(run, events.count(), kept.get["events"])
     log.info(
         "Read %d events, kept %d after cleaning, and wrote %d users to %s",
         built.events_read,

@@ -24,6 +24,7 @@ from ebbwatch.operators.skew import UserLookup
 from ebbwatch.plans.registry import top_up_registry
 from ebbwatch.rules import LOOKBACK_DAYS, SCORING_AGE
 from ebbwatch.schemas import EVENT_COLUMNS, require_columns
+from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import EventLake, LakeFaults
 from ebbwatch.sources.registry import InstallRegistry
 from ebbwatch.sources.runs import Run, RunFolders
@@ -127,5 +128,6 @@ def check_lake(
 def write_event_sample(
     spark: SparkSession, lake_path: str, output_path: str, size: int = 100
 ) -> None:
-    """Write a small, repeatable sample of raw events as Parquet."""
+    """Write a small, repeatable sample of raw events as Parquet, to a path that must be new."""
+    Folder(spark, output_path).require_new()
     repeatable_sample(EventLake(spark, lake_path).scan(), size).write.parquet(output_path)

@@ -57,6 +57,7 @@ def explain_features(
     reason_count: int = REASON_COUNT,
 ) -> None:
     """Write each user's score with the features that moved it most, to a path that must be new."""
+    Folder(spark, output_path).require_new()
     model = ModelStore(spark, model_path).load(model_id)
     features = _read_features(spark, features_path, features_run_id, model)
     top_reasons(explain(features, model, threshold), model, reason_count).write.parquet(output_path)
@@ -118,7 +119,7 @@ def backfill_scores(
     cohort_age: int = SCORING_AGE,
     dates_per_pass: int = 14,
 ) -> DataFrame:
-    """Make up missed daily runs, each from the events and registry that its date would have seen.
+    """Make up missed daily runs, each from the events that its date would have seen.
 
     Neighbouring dates read nearly the same partitions, so several share one pass over the lake.
     Each date's predictions go to ``run_date=<date>``; dates that have them are skipped. Returns the
@@ -126,7 +127,8 @@ def backfill_scores(
     """
     model = ModelStore(spark, model_path).load()
     catch_up_registry(spark, lake_path, registry_path, first_date, last_date, lookback_days)
-    registry = InstallRegistry(spark, registry_path).read_with_dates()
+    # One registry serves all dates: a user first seen after a date has no events visible to it.
+    registry = InstallRegistry(spark, registry_path).read()
     outputs = {
         day: RunFolders(spark, (Folder(spark, output_path) / f"run_date={day}").path)
         for day in dates_between(first_date, last_date)

@@ -1,14 +1,11 @@
 """The job that runs any one of the streams."""
 
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from ebbwatch.errors import ConfigurationError
-from ebbwatch.model.ensemble import ChurnModel
-from ebbwatch.sources.lake import EventLake
-from ebbwatch.sources.models import ModelStore
-from ebbwatch.sources.registry import InstallRegistry
+from ebbwatch.plans.inputs import Inputs
 from ebbwatch.streaming.events import CleanEventStream, HorizonEventStream
 from ebbwatch.streaming.installs import CohortSizeStream, RegistryStream
 from ebbwatch.streaming.job import StreamJob
@@ -16,21 +13,23 @@ from ebbwatch.streaming.labels import LabelStream
 from ebbwatch.streaming.scores import FeatureRunScoreStream, FirstWeekScoreStream
 from ebbwatch.streaming.sessions import SessionStream
 
-StreamName = Literal[
-    "clean-events",
-    "horizon-events",
-    "sessions",
-    "registry",
-    "cohort-sizes",
-    "labels",
-    "first-week-scores",
-    "feature-run-scores",
-]
+STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
+    "clean-events": lambda data, path: CleanEventStream(data.spark, path),
+    "horizon-events": lambda data, path: HorizonEventStream(
+        data.spark, path, data.registry(), history=data.events()
+    ),
+    "sessions": lambda data, path: SessionStream(data.spark, path),
+    "registry": lambda data, path: RegistryStream(data.spark, path),
+    "cohort-sizes": lambda data, path: CohortSizeStream(data.spark, path),
+    "labels": lambda data, path: LabelStream(data.spark, path),
+    "week-scores": lambda data, path: FirstWeekScoreStream(data.spark, path, data.models.load()),
+    "run-scores": lambda data, path: FeatureRunScoreStream(data.spark, path, data.models.load()),
+}
 
 
 def run_stream(
     spark: SparkSession,
-    name: StreamName,
+    name: Literal[*STREAMS],
     inbox_path: str,
     output_path: str,
     registry_path: str | None = None,
@@ -38,26 +37,5 @@ def run_stream(
     interval: str | None = None,
 ) -> None:
     """Keep a table current from the files in a folder: every interval, or once and then stop."""
-
-    def model() -> ChurnModel:
-        if not model_path:
-            raise ConfigurationError(f"The stream {name} needs a model path")
-        return ModelStore(spark, model_path).load()
-
-    def horizon_events() -> StreamJob:
-        if not registry_path:
-            raise ConfigurationError(f"The stream {name} needs a registry path")
-        registry = InstallRegistry(spark, registry_path).read()
-        return HorizonEventStream(spark, output_path, registry, EventLake(spark, inbox_path).scan())
-
-    make_job = {
-        "clean-events": lambda: CleanEventStream(spark, output_path),
-        "horizon-events": horizon_events,
-        "sessions": lambda: SessionStream(spark, output_path),
-        "registry": lambda: RegistryStream(spark, output_path),
-        "cohort-sizes": lambda: CohortSizeStream(spark, output_path),
-        "labels": lambda: LabelStream(spark, output_path),
-        "first-week-scores": lambda: FirstWeekScoreStream(spark, output_path, model()),
-        "feature-run-scores": lambda: FeatureRunScoreStream(spark, output_path, model()),
-    }[name]
-    make_job().start(inbox_path, interval).awaitTermination()
+    data = Inputs(spark, lake_path=inbox_path, registry_path=registry_path, model_path=model_path)
+    STREAMS[name](data, output_path).start(inbox_path, interval).awaitTermination()

@@ -1,73 +1,36 @@
 """The tables that the queries read."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators.selection import newest_per_user
-from ebbwatch.schemas import REGISTRY, SCORING_FEATURES, TRAINING_FEATURES
+from ebbwatch.plans.inputs import Inputs
+from ebbwatch.schemas import REGISTRY
 from ebbwatch.session import new_workspace
-from ebbwatch.sources.lake import EventLake
-from ebbwatch.sources.models import ModelStore
 from ebbwatch.sources.registry import InstallRegistry
-from ebbwatch.sources.runs import RunTable
 
 # The date as of which the queries run.
 RUN_DATE = date(2025, 6, 30)
 
 
-@dataclass(frozen=True)
-class Dataset:
+class Dataset(Inputs):
     """A folder with the lake, the registry, feature runs and models as one Parquet table each."""
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def lake_path(self) -> str:
-        return f"{self.path}/app_events.parquet"
-
-    @property
-    def training_path(self) -> str:
-        return f"{self.path}/training_features.parquet"
-
-    @property
-    def scoring_path(self) -> str:
-        return f"{self.path}/scoring_features.parquet"
-
-    @property
-    def model_path(self) -> str:
-        return str(self.path)
-
-    @property
-    def models(self) -> ModelStore:
-        return ModelStore(self.spark, self.model_path)
-
-    def events(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        return EventLake(self.spark, self.lake_path).scan(first, last)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(
+            spark,
+            lake_path=f"{path}/app_events.parquet",
+            registry_path=f"{path}/install_registry.parquet",
+            training_path=f"{path}/training_features.parquet",
+            scoring_path=f"{path}/scoring_features.parquet",
+            model_path=str(path),
+        )
 
     def registry(self) -> DataFrame:
-        return self.spark.read.schema(REGISTRY).parquet(f"{self.path}/install_registry.parquet")
+        return self.spark.read.schema(REGISTRY).parquet(self.registry_path)
 
     def export_registry(self) -> str:
         """Write the registry as CSV to a new workspace, for jobs to top up; return its path."""
         path = new_workspace(self.spark, "registry")
         InstallRegistry(self.spark, path).replace(self.registry())
         return path
-
-    def training_runs(self) -> DataFrame:
-        return RunTable(self.spark, self.training_path).read_all(TRAINING_FEATURES)
-
-    def training_users(self) -> DataFrame:
-        """Each user's newest labelled row."""
-        return newest_per_user(self.training_runs())
-
-    def newest_training_run(self) -> DataFrame:
-        return RunTable(self.spark, self.training_path).read(TRAINING_FEATURES)
-
-    def scoring_runs(self) -> DataFrame:
-        return RunTable(self.spark, self.scoring_path).read_all(SCORING_FEATURES)
-
-    def newest_scoring_run(self) -> DataFrame:
-        return RunTable(self.spark, self.scoring_path).read(SCORING_FEATURES)

@@ -10,7 +10,6 @@ from ebbwatch.model.evaluation import (
     roc_points,
     segment_metrics,
 )
-from ebbwatch.model.scoring import score
 from ebbwatch.plans.artifacts import evaluate_models, report_importances
 from ebbwatch.queries.common_sql import (
     CLEAN,
@@ -28,11 +27,6 @@ from ebbwatch.session import new_workspace
 _SCORED_USERS = f"{newest_rows('training_features')}, {scored()}"
 
 
-def _scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    return score(data.training_users(), data.models.load())
-
-
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy, precision and exact AUC of every stored model."""
     data, output_path = Dataset(spark, data_dir), new_workspace(spark, "evaluation")
@@ -63,13 +57,13 @@ EVALUATE_STORED_MODELS_SQL = statement(
 
 def approx_segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's AUC in every country and device type."""
-    metrics = segment_metrics(_scored_users(spark, data_dir))
+    metrics = segment_metrics(Dataset(spark, data_dir).scored_training_users())
     return metrics.select("dimension", "segment", "user_count", "churned_users", "auc")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's full ROC curve."""
-    return roc_points(_scored_users(spark, data_dir))
+    return roc_points(Dataset(spark, data_dir).scored_training_users())
 
 
 ROC_CURVE_SQL = statement(
@@ -87,7 +81,7 @@ ROC_CURVE_SQL = statement(
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's precision and recall at every flagging threshold."""
-    return confusion_by_threshold(_scored_users(spark, data_dir))
+    return confusion_by_threshold(Dataset(spark, data_dir).scored_training_users())
 
 
 THRESHOLD_SWEEP_SQL = statement(
@@ -112,7 +106,7 @@ THRESHOLD_SWEEP_SQL = statement(
 
 def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's gains and calibration table."""
-    return gains_by_decile(_scored_users(spark, data_dir))
+    return gains_by_decile(Dataset(spark, data_dir).scored_training_users())
 
 
 RISK_DECILES_SQL = statement(

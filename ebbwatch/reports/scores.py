@@ -18,9 +18,7 @@ from ebbwatch.rules import SCORING_THRESHOLD
 
 def backtest(events: DataFrame, model: ChurnModel, run_date: date) -> DataFrame:
     """Score settled users from their raw events, and set flags against churn by install week."""
-    users = first_week_features(
-        events, labelled=True, on_clean=lambda clean: clean.where(is_settled(run_date))
-    )
+    users = first_week_features(events, labelled=True, only=is_settled(run_date))
     has_churned, is_flagged = F.col("churn") == 1, F.col("churn_label") == 1
     return (
         score(users, model)

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from ebbwatch.errors import AlreadyExistsError
+
 _MARKER = "_SUCCESS"
 
 
@@ -23,6 +25,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def require_new(self) -> None:
+        if self.exists():
+            raise AlreadyExistsError(f"{self.path} already exists")
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.errors import AlreadyExistsError, ConfigurationError, EmptyInputError, NotFoundError
+from ebbwatch.errors import ConfigurationError, EmptyInputError, NotFoundError
 from ebbwatch.schemas import TEXT, schema_of
 from ebbwatch.sources.folders import Folder, unmarked_writer
 
@@ -58,8 +58,7 @@ class RunFolders:
         if not _RUN_ID.fullmatch(run_id):
             raise ConfigurationError(f"{run_id!r} is neither YYYY-MM-DD nor YYYY-MM-DD_HH-MM-SS")
         folder = self.root / run_id
-        if folder.exists():
-            raise AlreadyExistsError(f"The run {folder.path} already exists")
+        folder.require_new()
 
         written = Observation()
         unmarked_writer(rows.observe(written, F.count("*").alias("rows"))).parquet(folder.path)

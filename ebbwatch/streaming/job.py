@@ -1,7 +1,6 @@
 """What all streaming jobs share: reading arrivals, checkpointing, and replaying history."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

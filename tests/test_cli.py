@@ -6,7 +6,11 @@ import pytest
 from ebbwatch import cli
 from ebbwatch.model.boosting import BoostingSettings
 from ebbwatch.model.validation import candidate
+from ebbwatch.plans.reports import REPORTS, write_report
+from ebbwatch.plans.streams import STREAMS, run_stream
+from ebbwatch.queries.dataset import RUN_DATE, Dataset
 from ebbwatch.schemas import PREDICTIONS
+from ebbwatch.session import in_parallel
 from ebbwatch.sources.models import ModelStore
 from ebbwatch.sources.runs import RunFolders
 from ebbwatch.streaming.installs import RegistryStream
@@ -63,6 +67,29 @@ def test_a_stream_without_an_interval_takes_in_what_is_there(spark, run, tmp_pat
     assert rows_of(RegistryStream(spark, f"{tmp_path}/job").read(), "user_id") == [("a",)]
 
 
+def test_every_report_can_be_stored(spark, awkward_tables, tmp_path):
+    data = Dataset(spark, awkward_tables)
+    paths = data.lake_path, data.export_registry(), data.training_path, data.scoring_path
+
+    def store(name: str) -> int:
+        output = str(tmp_path / name)
+        return write_report(spark, name, output, RUN_DATE, *paths, data.model_path).row_count
+
+    assert all(in_parallel(spark, store, list(REPORTS)))
+
+
+def test_every_stream_starts_on_an_empty_inbox(spark, awkward_tables, tmp_path):
+    registry, inbox = Dataset(spark, awkward_tables).export_registry(), tmp_path / "inbox"
+    inbox.mkdir()
+    for name in STREAMS:
+        run_stream(spark, name, str(inbox), str(tmp_path / name), registry, awkward_tables)
+
+
+def test_a_report_names_the_path_that_it_lacks(run, tmp_path, capsys):
+    assert run(f"report --name retention --output-path {tmp_path}") == 1
+    assert "needs a lake path" in capsys.readouterr().err
+
+
 def test_a_job_that_cannot_run_says_why_and_fails(run, tmp_path, capsys):
     assert run(f"score --features-path f --model-path {tmp_path} --output-path o") == 1
     assert f"ebbwatch: No model in {tmp_path}" in capsys.readouterr().err

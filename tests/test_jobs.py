@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError, MissingColumnError, ModelTooLargeError, NotFoundError
 from ebbwatch.model.scoring import score
+from ebbwatch.operators.cleaning import parse_event_time
 from ebbwatch.plans.artifacts import evaluate_models, report_importances
 from ebbwatch.plans.features import build_features, merge_runs, update_feature_table
 from ebbwatch.plans.ingestion import snapshot_scoring_events, snapshot_training_events
+from ebbwatch.plans.registry import top_up_registry
 from ebbwatch.plans.scoring import backfill_scores, score_daily, score_features
 from ebbwatch.queries.dataset import Dataset
 from ebbwatch.schemas import PREDICTIONS
@@ -22,6 +24,7 @@ from ebbwatch.sources.runs import RunFolders
 from tests.support import (
     at,
     event,
+    events_of,
     on,
     rows_of,
     steps_named,
@@ -76,6 +79,14 @@ def test_training_ingestion_and_features_report_their_counts(spark, lake, regist
     assert rows_of(features, "user_id", "churn") == [("leaves", 1), ("stays", 0)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_counts_hold_when_a_heavy_user_has_no_clean_event(spark, output):
+    events = events_of(spark, event("a"), *[event("heavy", session_id=-1)] * 40)
+    RunFolders(spark, output).write(parse_event_time(events))
+    built = build_features(spark, output, f"{output}-features")
+    assert (built.events_read, built.clean_events, built.run.row_count) == (41, 1, 1)
+
+
 def test_ingestion_copies_only_the_listed_columns(spark, lake, registry, output):
     columns = ["user_id", "event_time", "country"]
     snapshot = snapshot_scoring_events(spark, lake, registry, output, RUN_DATE, columns)
@@ -156,6 +167,15 @@ def test_a_stopped_backfill_skips_its_finished_dates(spark, lake, registry, awkw
     assert set(Path(output, "run_date=2025-06-28").rglob("*")) == first_date
 
 
+def test_a_backfill_also_scores_users_whom_a_later_run_registered(
+    spark, lake, registry, awkward_tables, output
+):
+    top_up_registry(spark, lake, registry, RUN_DATE)
+    missed = on("2025-06-28")
+    predictions = backfill_scores(spark, lake, registry, awkward_tables, output, missed, missed)
+    assert rows_of(predictions, "user_id") == [("due earlier",)]
+
+
 def test_scoring_defaults_to_the_newest_run_and_model(spark, awkward_tables, output, tmp_path):
     data, runs = Dataset(spark, awkward_tables), RunFolders(spark, str(tmp_path / "features"))
     users = data.newest_scoring_run().drop("run_id")
