@@ -40,7 +40,7 @@ from ebbwatch.functions.times import (
     through_day,
 )
 from ebbwatch.operators.cleaning import valid_events
-from ebbwatch.operators.labels import with_churn
+from ebbwatch.operators.labels import is_return
 from ebbwatch.operators.skew import Users, per_user
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
 from ebbwatch.schemas import EVENT_COLUMNS, FEATURES
@@ -90,11 +90,9 @@ def first_week_features(
             rows = users.join(rows, installs.select(*keys, "install_time"))
         if only is not None:
             rows = rows.where(only)
-        if labelled:
-            rows = with_churn(rows, users, rules.label_days)
         if not counted:
-            rows = rows.where(is_observed(rules))
-        user = [*keys, "install_time", "first_start", *label]
+            rows = rows.where(is_observed(rules) | (is_return(rules.label_days) & F.lit(labelled)))
+        user = [*keys, "install_time", "first_start"]
         return _user_totals(_facets(rows.distinct(), user, rules), user, rules)
 
     totals = per_user(events, totals_of, keys).where(F.col("events") > 0)
@@ -123,6 +121,7 @@ def _facets(clean: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataF
     return (
         clean.withColumn("event_date", date_of("event_time"))
         .withColumn("is_notification", F.col("event_type").isin(*rules.notification_events))
+        .withColumn("is_return", is_return(rules.label_days))
         .withColumn("facet", F.explode(facets))
         .groupBy(
             *user,
@@ -137,6 +136,7 @@ def _facets(clean: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataF
             F.min("event_time").alias("start"),
             F.max("event_time").alias("end"),
             F.max("is_notification").alias("has_notification"),
+            F.max("is_return").alias("has_return"),
         )
     )
 
@@ -153,6 +153,7 @@ def _user_totals(facets: DataFrame, user: Sequence[str], rules: FeatureRules) ->
     duration = F.when(is_session, micros_between(start, F.col("end")).cast("double"))
     return facets.groupBy(*user).agg(
         total_if(_is(_Facet.SESSION, _Facet.AFTER_FIRST_WEEK), "events").alias("clean_events"),
+        (~F.max("has_return")).cast("int").alias("churn"),
         total_if(is_session, "events").alias("events"),
         total_if(is_session, "paying_events").alias("paying_events"),
         total_if(is_type & event_type.isin(*rules.core_events), "events").alias("core_events"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import date_of, on_days
 from ebbwatch.operators.cleaning import valid_events
-from ebbwatch.operators.skew import Users
 from ebbwatch.rules import DEFAULT_RULES, DayRange
 from ebbwatch.schemas import CATEGORY_COLUMNS
 
@@ -65,12 +64,6 @@ def churn_labels(
     )
 
 
-def with_install_time(events: DataFrame, users: Users) -> DataFrame:
-    """Add to each valid event its user's earliest event time."""
-    return users.annotate(events, install_time=F.min("event_time"))
-
-
-def with_churn(events: DataFrame, users: Users, label_days: DayRange) -> DataFrame:
-    """Add its user's label to each valid event that already carries ``install_time``."""
-    is_return = on_days(F.col("install_time"), F.col("event_time"), label_days)
-    return users.annotate(events, churn=F.min((~is_return).cast("int")))
+def is_return(label_days: DayRange) -> Column:
+    """Whether an event that carries ``install_time`` shows that its user has not churned."""
+    return on_days(F.col("install_time"), F.col("event_time"), label_days)

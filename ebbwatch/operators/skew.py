@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import total
@@ -35,16 +35,18 @@ def heavy_users(events: DataFrame) -> dict[str, float]:
     spark = events.sparkSession
     min_rows = int(spark.conf.get(HEAVY_USER_MIN_ROWS, str(_DEFAULT_HEAVY_USER_MIN_ROWS)))
     most = 2 * shuffle_partitions(spark)
+    everyone = Observation()
     largest = (
         events.groupBy("user_id")
         .count()
+        .observe(everyone, F.sum("count").alias("rows"))
         .where(F.col("user_id").isNotNull() & (F.col("count") >= min_rows))
         .orderBy(F.desc("count"))
         .take(most)
     )
     if not largest:
         return {}
-    all_rows = events.count()
+    all_rows = everyone.get["rows"]
     return {user: rows / all_rows for user, rows in largest if rows * most > all_rows}
 
 

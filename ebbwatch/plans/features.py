@@ -82,7 +82,7 @@ def merge_runs(spark: SparkSession, features_path: str, output_path: str) -> Dat
     incoming = open_runs(spark, features_path).read_all(TRAINING_FEATURES)
     rows = table.read().unionByName(incoming.withColumn("runs", F.array("run_id")))
     merged = rows.groupBy("user_id").agg(
-        F.max_by(F.struct(*incoming.columns), "run_id").alias("newest"),
+        F.max_by(F.struct(*incoming.columns), F.coalesce("run_id", F.lit(""))).alias("newest"),
         F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"),
     )
     table.replace(merged.select("newest.*", "runs"))

@@ -16,7 +16,6 @@ from ebbwatch.operators.cleaning import (
 )
 from ebbwatch.operators.features import is_observed
 from ebbwatch.operators.installs import estimate_installs
-from ebbwatch.operators.labels import with_install_time
 from ebbwatch.operators.skew import Users, per_user
 from ebbwatch.rules import SCORING_AGE
 from ebbwatch.schemas import EVENT_COLUMNS
@@ -115,7 +114,8 @@ def measure_shortfall(events: DataFrame, cohort_age: int = SCORING_AGE) -> DataF
     """Per install date, the first-week events that had not arrived when scoring was due."""
 
     def shortfall_of(raw: DataFrame, users: Users) -> DataFrame:
-        week = with_install_time(valid_events(raw), users).where(is_observed())
+        rows = users.annotate(valid_events(raw), install_time=F.min("event_time"))
+        week = rows.where(is_observed())
         arrivals = week.groupBy(*EVENT_COLUMNS, date_of("install_time").alias("install_date")).agg(
             F.min("d").alias("arrived_on")
         )

@@ -52,6 +52,7 @@ class LabelStream(MergingJob):
         )
         users = (
             known.join(arrived, "user_id", "full")
+            .where(F.col("landmarks").isNotNull() | (F.col("known.status") == "pending"))
             # A generator keeps Catalyst from sorting the array again for every use of it.
             .withColumn("times", F.explode(F.array(F.sort_array(F.array_distinct(times)))))
             .withColumn("install_time", F.get("times", 0))
