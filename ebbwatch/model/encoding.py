@@ -15,7 +15,7 @@ from ebbwatch.errors import ModelTooLargeError
 from ebbwatch.operators.cleaning import category_or_unknown
 from ebbwatch.operators.ordering import row_count, running_in_ranges
 from ebbwatch.schemas import CATEGORY_COLUMNS, INT, TEXT, VOCABULARY, schema_of
-from ebbwatch.session import small_table
+from ebbwatch.session import checkpoint_and_measure, small_table
 
 # Every slot is an input column of the trees, so a model cannot have more than this.
 MAX_MODEL_SLOTS = 10_000
@@ -33,17 +33,23 @@ def fit_vocabulary(users: DataFrame) -> DataFrame:
     """The layout learned from training rows, as a table of any length."""
     values = F.array(*map(category_or_unknown, CATEGORY_COLUMNS))
     seen = users.select(F.posexplode(values).alias("category_no", "value")).distinct()
+    category_nos = range(len(CATEGORY_COLUMNS))
     unseen = small_table(
         users.sparkSession,
-        [(category_no, None) for category_no in range(len(CATEGORY_COLUMNS))],
+        [(category_no, None) for category_no in category_nos],
         schema_of(category_no=INT, value=TEXT),
     )
-    layout_order = ["category_no", F.asc_nulls_last("value")]
-    numbered = running_in_ranges(seen.union(unseen), [], layout_order, slots=row_count())
+    slots, measured = checkpoint_and_measure(
+        seen.union(unseen),
+        first_slots=F.array(*(F.count_if(F.col("category_no") < no) for no in category_nos)),
+    )
+    value_order = [F.asc_nulls_last("value")]
+    numbered = running_in_ranges(slots, ["category_no"], value_order, values=row_count())
+    slot = F.get(F.lit(measured["first_slots"]), "category_no") + F.col("values_before")
     category = F.get(F.lit(list(CATEGORY_COLUMNS)), "category_no")
     suffix = F.coalesce(F.concat(F.lit("="), "value"), F.lit(" (unseen)"))
     return numbered.select(
-        F.col("slots_before").cast("int").alias("slot"),
+        slot.cast("int").alias("slot"),
         F.concat(category, suffix).alias("slot_name"),
         category.alias("category"),
         "value",

@@ -31,9 +31,10 @@ def log_odds(model: ChurnModel) -> Column:
 
 
 def score(users: DataFrame, model: ChurnModel, threshold: float = SCORING_THRESHOLD) -> DataFrame:
-    """Add ``log_odds``, ``churn_probability`` and the flag ``churn_label`` to feature rows."""
+    """Add ``model_id``, ``log_odds``, ``churn_probability`` and the flag ``churn_label``."""
     model.require_inputs(users.columns)
-    return with_flags(users.withColumn("log_odds", log_odds(model)), threshold)
+    scored = users.withColumns({"model_id": F.lit(model.model_id), "log_odds": log_odds(model)})
+    return with_flags(scored, threshold)
 
 
 def score_side_by_side(users: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
@@ -48,7 +49,7 @@ def score_side_by_side(users: DataFrame, models: Sequence[ChurnModel]) -> DataFr
 
 
 def score_with_each(users: DataFrame, models: Sequence[ChurnModel]) -> DataFrame:
-    """Like :func:`score`, with one row per feature row and ``model_id``."""
+    """Like :func:`score`, with one row per feature row and model."""
     side_by_side = score_side_by_side(users, models)
     return with_flags(side_by_side.select(*users.columns, F.inline("scores")))
 

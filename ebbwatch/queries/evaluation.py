@@ -63,7 +63,7 @@ def approx_segment_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's full ROC curve."""
-    return roc_points(Dataset(spark, data_dir).scored_training_users())
+    return roc_points(Dataset(spark, data_dir).scored_training_users()).drop("model_id")
 
 
 ROC_CURVE_SQL = statement(
@@ -106,7 +106,7 @@ THRESHOLD_SWEEP_SQL = statement(
 
 def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's gains and calibration table."""
-    return gains_by_decile(Dataset(spark, data_dir).scored_training_users())
+    return gains_by_decile(Dataset(spark, data_dir).scored_training_users()).drop("model_id")
 
 
 RISK_DECILES_SQL = statement(

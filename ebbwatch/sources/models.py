@@ -35,11 +35,11 @@ MAX_LOADED_ROWS = 2_000_000
 
 
 class Metrics(NamedTuple):
-    """A model's results on held-out users."""
+    """A model's results on held-out users. The defaults are those of having no such user."""
 
-    accuracy: float | None
-    precision: float
-    auc: float | None
+    accuracy: float | None = None
+    precision: float = 0.0
+    auc: float | None = None
 
 
 class ModelStore:

@@ -18,8 +18,8 @@ from tests.support import auc_by_pairs, rows_of
 
 
 def scored(spark, *users: tuple[int, float]):
-    schema = schema_of(user_id=TEXT, churn=INT, log_odds=DOUBLE)
-    return small_table(spark, [(str(no), *user) for no, user in enumerate(users)], schema)
+    schema = schema_of(model_id=TEXT, user_id=TEXT, churn=INT, log_odds=DOUBLE)
+    return small_table(spark, [("m", str(no), *user) for no, user in enumerate(users)], schema)
 
 
 def test_ties_count_half_and_even_odds_predict_no_churn(spark):
@@ -29,8 +29,11 @@ def test_ties_count_half_and_even_odds_predict_no_churn(spark):
 
 def test_one_class_has_no_auc_and_no_rate_of_the_other(spark):
     users = scored(spark, (0, -1.0), (0, -1.0), (0, -3.0))
-    assert rows_of(classification_metrics(users)) == [(3, 0, 1.0, 0.0, None)]
-    assert rows_of(roc_points(users)) == [(1, -1.0, 0, 2, None, 2 / 3), (2, -3.0, 0, 3, None, 1.0)]
+    assert rows_of(classification_metrics(users)) == [("m", 3, 0, 1.0, 0.0, None)]
+    assert rows_of(roc_points(users)) == [
+        ("m", 1, -1.0, 0, 2, None, 2 / 3),
+        ("m", 2, -3.0, 0, 3, None, 1.0),
+    ]
     assert rows_of(gains_by_decile(users), "decile", "captured_share") == [
         (1, None),
         (4, None),

@@ -25,13 +25,12 @@ def many_slices(spark):
 
 
 @pytest.mark.parametrize("running", [running_in_task, running_in_ranges])
-@pytest.mark.parametrize("group", [["team"], []])
-def test_running_measures_match_a_loop(spark, running, group):
+def test_running_measures_match_a_loop(spark, running):
     draw = random.Random(3)
     rows = [(draw.choice("aaaaabbc"), place, draw.randint(-9, 9)) for place in range(300)]
     expected = []
     for team, place, value in rows:
-        peers = [row for row in rows if not group or row[0] == team]
+        peers = [row for row in rows if row[0] == team]
         before, overall = [row[2] for row in peers if row[1] > place], [row[2] for row in peers]
         expected.append(
             (team, place, value, len(before), len(overall), sum(before), sum(overall))
@@ -44,11 +43,24 @@ def test_running_measures_match_a_loop(spark, running, group):
         "least": min_of("value"),
         "most": max_of("value"),
     }
-    result = running(small_table(spark, rows, SCHEMA), group, [F.desc("place")], **measures)
+    result = running(small_table(spark, rows, SCHEMA), ["team"], [F.desc("place")], **measures)
 
     added = [f"{name}_{scope}" for name in measures for scope in ("before", "overall")]
     assert rows_of(result, *SCHEMA.names, *added) == sorted(expected)
 
 
+def test_positions_stay_whole_when_shuffle_files_are_lost(spark):
+    rows = spark.range(20_000).select(F.lit("a").alias("team"), F.xxhash64("id").alias("place"))
+    numbered = running_in_ranges(rows, ["team"], ["place"], rows=row_count())
+    first = rows_of(numbered)
+
+    jvm_side = spark.sparkContext._jsc.sc().env()
+    jvm_side.mapOutputTracker().removeOutputsOnHost(jvm_side.blockManager().blockManagerId().host())
+
+    assert rows_of(numbered) == first
+    assert [position for _, _, position, _ in first] == list(range(20_000))
+
+
 def test_no_rows_give_no_rows(spark):
-    assert running_in_ranges(small_table(spark, [], SCHEMA), [], ["place"], n=row_count()).isEmpty()
+    nothing = small_table(spark, [], SCHEMA)
+    assert running_in_ranges(nothing, ["team"], ["place"], rows=row_count()).isEmpty()
