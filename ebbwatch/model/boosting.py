@@ -113,7 +113,10 @@ def boost(data: TrainingData, settings: BoostingSettings) -> Boosted:
 
     guess = _likely_best_round(data.train_rows, settings)
     while True:
-        rounds = min(guess + settings.patience, settings.max_rounds)
+        rounds = guess + settings.patience
+        # Beyond half the maximum, a wrong guess costs more than a right one saves.
+        if 2 * rounds > settings.max_rounds:
+            rounds = settings.max_rounds
         fitted = _classifier(settings, rounds).fit(data.train)
         # MLlib's logistic loss is twice the log loss.
         losses = [loss / 2 for loss in fitted.evaluateEachIteration(data.validation)]
@@ -121,13 +124,14 @@ def boost(data: TrainingData, settings: BoostingSettings) -> Boosted:
         log.info("After %d trees the best is number %d, at %.5f", rounds, best, losses[best - 1])
         if best <= guess or rounds == settings.max_rounds:
             return Boosted(fitted, best, losses[best - 1])
-        guess = max(rounds, best * 3 // 2)
+        still_improving = best == rounds
+        guess = settings.max_rounds if still_improving else max(rounds, best * 3 // 2)
 
 
 def _likely_best_round(train_rows: int, settings: BoostingSettings) -> int:
     """More users, smaller steps and shallower trees all put off overfitting.
 
-    With default settings, 400,000 users are enough for the first fit to be a full-length one.
+    With default settings, 80,000 users are enough for the first fit to be a full-length one.
     """
     pace = settings.learning_rate * settings.max_depth
     return max(settings.patience, math.ceil(0.18 * math.sqrt(train_rows) / pace))

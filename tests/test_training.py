@@ -2,6 +2,7 @@ import csv
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError, NotFoundError
 from ebbwatch.model import boosting
-from ebbwatch.model.boosting import BoostingSettings, boost, fit_model, prepare_training_data
+from ebbwatch.model.boosting import (
+    BoostingSettings,
+    TrainingData,
+    boost,
+    fit_model,
+    prepare_training_data,
+)
 from ebbwatch.model.evaluation import loss_curves
 from ebbwatch.model.scoring import score
 from ebbwatch.model.splitting import split_users
@@ -115,6 +122,22 @@ def test_boosting_stops_early_at_the_same_round_whatever_the_first_guess(split,
     assert short.fitted.getNumTrees < full.fitted.getNumTrees
 
 
+@pytest.mark.parametrize(("train_rows", "lengths"), [(1_000, [30, 200]), (100_000, [200])])
+def test_a_loss_that_never_stops_falling_costs_at_most_one_short_fit(
+    spark, monkeypatch, train_rows, lengths
+):
+    def ever_improving(_, rounds: int) -> Mock:
+        losses = [1 / number for number in range(1, rounds + 1)]
+        return Mock(fit=lambda _: Mock(evaluateEachIteration=lambda _: losses))
+
+    classifier = Mock(side_effect=ever_improving)
+    monkeypatch.setattr(boosting, "_classifier", classifier)
+    rows = spark.range(1)
+
+    assert boost(TrainingData(None, rows, train_rows, rows), BoostingSettings()).best_round == 200
+    assert [call.args[1] for call in classifier.call_args_list] == lengths
+
+
 def test_test_users_have_no_influence_on_the_model(split):
     is_test = F.col("split_name") == "test"
     tampered = split.withColumns(
