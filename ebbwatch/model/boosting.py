@@ -71,7 +71,8 @@ def fit_model(
     """
     data = prepare_training_data(users, with_categories)
     boosted = boost(data, settings)
-    return replace(data.inputs, trees=_export_trees(users.sparkSession, boosted))
+    trees = export_trees(users.sparkSession, boosted.fitted)
+    return replace(data.inputs, trees=trees[: boosted.best_round])
 
 
 def prepare_training_data(users: DataFrame, with_categories: bool = False) -> TrainingData:
@@ -155,13 +156,13 @@ def _best_round(spark: SparkSession, losses: list[float], patience: int) -> int:
     return mark_early_stopping(curve.coalesce(1), patience).where("is_best").first().round_no
 
 
-def _export_trees(spark: SparkSession, boosted: Boosted) -> tuple[Tree, ...]:
-    """The trees up to the best round. Only MLlib's saved form gives their row counts to Python."""
+def export_trees(spark: SparkSession, fitted: GBTClassificationModel) -> tuple[Tree, ...]:
+    """A model's trees, in log-odds. Only MLlib's saved form gives their row counts to Python."""
     path = new_workspace(spark, "boosted-trees")
-    boosted.fitted.write().save(path)
-    saved = spark.read.parquet(f"{path}/data").where(F.col("treeID") < boosted.best_round)
+    fitted.write().save(path)
+    saved = spark.read.parquet(f"{path}/data")
     rows = sorted(saved.select("treeID", "nodeData.*").collect(), key=lambda row: row[:2])
-    weights = boosted.fitted.treeWeights
+    weights = fitted.treeWeights
     return tuple(
         tuple(_to_node(row, weights[tree_no]) for row in nodes)
         for tree_no, nodes in groupby(rows, key=lambda row: row.treeID)
