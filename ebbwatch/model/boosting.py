@@ -6,24 +6,30 @@ from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError
-from ebbwatch.model.encoding import collect_slots, fit_vocabulary
+from ebbwatch.model.encoding import encode, fit_vocabulary
 from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.evaluation import PATIENCE, mark_early_stopping
-from ebbwatch.model.scaling import Scale, collect_scales, scaler_statistics
+from ebbwatch.model.scaling import collect_scales, scaler_statistics
 from ebbwatch.model.splitting import SEED, TRAIN, VALIDATION
 from ebbwatch.model.trees import Node, Tree
-from ebbwatch.schemas import DOUBLE, INT, TEXT, schema_of
+from ebbwatch.schemas import CATEGORY_COLUMNS, DOUBLE, INT, TEXT, schema_of
 from ebbwatch.session import checkpointed, new_workspace, small_table
+from ebbwatch.sources.models import collect_slots
 
 log = logging.getLogger(__name__)
 
 _CURVE = schema_of(model_id=TEXT, round_no=INT, log_loss=DOUBLE)
 
+# A task sends histograms for every tree level, which costs more than scanning fewer rows than this.
+_FEWEST_TASK_ROWS = 6_000
+_MOST_TASK_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -45,12 +51,13 @@ DEFAULT_SETTINGS = BoostingSettings()
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Users as MLlib vectors, and the model without trees that made the vectors."""
+    """Users as MLlib vectors of a model's ``input_nos``, and that model without its trees."""
 
     inputs: ChurnModel
     train: DataFrame
     train_rows: int
     validation: DataFrame | None
+    input_nos: tuple[int, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -69,36 +76,55 @@ def fit_model(
 
     ``users`` is read several times, so it should be stored or checkpointed.
     """
-    data = prepare_training_data(users, with_categories)
+    data = prepare_training_data(users, with_categories, settings.min_leaf_rows)
     boosted = boost(data, settings)
-    trees = export_trees(users.sparkSession, boosted.fitted)
-    return replace(data.inputs, trees=trees[: boosted.best_round])
+
+    def renumbered(node: Node) -> Node:
+        return node if node.is_leaf else node._replace(input_no=data.input_nos[node.input_no])
+
+    trees = export_trees(users.sparkSession, boosted.fitted)[: boosted.best_round]
+    return replace(data.inputs, trees=tuple(tuple(map(renumbered, tree)) for tree in trees))
 
 
-def prepare_training_data(users: DataFrame, with_categories: bool = False) -> TrainingData:
-    """Fit scaling and any vocabulary on the train split, and apply them to train and validation."""
+def prepare_training_data(
+    users: DataFrame, with_categories: bool = False, min_leaf_rows: int = 1
+) -> TrainingData:
+    """Fit scaling and any vocabulary on the train split, and apply them to train and validation.
+
+    Categories are sparse. No tree can split on a slot with fewer than ``min_leaf_rows`` users, so
+    such slots are inputs of the model but take no room in the vectors.
+    """
     sizes = dict(users.groupBy("split_name").count().collect())
     if TRAIN not in sizes:
         raise EmptyInputError("There are no users to train on")
 
-    def split(name: str) -> DataFrame:
-        return users.where(F.col("split_name") == name)
-
-    slots = collect_slots(fit_vocabulary(split(TRAIN))) if with_categories else ()
-    unscaled = tuple(Scale(slot.name, 0.0, 1.0) for slot in slots)
-    inputs = ChurnModel(collect_scales(scaler_statistics(split(TRAIN))) + unscaled, slots=slots)
-    vector = array_to_vector(inputs.input_array()).alias("features")
+    is_train = F.col("split_name") == TRAIN
+    inputs = ChurnModel(collect_scales(scaler_statistics(users.where(is_train))))
+    input_nos = list(range(len(inputs.scales)))
+    rows = users.withColumn("features", array_to_vector(inputs.input_row()["numbers"]))
+    if with_categories:
+        vocabulary = checkpointed(fit_vocabulary(users.where(is_train)))
+        inputs, rows = inputs.with_slots(collect_slots(vocabulary)), encode(rows, vocabulary)
+        if slot_nos := _slots_with(rows.where(is_train), min_leaf_rows):
+            rows = _append_slots(rows, slot_nos)
+            input_nos += [len(input_nos) + slot_no for slot_no in slot_nos]
 
     def vectors(name: str) -> DataFrame:
-        # MLlib samples rows by position, so a layout that depends only on the users makes a fit
-        # repeatable. Each partition sends histograms for every tree level, and the square root
-        # balances that cost against the rows that one task scans.
-        partitions = 1 + math.ceil(math.sqrt(sizes[name]) / 60)
-        laid_out = split(name).repartition(partitions, "user_id").sortWithinPartitions("user_id")
-        return checkpointed(laid_out.select(vector, F.col("churn").cast("double").alias("label")))
+        # MLlib samples rows by position, so sorting them makes a fit repeatable.
+        partitions = training_partitions(users.sparkSession, sizes[name])
+        split = rows.where(F.col("split_name") == name)
+        laid_out = split.repartition(partitions, "user_id").sortWithinPartitions("user_id")
+        label = F.col("churn").cast("double").alias("label")
+        return checkpointed(laid_out.select("features", label))
 
     validation = vectors(VALIDATION) if VALIDATION in sizes else None
-    return TrainingData(inputs, vectors(TRAIN), sizes[TRAIN], validation)
+    return TrainingData(inputs, vectors(TRAIN), sizes[TRAIN], validation, tuple(input_nos))
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """One task for each core of the session, as far as that leaves a task a sensible share."""
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MOST_TASK_ROWS))
+    return max(min(wanted, math.ceil(rows / _FEWEST_TASK_ROWS)), 2)
 
 
 def boost(data: TrainingData, settings: BoostingSettings) -> Boosted:
@@ -129,6 +155,20 @@ def boost(data: TrainingData, settings: BoostingSettings) -> Boosted:
         guess = settings.max_rounds if still_improving else max(rounds, best * 3 // 2)
 
 
+def _slots_with(encoded: DataFrame, min_rows: int) -> list[int]:
+    slots = F.array(*(f"{category}_slot" for category in CATEGORY_COLUMNS))
+    counts = encoded.select(F.explode(slots).alias("slot")).groupBy("slot").count()
+    return sorted(row.slot for row in counts.where(F.col("count") >= min_rows).collect())
+
+
+def _append_slots(encoded: DataFrame, slot_nos: list[int]) -> DataFrame:
+    slicer = VectorSlicer(inputCol="one_hot", outputCol="slots", indices=slot_nos)
+    assembler = VectorAssembler(inputCols=["numbers", "slots"], outputCol="features")
+    joined = assembler.transform(slicer.transform(encoded.withColumnRenamed("features", "numbers")))
+    # Without their description the slots are split by a threshold, like every other input.
+    return joined.withMetadata("features", {})
+
+
 def _likely_best_round(train_rows: int, settings: BoostingSettings) -> int:
     """More users, smaller steps and shallower trees all put off overfitting.
 

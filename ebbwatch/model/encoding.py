@@ -4,22 +4,17 @@ The layout has, for each category in turn, one slot per training value in code p
 one slot for all values that training did not see.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.errors import ModelTooLargeError
 from ebbwatch.operators.cleaning import category_or_unknown
 from ebbwatch.operators.ordering import row_count, running_in_ranges
-from ebbwatch.schemas import CATEGORY_COLUMNS, INT, TEXT, VOCABULARY, schema_of
+from ebbwatch.schemas import CATEGORY_COLUMNS, INT, TEXT, schema_of
 from ebbwatch.session import checkpoint_and_measure, small_table
 
-# Every slot is an input column of the trees, so a model cannot have more than this.
-MAX_MODEL_SLOTS = 10_000
-
 
 class Slot(NamedTuple):
     """One place in the layout. ``value`` is ``None`` in the slot for unseen values."""
@@ -47,7 +42,7 @@ def fit_vocabulary(users: DataFrame) -> DataFrame:
     numbered = running_in_ranges(slots, ["category_no"], value_order, values=row_count())
     slot = F.get(F.lit(measured["first_slots"]), "category_no") + F.col("values_before")
     category = F.get(F.lit(list(CATEGORY_COLUMNS)), "category_no")
-    suffix = F.coalesce(F.concat(F.lit("="), "value"), F.lit(" (unseen)"))
+    suffix = F.coalesce(F.concat(F.lit("_"), "value"), F.lit(" (unseen)"))
     return numbered.select(
         slot.cast("int").alias("slot"),
         F.concat(category, suffix).alias("slot_name"),
@@ -84,24 +79,3 @@ def encode(users: DataFrame, vocabulary: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=vectors, outputCol="one_hot")
     assembled = assembler.transform(encoder.transform(encoded))
     return assembled.drop(*places, *vectors).withColumn("slot_count", F.lit(first_slot))
-
-
-def collect_slots(vocabulary: DataFrame) -> tuple[Slot, ...]:
-    """Load a vocabulary in layout order, for use as model inputs."""
-    rows = vocabulary.select(*VOCABULARY.names).orderBy("slot").take(MAX_MODEL_SLOTS + 1)
-    if len(rows) > MAX_MODEL_SLOTS:
-        raise ModelTooLargeError(f"The categories have more than {MAX_MODEL_SLOTS} values")
-    return tuple(Slot(row.slot_name, row.category, row.value) for row in rows)
-
-
-def indicators(slots: Sequence[Slot]) -> dict[str, Column]:
-    """For each slot by name, whether a row falls in it."""
-
-    def falls_in(slot: Slot) -> Column:
-        value = category_or_unknown(slot.category)
-        if slot.value is not None:
-            return value == slot.value
-        siblings = (other for other in slots if other.category == slot.category)
-        return ~value.isin([other.value for other in siblings if other.value is not None])
-
-    return {slot.name: falls_in(slot) for slot in slots}

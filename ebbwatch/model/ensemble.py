@@ -1,15 +1,18 @@
 """The churn model: how its inputs are made from a feature row, and the trees that score them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import share_or_zero
-from ebbwatch.model.encoding import Slot, indicators
+from ebbwatch.model.encoding import Slot
 from ebbwatch.model.scaling import Scale
-from ebbwatch.model.trees import Tree
+from ebbwatch.model.trees import InputLayout, Tree
+from ebbwatch.operators.cleaning import category_or_unknown
 from ebbwatch.schemas import MODEL_NODES, MODEL_SCALERS, VOCABULARY, require_columns
 from ebbwatch.session import small_table
 
@@ -18,8 +21,8 @@ from ebbwatch.session import small_table
 class ChurnModel:
     """Boosted trees whose leaves add up to the log-odds of churn.
 
-    ``scales`` lists every input in order. One that is named in ``slots`` is a one-hot indicator;
-    any other is the feature column of that name.
+    ``scales`` lists every input in order: first feature columns by name, and then an unscaled
+    one-hot indicator for each of ``slots``.
     """
 
     scales: tuple[Scale, ...]
@@ -41,22 +44,50 @@ class ChurnModel:
             if node.is_leaf
         )
 
+    @property
+    def explained_inputs(self) -> dict[int, str]:
+        """The inputs that can matter, by number: all features, and the slots split on."""
+        split_on = {node.input_no for tree in self.trees for node in tree if not node.is_leaf}
+        input_nos = sorted(split_on.union(range(len(self._features))))
+        return {input_no: self.scales[input_no].feature for input_no in input_nos}
+
+    @property
+    def layout(self) -> InputLayout:
+        """How a task is to read :meth:`input_row`."""
+        seen = [slot for slot in self.slots if slot.value is not None]
+        values_of = {
+            category: pa.array([slot.value for slot in seen if slot.category == category], "string")
+            for category in self._categories
+        }
+        return InputLayout(len(self._features), values_of)
+
+    @property
+    def _features(self) -> tuple[Scale, ...]:
+        return self.scales[: len(self.scales) - len(self.slots)]
+
+    @property
+    def _categories(self) -> list[str]:
+        return list(dict.fromkeys(slot.category for slot in self.slots))
+
+    def with_slots(self, slots: Sequence[Slot]) -> Self:
+        """This model, which has no slots yet, with one-hot inputs after its features."""
+        unscaled = tuple(Scale(slot.name, 0.0, 1.0) for slot in slots)
+        return replace(self, scales=self.scales + unscaled, slots=tuple(slots))
+
     def require_inputs(self, columns: Sequence[str]) -> None:
         """Fail unless a table with these columns can be scored."""
-        source = {slot.name: slot.category for slot in self.slots}
-        needed = dict.fromkeys(source.get(name, name) for name in self.input_names)
+        needed = [scale.feature for scale in self._features] + self._categories
         require_columns(columns, needed, f"the features given to model {self.model_id}")
 
-    def input_array(self) -> Column:
-        """A feature row's standardised inputs. A null feature fails the job."""
-        one_hot = indicators(self.slots)
+    def input_row(self) -> Column:
+        """A feature row's standardised ``numbers`` and categories. A null feature is an error."""
 
         def value_of(name: str) -> Column:
-            if name in one_hot:
-                return one_hot[name]
             return F.coalesce(name, F.raise_error(f"The model input {name} is missing or null"))
 
-        return F.array(*(scale.apply(value_of(scale.feature)) for scale in self.scales))
+        numbers = F.array(*(scale.apply(value_of(scale.feature)) for scale in self._features))
+        categories = (category_or_unknown(name).alias(name) for name in self._categories)
+        return F.struct(numbers.alias("numbers"), *categories)
 
     def scaler_table(self, spark: SparkSession) -> DataFrame:
         rows = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.scaling import feature_name
 from ebbwatch.model.scoring import with_flags
-from ebbwatch.model.trees import add_shapley_values, input_matrix, leaf_values
+from ebbwatch.model.trees import Inputs, add_shapley_values, leaf_values
 from ebbwatch.rules import EXPLAINING_THRESHOLD
 
 REASON_COUNT = 3
@@ -17,28 +17,29 @@ REASON_COUNT = 3
 def explain(
     users: DataFrame, model: ChurnModel, threshold: float = EXPLAINING_THRESHOLD
 ) -> DataFrame:
-    """Score feature rows and add ``shap_values``, an array in the model's input order.
+    """Score feature rows and add ``shap_values``, one for each of ``model.explained_inputs``.
 
     The model's base value and a row's Shapley values add up to the row's ``log_odds``.
     """
     model.require_inputs(users.columns)
-    trees, width = model.trees, len(model.scales)
+    trees, layout, input_nos = model.trees, model.layout, list(model.explained_inputs)
 
     @F.arrow_udf("log_odds double, shap_values array<double>")
-    def attribute(arrays: pa.Array) -> pa.Array:
-        inputs = input_matrix(arrays, width)
-        scores, values = np.zeros(len(arrays)), np.zeros_like(inputs)
+    def attribute(batch: pa.Array) -> pa.Array:
+        inputs = Inputs(batch, layout)
+        scores, values = np.zeros(len(batch)), np.zeros((len(input_nos), len(batch)))
+        values_of = dict(zip(input_nos, values))
         for tree in trees:
             scores += leaf_values(tree, inputs)
-            add_shapley_values(tree, inputs, values)
-        per_user = pa.FixedSizeListArray.from_arrays(values.T.ravel(), width)
+            add_shapley_values(tree, inputs, values_of)
+        per_user = pa.FixedSizeListArray.from_arrays(values.T.ravel(), len(input_nos))
         return pa.StructArray.from_arrays(
             [scores, per_user.cast(pa.list_(pa.float64()))], ["log_odds", "shap_values"]
         )
 
     # Explaining a row costs far more than moving it, and one run may lie in very few files.
     spread = users.repartition("user_id")
-    explained = spread.withColumn("result", attribute.asNondeterministic()(model.input_array()))
+    explained = spread.withColumn("result", attribute.asNondeterministic()(model.input_row()))
     return with_flags(explained.select(*users.columns, "result.*"), threshold)
 
 
@@ -47,7 +48,7 @@ def attribution_rows(explained: DataFrame, model: ChurnModel) -> DataFrame:
     rows = explained.select("*", F.posexplode("shap_values").alias("input_no", "shap_value"))
     return rows.withColumns(
         {
-            "feature": feature_name(F.col("input_no"), model.input_names),
+            "feature": _input_name(F.col("input_no"), model),
             "base_value": F.lit(float(model.base_value)),
         }
     ).drop("shap_values", "input_no")
@@ -61,7 +62,7 @@ def top_reasons(explained: DataFrame, model: ChurnModel, count: int = REASON_COU
         "churn_probability",
         "churn_label",
         *(
-            feature_name(reason["input_no"], model.input_names).alias(f"top{rank}_feature")
+            _input_name(reason["input_no"], model).alias(f"top{rank}_feature")
             for rank, reason in reasons.items()
         ),
         *(reason["value"].alias(f"top{rank}_shap_value") for rank, reason in reasons.items()),
@@ -81,10 +82,14 @@ def summarise_reasons(explained: DataFrame, model: ChurnModel) -> DataFrame:
             F.count_if(place == 0).alias("top1_users"),
             F.count_if(place < 3).alias("top3_users"),
         )
-        .withColumn("feature", feature_name(F.col("feature"), model.input_names))
+        .withColumn("feature", _input_name(F.col("feature"), model))
     )
 
 
+def _input_name(place: Column, model: ChurnModel) -> Column:
+    return feature_name(place, list(model.explained_inputs.values()))
+
+
 def _ranked_reasons() -> Column:
     """Inputs by falling absolute Shapley value; on a tie the later input comes first."""
     reasons = F.transform(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import flag, probability
 from ebbwatch.model.ensemble import ChurnModel
-from ebbwatch.model.trees import input_matrix, leaf_values
+from ebbwatch.model.trees import Inputs, leaf_values
 from ebbwatch.rules import SCORING_THRESHOLD
 
 
@@ -19,15 +19,15 @@ def log_odds(model: ChurnModel) -> Column:
     Trees are walked on Arrow batches. Spelt out as ``CASE`` expressions they would overflow the
     JVM's method size and take longer to plan and compile than this takes to run.
     """
-    trees, width = model.trees, len(model.scales)
+    trees, layout = model.trees, model.layout
 
     @F.arrow_udf("double")
-    def sum_leaves(arrays: pa.Array) -> pa.Array:
-        inputs = input_matrix(arrays, width)
-        return pa.array(sum((leaf_values(tree, inputs) for tree in trees), np.zeros(len(arrays))))
+    def sum_leaves(users: pa.Array) -> pa.Array:
+        inputs = Inputs(users, layout)
+        return pa.array(sum((leaf_values(tree, inputs) for tree in trees), np.zeros(len(users))))
 
     # The result is deterministic. The mark only keeps Catalyst from copying the call into filters.
-    return sum_leaves.asNondeterministic()(model.input_array())
+    return sum_leaves.asNondeterministic()(model.input_row())
 
 
 def score(users: DataFrame, model: ChurnModel, threshold: float = SCORING_THRESHOLD) -> DataFrame:

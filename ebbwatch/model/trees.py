@@ -1,6 +1,6 @@
 """A decision tree, and the NumPy steps that a task applies it with to one batch of users.
 
-``inputs`` is always a matrix with one row per model input and one column per user.
+``inputs`` is indexed like a matrix with one row per model input and one column per user.
 """
 
 import sys
@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 
@@ -33,12 +34,33 @@ Tree = tuple[Node, ...]
 _QUADRATURE = [np.polynomial.legendre.leggauss(length // 2 + 1) for length in range(30)]
 
 
-def input_matrix(arrays: pa.ListArray, width: int) -> np.ndarray:
-    """Turn a batch of per-user arrays into an ``inputs`` matrix."""
-    return np.ascontiguousarray(arrays.flatten().to_numpy().reshape(-1, width).T)
+class InputLayout(NamedTuple):
+    """A model's inputs: numbers, then for each category a slot per value and one for all others."""
 
+    number_count: int
+    values_of: dict[str, pa.Array]
 
-def leaf_values(tree: Tree, inputs: np.ndarray, node_no: int = 0) -> np.ndarray | float:
+
+class Inputs:
+    """A batch of users. Categories are held as slot numbers, however many slots there are."""
+
+    def __init__(self, users: pa.StructArray, layout: InputLayout):
+        numbers = users.field("numbers").flatten().to_numpy()
+        self._numbers = np.ascontiguousarray(numbers.reshape(len(users), layout.number_count).T)
+        self._slots, input_count = [], layout.number_count
+        for category, values in layout.values_of.items():
+            places = pc.index_in(users.field(category), values).fill_null(len(values))
+            self._slots.append(input_count + places.to_numpy())
+            input_count += len(values) + 1
+        self.shape = input_count, len(users)
+
+    def __getitem__(self, input_no: int) -> np.ndarray:
+        if input_no < len(self._numbers):
+            return self._numbers[input_no]
+        return sum(slots == input_no for slots in self._slots)
+
+
+def leaf_values(tree: Tree, inputs: Inputs, node_no: int = 0) -> np.ndarray | float:
     """The value of the leaf that each user reaches."""
     node = tree[node_no]
     if node.is_leaf:
@@ -50,8 +72,8 @@ def leaf_values(tree: Tree, inputs: np.ndarray, node_no: int = 0) -> np.ndarray
     )
 
 
-def add_shapley_values(tree: Tree, inputs: np.ndarray, values: np.ndarray) -> None:
-    """Add one tree's exact Shapley values to ``values``, which is shaped like ``inputs``.
+def add_shapley_values(tree: Tree, inputs: Inputs, values: dict[int, np.ndarray]) -> None:
+    """Add one tree's exact Shapley values to ``values``, which has a row for each of its inputs.
 
     A coalition weights a leaf by a product over the inputs on the leaf's path: an input outside the
     coalition contributes the share of training rows that took the path, one inside it 1 or 0 as the

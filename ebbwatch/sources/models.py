@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.errors import ModelTooLargeError, NotFoundError
-from ebbwatch.model.encoding import collect_slots
+from ebbwatch.model.encoding import Slot
 from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.scaling import Scale
 from ebbwatch.model.trees import Node, Tree
@@ -76,12 +76,15 @@ class ModelStore:
         return self._models_in(folder, {model_id: scales})[0]
 
     def load_all(self) -> list[ChurnModel]:
-        """Every model, oldest first."""
-        return [
-            model
-            for folder in self._folders()
-            for model in self._models_in(folder, self._scales_in(folder))
-        ]
+        """Every model, oldest first. The limit on a model's size holds for all of them together."""
+        models, rows = [], 0
+        for folder in self._folders():
+            for model in self._models_in(folder, self._scales_in(folder)):
+                rows += len(model.scales) + sum(map(len, model.trees))
+                if rows > MAX_LOADED_ROWS:
+                    raise ModelTooLargeError(f"The models have more than {MAX_LOADED_ROWS} rows")
+                models.append(model)
+        return models
 
     def stage(self, model: ChurnModel) -> Folder:
         """Write a model under its id. It is hidden until the returned folder is marked finished."""
@@ -129,6 +132,12 @@ class ModelStore:
         ]
 
 
+def collect_slots(vocabulary: DataFrame) -> tuple[Slot, ...]:
+    """Load a vocabulary in layout order, for use as model inputs."""
+    rows = sorted(_collect(vocabulary), key=lambda row: row.slot)
+    return tuple(Slot(row.slot_name, row.category, row.value) for row in rows)
+
+
 def _collect(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_LOADED_ROWS + 1)
     if len(rows) > MAX_LOADED_ROWS:

@@ -1,17 +1,21 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import ConfigurationError, ModelTooLargeError
-from ebbwatch.model import encoding
-from ebbwatch.model.encoding import collect_slots, encode, fit_vocabulary, indicators
+from ebbwatch.model.encoding import encode, fit_vocabulary
+from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.scaling import Scale, collect_scales, scaler_statistics, standardise
 from ebbwatch.model.splitting import assign_folds, split_users
+from ebbwatch.model.trees import Inputs
 from ebbwatch.queries.preparation import stratified_split
 from ebbwatch.schemas import DOUBLE, LONG, TEXT, schema_of
 from ebbwatch.session import small_table
+from ebbwatch.sources import models
+from ebbwatch.sources.models import collect_slots
 from tests.support import newest_training_rows, rows_of, settings_of
 
 CATEGORIES = schema_of(country=TEXT, device_type=TEXT)
@@ -74,26 +78,28 @@ def test_one_hot_vectors_follow_the_named_layout(spark):
     vocabulary = fit_vocabulary(small_table(spark, [("US", None), ("DE", "iOS")] * 2, CATEGORIES))
     slots = collect_slots(vocabulary)
     assert [slot.name for slot in slots] == [
-        "country=DE",
-        "country=US",
+        "country_DE",
+        "country_US",
         "country (unseen)",
-        "device_type=iOS",
-        "device_type=unknown",
+        "device_type_iOS",
+        "device_type_unknown",
         "device_type (unseen)",
     ]
 
     users = small_table(spark, [("US", None), ("us", "watch"), (None, "iOS")], CATEGORIES)
-    as_model_inputs = F.array(*indicators(slots).values()).cast("array<double>")
-    encoded = encode(users, vocabulary).withColumn("inputs", as_model_inputs).collect()
+    model = ChurnModel((Scale("slot_count", 0.0, 1.0),)).with_slots(slots)
+    encoded = encode(users, vocabulary).withColumn("inputs", model.input_row()).collect()
     assert {row.country: list(row.one_hot.toArray()) for row in encoded} == {
         "US": [0, 1, 0, 0, 1, 0],
         "us": [0, 0, 1, 0, 0, 1],
         None: [0, 0, 1, 1, 0, 0],
     }
-    assert all(row.inputs == list(row.one_hot.toArray()) for row in encoded)
+    inputs = Inputs(pa.array([row.inputs.asDict() for row in encoded]), model.layout)
+    as_scored = np.transpose([inputs[1 + slot_no] for slot_no in range(len(slots))])
+    assert as_scored.tolist() == [list(row.one_hot.toArray()) for row in encoded]
 
 
 def test_a_vocabulary_too_large_for_a_model_is_refused_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_MODEL_SLOTS", 3)
+    monkeypatch.setattr(models, "MAX_LOADED_ROWS", 3)
     with pytest.raises(ModelTooLargeError):
         collect_slots(fit_vocabulary(small_table(spark, [("US", "iOS")], CATEGORIES)))

@@ -11,18 +11,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError, NotFoundError
-from ebbwatch.model import boosting
+from ebbwatch.model import boosting, validation
 from ebbwatch.model.boosting import (
     BoostingSettings,
     TrainingData,
     boost,
     fit_model,
     prepare_training_data,
+    training_partitions,
 )
 from ebbwatch.model.evaluation import loss_curves
 from ebbwatch.model.scoring import score
 from ebbwatch.model.splitting import split_users
-from ebbwatch.model.validation import walk_forward
+from ebbwatch.model.validation import DEFAULT_CANDIDATES, cross_validate, walk_forward
 from ebbwatch.plans.training import retrain, train_model, training_runs, tune_model
 from ebbwatch.queries import training
 from ebbwatch.queries.dataset import RUN_DATE, Dataset
@@ -258,3 +259,56 @@ def test_tuning_publishes_the_candidate_with_the_lowest_loss(spark, medium_table
     ]
     assert max(map(len, ModelStore(spark, str(tmp_path)).load().trees)) <= 7
     assert tuned.version.metrics.auc > 0.6
+
+
+def test_a_slow_starter_can_win_the_search(split):
+    patient = BoostingSettings(max_rounds=24, learning_rate=0.3, max_depth=1, patience=24)
+    hasty = replace(patient, max_rounds=10)
+
+    best, other = cross_validate(split, [hasty, patient], folds=2)
+
+    assert best.settings == patient and best.mean_loss < other.mean_loss
+    assert min(best.best_rounds) > 10
+
+
+def test_every_trial_of_the_ready_made_search_runs_to_its_stop(spark, small_tables, monkeypatch):
+    fits = []
+
+    def recorded(data: TrainingData, settings: BoostingSettings):
+        fits.append(fit := boost(data, settings))
+        return fit
+
+    monkeypatch.setattr(validation, "boost", recorded)
+    report = rows_of(training.tune_churn_model(spark, small_tables), "trial_rank", "mean_log_loss")
+
+    assert len(fits) == 3 * len(report) == 3 * len(DEFAULT_CANDIDATES)
+    assert all(fit.fitted.getNumTrees >= min(fit.best_round + 15, 200) for fit in fits)
+    assert report == sorted(report, key=lambda trial: trial[1])
+
+
+def test_a_model_takes_any_number_of_category_values(spark, tmp_path):
+    number = F.col("id")
+    users = spark.range(12_500).select(
+        number.cast("string").alias("user_id"),
+        *(F.lit(1).alias(name) for name in FEATURE_COLUMNS),
+        F.when(number < 500, "leaving").otherwise(F.format_string("c%d", number)).alias("country"),
+        F.lit("phone").alias("device_type"),
+        (number < 500).cast("int").alias("churn"),
+        F.lit("train").alias("split_name"),
+    )
+    fitted = fit_model(users, replace(QUICK, column_sampling=1.0), with_categories=True)
+    store = ModelStore(spark, str(tmp_path))
+    store.stage(replace(fitted, model_id="2025-01-01")).mark_finished()
+
+    model = store.load()
+
+    assert len(model.slots) == 12_004
+    assert model.input_names[model.trees[0][0].input_no] == "country_leaving"
+    assert set(rows_of(score(users, model), "churn", "churn_label")) == {(0, 0), (1, 1)}
+
+
+@pytest.mark.parametrize(
+    "cores, rows, tasks", [(8, 100, 2), (8, 10**6, 8), (4000, 10**8, 4000), (8, 10**8, 100)]
+)
+def test_the_number_of_training_tasks_follows_the_session(cores, rows, tasks):
+    assert training_partitions(Mock(sparkContext=Mock(defaultParallelism=cores)), rows) == tasks
