@@ -66,16 +66,16 @@ def merged_horizons(cohort: DataFrame, last_day: int = HORIZON_DAYS) -> DataFram
     )
 
 
-def horizon_events(
-    events: DataFrame, cohort: UserLookup, history: DataFrame | None = None
-) -> DataFrame:
-    """Pair raw events with each horizon of their user that holds them, and number their days.
+def scan_bounds() -> dict[str, Column]:
+    """Aggregates over horizons: the ``first`` and the ``last`` partition that training reads."""
+    return {"first": F.min(install_date()), "last": F.date_sub(date_of(F.max("horizon_end")), 1)}
 
-    ``events`` may be a stream; see :meth:`UserLookup.join` for ``history``.
-    """
+
+def horizon_events(events: DataFrame, cohort: UserLookup) -> DataFrame:
+    """Pair raw events with each horizon of their user that holds them, and number their days."""
     install, time = F.col("estimated_install_time"), F.col("event_time")
     return (
-        parse_event_time(cohort.join(events, history=history))
+        parse_event_time(cohort.join(events))
         .where((time >= install) & (time < F.col("horizon_end")))
         .withColumn("days_after_install", day_number(install, time))
         .drop("horizon_end")

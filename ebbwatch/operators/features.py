@@ -41,9 +41,9 @@ from ebbwatch.functions.times import (
 )
 from ebbwatch.operators.cleaning import valid_events
 from ebbwatch.operators.labels import is_return
-from ebbwatch.operators.skew import Users, per_user
+from ebbwatch.operators.skew import UserLookup, Users, heavy_users, per_user
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
-from ebbwatch.schemas import EVENT_COLUMNS, FEATURES
+from ebbwatch.schemas import CATEGORY_COLUMNS, EVENT_COLUMNS, FEATURES
 
 
 class _Facet(Enum):
@@ -61,6 +61,7 @@ def first_week_features(
     *,
     labelled: bool = False,
     counted: bool = False,
+    with_categories: bool = False,
     installs: DataFrame | None = None,
     only: Column | None = None,
     partition_by: Sequence[str] = (),
@@ -68,10 +69,14 @@ def first_week_features(
 ) -> DataFrame:
     """Clean raw events and return one row per user: ``install_time`` and the 21 features.
 
-    The events of ordinary users are shuffled once, for deduplication, label and features together.
+    A narrow first pass finds each user's install and number of rows. The events of ordinary users
+    are then shuffled once, for deduplication, label and features together; while the installs can
+    be broadcast, only the days that matter are. Heavy users, if there are any, take a third pass.
 
     :param labelled: also return ``churn``, for which ``events`` must reach the last label day.
     :param counted: also return ``clean_events``, which counts those after the first week too.
+    :param with_categories: also return the ``country`` and ``device_type`` of the earliest event;
+        the smallest win a tie.
     :param installs: one ``install_time`` per user, to use instead of their first clean event.
         Events before it count too, and users without one drop out.
     :param only: a condition on ``install_time``; no work is spent on the features of other users.
@@ -80,23 +85,27 @@ def first_week_features(
     keys = [*partition_by, "user_id"]
     label = ["churn"] if labelled else []
     count = ["clean_events"] if counted else []
+    categories = [f"first_event.{name}" for name in CATEGORY_COLUMNS] if with_categories else []
+
+    first_start = F.min("event_time").alias("first_start")
+    found = valid_events(events).groupBy(*keys).agg(first_start, F.count("*").alias("row_count"))
+    if installs is None:
+        found = found.withColumn("install_time", F.col("first_start"))
+    else:
+        found = found.join(installs.select(*keys, "install_time"), keys)
+    starts = UserLookup(found if only is None else found.where(only))
 
     def totals_of(raw: DataFrame, users: Users) -> DataFrame:
+        user = [*keys, "install_time", "first_start"]
         rows = valid_events(raw).select(*partition_by, *EVENT_COLUMNS)
-        rows = users.annotate(rows, first_start=F.min("event_time"))
-        if installs is None:
-            rows = rows.withColumn("install_time", F.col("first_start"))
-        else:
-            rows = users.join(rows, installs.select(*keys, "install_time"))
-        if only is not None:
-            rows = rows.where(only)
+        rows = users.join(rows, starts.joinable().select(*user))
         if not counted:
             rows = rows.where(is_observed(rules) | (is_return(rules.label_days) & F.lit(labelled)))
-        user = [*keys, "install_time", "first_start"]
-        return _user_totals(_facets(rows.distinct(), user, rules), user, rules)
+        return _user_totals(_facets(users.gather(rows).distinct(), user, rules), user, rules)
 
-    totals = per_user(events, totals_of, keys).where(F.col("events") > 0)
-    return totals.select(*keys, "install_time", *_feature_columns(), *label, *count)
+    heavy = heavy_users(starts.users, F.col("row_count"))
+    totals = per_user(events, totals_of, keys, heavy).where(F.col("events") > 0)
+    return totals.select(*keys, "install_time", *_feature_columns(), *categories, *label, *count)
 
 
 def is_observed(rules: FeatureRules = DEFAULT_RULES) -> Column:
@@ -137,6 +146,7 @@ def _facets(clean: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataF
             F.max("event_time").alias("end"),
             F.max("is_notification").alias("has_notification"),
             F.max("is_return").alias("has_return"),
+            F.min(F.struct("event_time", *CATEGORY_COLUMNS)).alias("first_event"),
         )
     )
 
@@ -154,6 +164,7 @@ def _user_totals(facets: DataFrame, user: Sequence[str], rules: FeatureRules) ->
     return facets.groupBy(*user).agg(
         total_if(_is(_Facet.SESSION, _Facet.AFTER_FIRST_WEEK), "events").alias("clean_events"),
         (~F.max("has_return")).cast("int").alias("churn"),
+        F.min("first_event").alias("first_event"),
         total_if(is_session, "events").alias("events"),
         total_if(is_session, "paying_events").alias("paying_events"),
         total_if(is_type & event_type.isin(*rules.core_events), "events").alias("core_events"),

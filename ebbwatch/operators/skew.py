@@ -6,13 +6,16 @@ same results as anyone else's, by a different physical route.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import total
+from ebbwatch.operators.bloom import BloomFilter
 from ebbwatch.operators.ordering import Measure, running_in_ranges, running_in_task
 from ebbwatch.session import checkpoint_and_measure, shuffle_partitions, union_all
 
@@ -26,11 +29,11 @@ _DEFAULT_BROADCAST_MAX_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 96
 
 
-def heavy_users(events: DataFrame) -> dict[str, float]:
+def heavy_users(events: DataFrame, weight: Column | None = None) -> dict[str, float]:
     """The users who would fill over half of an even shuffle partition, with their share of rows.
 
     There can only be twice as many of them as there are shuffle partitions, so the result is small
-    whatever the size of the input.
+    whatever the size of the input. A row stands for ``weight`` events, by default for one.
     """
     spark = events.sparkSession
     min_rows = int(spark.conf.get(HEAVY_USER_MIN_ROWS, str(_DEFAULT_HEAVY_USER_MIN_ROWS)))
@@ -38,7 +41,7 @@ def heavy_users(events: DataFrame) -> dict[str, float]:
     everyone = Observation()
     largest = (
         events.groupBy("user_id")
-        .count()
+        .agg(F.sum(F.lit(1) if weight is None else weight).alias("count"))
         .observe(everyone, F.sum("count").alias("rows"))
         .where(F.col("user_id").isNotNull() & (F.col("count") >= min_rows))
         .orderBy(F.desc("count"))
@@ -107,13 +110,15 @@ def per_user(
     events: DataFrame,
     job: Callable[[DataFrame, Users], DataFrame],
     keys: Sequence[str] = ("user_id",),
+    heavy: Collection[str] | None = None,
 ) -> DataFrame:
     """Run ``job`` on the events of ordinary users and on those of heavy ones; stack the results.
 
     The job must treat users independently. ``keys`` may add columns to ``user_id`` when a user is
-    processed once for each of their values. Rows without a user belong to neither kind.
+    processed once for each of their values. Rows without a user belong to neither kind. The
+    ``heavy`` users are found by a pass over the ids, unless they are given.
     """
-    heavy = sorted(heavy_users(events))
+    heavy = sorted(heavy_users(events) if heavy is None else heavy)
     if not heavy:
         return job(events.where(F.col("user_id").isNotNull()), OrdinaryUsers(keys))
     is_heavy = F.col("user_id").isin(heavy)
@@ -128,8 +133,9 @@ def per_user(
 class UserLookup:
     """A table of users and a few fixed-width columns, ready to be joined to their events.
 
-    The table is computed once and measured on the way. It is broadcast if it turned out small;
-    otherwise the join shuffles, and each heavy user's events are salted over many tasks.
+    The table is computed once and measured on the way. It is broadcast if it turned out small.
+    Otherwise a Bloom filter keeps other users' events out of the join's shuffle, and each heavy
+    user's events are salted over many tasks.
 
     ``metrics`` are further aggregates to take over the table in the same pass.
     """
@@ -140,27 +146,40 @@ class UserLookup:
             users, rows=F.count("*"), bytes=size, **metrics
         )
         self.row_count = self.metrics["rows"]
-
-    def join(
-        self, events: DataFrame, how: str = "inner", history: DataFrame | None = None
-    ) -> DataFrame:
-        """Join ``events`` to the table on ``user_id``; ``how`` is "inner" or "left_semi".
-
-        A stream cannot be counted in advance, so its heavy users are taken from ``history``.
-        Without one, splitting them is left to adaptive execution.
-        """
-        spark = events.sparkSession
-        limit = int(spark.conf.get(BROADCAST_MAX_BYTES, str(_DEFAULT_BROADCAST_MAX_BYTES)))
-        if self.metrics["bytes"] <= limit:
+        limit = users.sparkSession.conf.get(BROADCAST_MAX_BYTES, str(_DEFAULT_BROADCAST_MAX_BYTES))
+        self._is_small = self.metrics["bytes"] <= int(limit)
+
+    @classmethod
+    def of_users_in(cls, rows: DataFrame) -> Self:
+        """The distinct users of some rows."""
+        return cls(rows.select("user_id").dropna().distinct())
+
+    def joinable(self) -> DataFrame:
+        """The table, marked for broadcast if it is small enough."""
+        return F.broadcast(self.users) if self._is_small else self.users
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop, without a shuffle, all or nearly all rows that belong to other users."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.users.select("user_id")), "user_id", "left_semi")
+        user = F.col("user_id")
+        return rows.where(user.isNotNull() & self._bloom_filter.might_contain(user))
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.users, "user_id", self.row_count)
+
+    def join(self, events: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``events`` to the table on ``user_id``; ``how`` is "inner" or "left_semi"."""
+        if self._is_small:
             return events.join(F.broadcast(self.users), "user_id", how)
 
-        countable = history if events.isStreaming else events
-        heavy = heavy_users(countable) if countable is not None else {}
-        events = events.where(F.col("user_id").isNotNull())
+        events = self.narrow(events)
+        heavy = heavy_users(events)
         if not heavy:
             return events.join(self.users, "user_id", how)
 
-        salts = _salt_count(heavy, shuffle_partitions(spark))
+        salts = _salt_count(heavy, shuffle_partitions(events.sparkSession))
         # The input partition spreads even identical rows, and is the same when a task is retried.
         salt = F.pmod(F.hash("event_time", F.spark_partition_id()), salts)
         copies = self.users.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -13,7 +14,18 @@ from ebbwatch.operators.labels import churn_labels
 from ebbwatch.queries.dataset import Dataset
 from ebbwatch.rules import CORE_EVENTS, DEFAULT_RULES, NOTIFICATION_ALLOWED, DayRange, FeatureRules
 from ebbwatch.schemas import FEATURE_COLUMNS
-from tests.support import at, event, events_of, on, registry_of, rows_of, steps_named
+from tests.support import (
+    AS_IF_HUGE,
+    at,
+    event,
+    events_of,
+    on,
+    plan_of,
+    registry_of,
+    rows_of,
+    settings_of,
+    steps_named,
+)
 
 WORKED_EXAMPLE = [
     event("a", "2024-01-01 23:00:00", "session_start", 1),
@@ -172,6 +184,38 @@ def test_windows_and_event_names_can_be_changed(spark):
     ]
 
 
-def test_labelled_features_take_one_scan_and_one_shuffle(spark, small_tables):
+def test_events_are_cut_to_the_needed_days_and_then_shuffled_once(spark, small_tables):
     users = first_week_features(Dataset(spark, small_tables).events(), labelled=True)
-    assert (steps_named("Scan", users), steps_named("Exchange", users)) == (1, 1)
+
+    assert (steps_named("Scan parquet", users), steps_named("Exchange", users)) == (1, 1)
+    before_shuffle = re.split(r"\n\(\d+\) Exchange", plan_of(users))[0]
+    assert "INTERVAL '91" in before_shuffle and steps_named("Window", users) == 0
+
+
+@pytest.mark.parametrize("settings, passes", [({}, 2), (AS_IF_HUGE, 3)], ids=["even", "heavy"])
+def test_the_events_are_read_at_most_three_times(spark, settings, passes):
+    rows = [event(str(user)) for user in range(60)] + [event("heavy")] * 40
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    events = events_of(spark, *rows)
+    with settings_of(spark, settings):
+        users = first_week_features(events.mapInArrow(count_rows, events.schema), labelled=True)
+        assert len(users.collect()) == 61
+    assert rows_read.value == passes * len(rows)
+
+
+@pytest.mark.usefixtures("either_route")
+def test_categories_come_from_the_earliest_event_and_the_smallest_win_a_tie(spark):
+    events = events_of(
+        spark,
+        event("a", "2025-03-02", country="AT"),
+        event("a", "2025-03-01", country="US", device_type="Android"),
+        event("a", "2025-03-01", country="DE", device_type=None),
+    )
+    users = first_week_features(events, with_categories=True)
+    assert rows_of(users, "country", "device_type") == [("DE", "unknown")]

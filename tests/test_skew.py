@@ -1,9 +1,12 @@
 """Heavy users are found, and their rows really are spread over tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.operators import bloom
 from ebbwatch.operators.skew import HEAVY_USER_MIN_ROWS, UserLookup, heavy_users, per_user
 from tests.support import plan_of, settings_of
 
@@ -58,3 +61,26 @@ def test_a_small_lookup_is_broadcast(skewed):
 
     assert (lookup.row_count, lookup.metrics["last"]) == (901, "heavy")
     assert "BroadcastHashJoin" in plan_of(lookup.join(skewed))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_lookup_shuffles_little_more_than_its_own_users_rows(skewed):
+    cohort = skewed.where(F.col("user_id").endswith("7"))
+    lookup, own_rows = UserLookup.of_users_in(cohort), cohort.count()
+
+    joined = lookup.join(skewed, "left_semi")
+
+    assert own_rows == joined.count() <= lookup.narrow(skewed).count() < 1.15 * own_rows
+    before_shuffle = re.split(r"\n\(\d+\) Exchange", plan_of(joined))[0]
+    assert "xxhash64" in before_shuffle and "salt" not in plan_of(joined)
+
+
+@pytest.mark.parametrize("keys", [0, 1, 5000])
+def test_a_bloom_filter_keeps_every_key_even_when_it_is_full(spark, monkeypatch, keys):
+    def passing(values: int) -> int:
+        might_contain = bloom.BloomFilter(spark.range(keys), "id").might_contain
+        return spark.range(values).where(might_contain(F.col("id").cast("int"))).count()
+
+    assert keys <= passing(keys + 10_000) < keys + 150
+    monkeypatch.setattr(bloom, "MAX_WORDS", 2)
+    assert passing(keys) == keys
