@@ -21,6 +21,10 @@ class MissingColumnError(EbbwatchError):
     """A table lacks a column that the job needs."""
 
 
+class UnreadableDataError(EbbwatchError):
+    """A file is damaged, or holds a value that cannot be read."""
+
+
 class ModelTooLargeError(EbbwatchError):
     """A model exceeds the size that may be held in memory and sent to every executor."""
 

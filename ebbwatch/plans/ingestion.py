@@ -6,22 +6,20 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError
-from ebbwatch.functions.times import date_of
 from ebbwatch.operators.cohorts import (
     cohort_events,
     horizon_events,
     horizons,
-    install_date,
     merged_horizons,
+    scan_bounds,
     scoring_cohort,
     training_cohort,
 )
 from ebbwatch.operators.selection import repeatable_sample
 from ebbwatch.operators.skew import UserLookup
-from ebbwatch.plans.registry import top_up_registry
+from ebbwatch.plans.registry import register_new_users
 from ebbwatch.rules import LOOKBACK_DAYS, SCORING_AGE
 from ebbwatch.schemas import EVENT_COLUMNS, require_columns
 from ebbwatch.sources.folders import Folder
@@ -62,17 +60,13 @@ def snapshot_training_events(
     """
     require_columns(columns, _REQUIRED_COLUMNS, "the column list")
     entries = training_cohort(InstallRegistry(spark, registry_path).read(), run_date)
-    cohort = UserLookup(
-        merged_horizons(entries) if merge_repeats else horizons(entries),
-        first=F.min(install_date()),
-        last=F.date_sub(date_of(F.max("horizon_end")), 1),
-    )
+    spans = merged_horizons(entries) if merge_repeats else horizons(entries)
+    cohort = UserLookup(spans, **scan_bounds())
     if not cohort.row_count:
         raise EmptyInputError(f"The training cohort of {run_date} is empty")
 
     first, last = cohort.metrics["first"], cohort.metrics["last"]
-    faults = check_lake(spark, lake_path, first, last)
-    events = EventLake(spark, lake_path).scan(first, last, columns, tolerant=True)
+    events, faults = EventLake(spark, lake_path).scan_around_faults(first, last, columns)
     run = RunFolders(spark, output_path).write(
         horizon_events(events, cohort),
         if_empty=f"The scan from {first} to {last} found no events of the training cohort",
@@ -102,7 +96,7 @@ def snapshot_scoring_events(
     if events.isEmpty():
         raise EmptyInputError(f"The scan from {first} found no events")
 
-    top_up_registry(spark, lake_path, registry_path, run_date, lookback_days)
+    register_new_users(events, registry_path, run_date)
     registry = InstallRegistry(spark, registry_path).read()
     cohort = UserLookup(scoring_cohort(registry, run_date, cohort_age))
     if not cohort.row_count:
@@ -117,12 +111,7 @@ def check_lake(
     spark: SparkSession, lake_path: str, first_date: date, last_date: date
 ) -> LakeFaults:
     """Report the missing dates and unreadable files in a range of the lake."""
-    faults = EventLake(spark, lake_path).find_faults(first_date, last_date)
-    for day in faults.missing_dates:
-        log.warning("The lake has no partition for %s", day)
-    for path in faults.unreadable_files:
-        log.warning("The lake file %s cannot be read", path)
-    return faults
+    return EventLake(spark, lake_path).find_faults(first_date, last_date)
 
 
 def write_event_sample(

@@ -4,9 +4,11 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.errors import UnreadableDataError
 from ebbwatch.functions.times import dates_between
 from ebbwatch.operators.installs import estimate_installs, first_run_to_see, new_registrations
 from ebbwatch.rules import LOOKBACK_DAYS
@@ -38,10 +40,18 @@ def build_registry(spark: SparkSession, lake_path: str, registry_path: str) -> B
 
 
 def copy_registry(spark: SparkSession, source_path: str, registry_path: str) -> None:
-    """Import a CSV file or another registry as the whole content of a registry."""
+    """Import a CSV file or another registry as the whole content of a registry.
+
+    A source with an unreadable time is refused whole, and the registry stays as it was.
+    """
     entries = InstallRegistry(spark, source_path).read()
-    # Ids may hold line breaks, so a CSV file cannot be split. Readers get their tasks from files.
-    InstallRegistry(spark, registry_path).replace(entries.hint("rebalance"))
+    try:
+        # Ids may hold line breaks, so a CSV file cannot be split. Readers get tasks from files.
+        InstallRegistry(spark, registry_path).replace(entries.hint("rebalance"))
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise UnreadableDataError(error.getMessageParameters()["errorMessage"]) from error
 
 
 def top_up_registry(
@@ -56,7 +66,12 @@ def top_up_registry(
     Existing entries never change, so a repeated top-up adds nobody. Returns the number added.
     """
     events = EventLake(spark, lake_path).scan(first=run_date - timedelta(days=lookback_days))
-    registry = InstallRegistry(spark, registry_path)
+    return register_new_users(events, registry_path, run_date)
+
+
+def register_new_users(events: DataFrame, registry_path: str, run_date: date) -> int:
+    """Add the users of ``events`` who are not registered yet, and return their number."""
+    registry = InstallRegistry(events.sparkSession, registry_path)
     return _add_by_date(registry, new_registrations(events, registry.read(), F.lit(run_date)))
 
 

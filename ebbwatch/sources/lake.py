@@ -1,30 +1,30 @@
 """The event lake: Parquet files in one ``d=YYYY-MM-DD`` folder per arrival date."""
 
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from ebbwatch.errors import ConfigurationError, NotFoundError
-from ebbwatch.functions.times import dates_between
+from ebbwatch.errors import ConfigurationError, NotFoundError, UnreadableDataError
+from ebbwatch.functions.times import dates_between, to_utc_time
 from ebbwatch.operators.cleaning import conform_events
-from ebbwatch.schemas import LAKE_EVENTS, require_columns, schema_of
+from ebbwatch.schemas import FLAG, LAKE_EVENTS, TEXT, TIME, require_columns, schema_of
 from ebbwatch.session import small_table, union_all
 from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.parquet_files import ParquetFiles
+
+log = logging.getLogger(__name__)
 
 # A session setting for lakes of other types, such as "event_time timestamp_ntz, paying boolean".
 LAKE_COLUMNS = "spark.ebbwatch.lakeColumns"
 
 _PARTITION = re.compile(r"d=(\d{4}-\d{2}-\d{2})", re.ASCII)
 
-# A Parquet file begins and ends with these bytes. Without rows it is little more than its footer.
-_PARQUET_MAGIC = b"PAR1"
-_EMPTY_FILE_MAX_BYTES = 64 * 1024
-
 
 def lake_schema(spark: SparkSession) -> StructType:
     """The lake's declared schema, with any columns that the session retypes or adds."""
@@ -58,61 +58,89 @@ class EventLake:
         """The events that arrived from ``first`` through ``last``; either end may be open.
 
         Folders outside the range are not even listed. Missing dates and files that are not named
-        like Parquet are passed over. An unreadable file fails the scan unless it is ``tolerant``.
+        like Parquet are passed over. Each file in a date's folder may have column types of its own.
+        A damaged file fails the scan; a ``tolerant`` one logs it and takes none of its rows.
+        """
+        if tolerant:
+            return self.scan_around_faults(first, last, columns)[0]
+        files = self._files(first, last)
+        if files is None:
+            return self._as_declared([], first, last, columns)
+        if layout := files.common_layout() if files.is_partitioned else self.schema:
+            return self._as_declared([files.read(layout)], first, last, columns)
+        intact, damaged = files.read_intact()
+        if damaged:
+            raise UnreadableDataError(f"These lake files are damaged: {', '.join(damaged)}")
+        return self._as_declared(intact, first, last, columns)
+
+    def scan_around_faults(
+        self, first: date | None, last: date | None, columns: Sequence[str] | None = None
+    ) -> tuple[DataFrame, LakeFaults]:
+        """The events of a range's intact files, and what is missing from them.
+
+        Finding the damage takes one pass over the files. A flat table has no dates to miss.
         """
+        files, missing = self._files(first, last), ()
+        intact, damaged = files.read_intact() if files else ([], [])
+        if partitions := self._partitions():
+            expected = dates_between(first or min(partitions), last or max(partitions))
+            missing = tuple(day for day in expected if day not in partitions)
+        for day in missing:
+            log.warning("The lake has no partition for %s", day)
+        for path in damaged:
+            log.warning("The lake file %s cannot be read", path)
+        return self._as_declared(intact, first, last, columns), LakeFaults(missing, tuple(damaged))
+
+    def find_faults(self, first: date, last: date) -> LakeFaults:
+        """The dates without a folder, and the files that cannot be read to their end."""
+        return self.scan_around_faults(first, last)[1]
+
+    def _files(self, first: date | None, last: date | None) -> ParquetFiles | None:
+        partitions = self._partitions()
+        if not partitions:
+            return ParquetFiles(self.spark, [self.root.path], self.schema)
+        paths = _paths_between(partitions, first, last)
+        return ParquetFiles(self.spark, paths, self.schema, self.root.path) if paths else None
+
+    def _as_declared(
+        self,
+        parts: Sequence[DataFrame],
+        first: date | None,
+        last: date | None,
+        columns: Sequence[str] | None,
+    ) -> DataFrame:
         columns = columns or self.schema.names
         require_columns(self.schema.names, columns, "the lake")
-        reader = self.spark.read.schema(self.schema).options(
-            ignoreCorruptFiles=tolerant, ignoreMissingFiles=tolerant
+        events = union_all(
+            _converted(part, self.schema)
+            for part in parts or [small_table(self.spark, [], self.schema)]
         )
-        partitions = self._partitions()
-        if not partitions:
-            events = reader.parquet(self.root.path)
-        elif paths := _paths_between(partitions, first, last):
-            events = self._for_partitions(reader).parquet(*paths)
-        else:
-            events = small_table(self.spark, [], self.schema)
         if first:
             events = events.where(F.col("d") >= F.lit(first))
         if last:
             events = events.where(F.col("d") <= F.lit(last))
         return events.select(*columns)
 
-    def find_faults(self, first: date, last: date) -> LakeFaults:
-        """The dates without a folder and the files that cannot be opened as Parquet.
-
-        Executors read only the footers. A flat table has no folders to check.
-        """
-        partitions = self._partitions()
-        if not partitions:
-            return LakeFaults()
-        missing = tuple(day for day in dates_between(first, last) if day not in partitions)
-        paths = _paths_between(partitions, first, last)
-        if not paths:
-            return LakeFaults(missing)
-
-        file_path = F.col("_metadata.file_path")
-        files = self._for_partitions(self.spark.read.format("binaryFile")).load(paths)
-        is_first_row = F.col("_metadata.row_index") == 0
-        with_rows = self.scan(first, last, tolerant=True).where(is_first_row).select(file_path)
-        magic = F.lit(_PARQUET_MAGIC)
-        without_rows = files.where(
-            (F.col("length") <= _EMPTY_FILE_MAX_BYTES)
-            & F.startswith("content", magic)
-            & F.endswith("content", magic)
-        ).select(file_path)
-        unreadable = files.select(file_path).subtract(with_rows.union(without_rows))
-        # These are some of the names that Spark's file listing already holds in memory.
-        return LakeFaults(missing, tuple(sorted(row.file_path for row in unreadable.collect())))
-
     def _partitions(self) -> dict[date, str]:
         if not self.root.exists():
             raise NotFoundError(f"No event lake at {self.root.path}")
         matches = filter(None, map(_PARTITION.fullmatch, self.root.names()))
         return {date.fromisoformat(match[1]): (self.root / match[0]).path for match in matches}
 
-    def _for_partitions(self, reader: DataFrameReader) -> DataFrameReader:
-        return reader.options(basePath=self.root.path, pathGlobFilter="*.parquet")
+
+def _converted(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give columns their declared types. Instants become UTC, whatever the session's zone."""
+    changed = {}
+    for field in rows.schema:
+        value, wanted = F.col(field.name), schema[field.name].dataType
+        if field.dataType == wanted:
+            continue
+        if wanted == TIME or field.dataType == TimestampType():
+            value = to_utc_time(value, field.dataType)
+        elif wanted == FLAG:
+            value = F.lower(value.cast(TEXT)) == "true"
+        changed[field.name] = value.try_cast(wanted)
+    return rows.withColumns(changed)
 
 
 def _paths_between(partitions: dict[date, str], first: date | None, last: date | None) -> list[str]:

@@ -1,41 +1,46 @@
 """The install registry: CSV files with the header ``user_id,estimated_install_time``."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import ConfigurationError, NotFoundError
-from ebbwatch.schemas import REGISTRY
+from ebbwatch.functions.times import parse_time
+from ebbwatch.schemas import REGISTRY, TEXT, schema_of
 from ebbwatch.sources.tables import VersionedTable, version_label
 
 # Ids are opaque text, so nothing may trim them, unescape them or convert their line breaks.
 _CSV_DIALECT = {
-    "header": "true",
     "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
 }
-# Spark writes milliseconds by default. Reading needs no pattern and takes any ISO date or time.
-_CSV_OUTPUT = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Spark writes milliseconds by default.
+_CSV_OUTPUT = {**_CSV_DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+# Spark's own parser would complete a time that was cut short, so lines are read as text.
+_LINES = schema_of(REGISTRY, estimated_install_time=TEXT, malformed=TEXT)
+_CSV_INPUT = {**_CSV_DIALECT, "columnNameOfCorruptRecord": "malformed"}
 
 
 class InstallRegistry:
     """A versioned registry, in which a top-up writes only the users that it adds.
 
     A plain CSV file, or a folder of them, can be read too. To top one up, first copy it into a new
-    registry with :meth:`replace`. Reading fails on a wrong header or an unreadable time.
+    registry with :meth:`replace`. Lines may end in LF or CRLF, and times may have a zone. Reading
+    fails on a wrong header, and on a time that is neither empty nor a whole date or time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._input = VersionedTable(spark, path, REGISTRY, file_format="csv", options=_CSV_DIALECT)
-        self._output = VersionedTable(spark, path, REGISTRY, file_format="csv", options=_CSV_OUTPUT)
+        # Top-ups are not compacted, since each one's label dates its entries.
+        table = partial(VersionedTable, spark, path, file_format="csv", compact_every=None)
+        self._input = table(_LINES, options=_CSV_INPUT)
+        self._output = table(REGISTRY, options=_CSV_OUTPUT)
 
     def read(self) -> DataFrame:
         """Every entry, repeats included."""
@@ -46,13 +51,15 @@ class InstallRegistry:
         if self._input.versions():
             entries = self._input.scan().withColumn("added_on", version_label().try_cast("date"))
         elif self._is_plain_csv():
-            reader = self.spark.read.schema(REGISTRY).options(**_CSV_DIALECT)
+            reader = self.spark.read.schema(_LINES).options(**_CSV_INPUT)
             entries = reader.csv(self.path).withColumn("added_on", F.lit(None).cast("date"))
         else:
             raise NotFoundError(f"No install registry at {self.path}")
         # An id is never null, and CSV cannot tell null from the empty id.
         user_id = F.coalesce("user_id", F.lit("")).alias("user_id")
-        return entries.select(user_id, "estimated_install_time", "added_on")
+        # No later filter or projection can make Spark skip a generator, and with it the check.
+        time = F.explode(self._checked_time()).alias("estimated_install_time")
+        return entries.select(user_id, time, "added_on")
 
     def top_up_dates(self) -> set[date]:
         """The run dates that have added users since the registry was last replaced."""
@@ -69,6 +76,20 @@ class InstallRegistry:
         self._refuse_plain_csv()
         self._output.append(entries, label=run_date.isoformat())
 
+    def _checked_time(self) -> Column:
+        """A line's time in an array of one, or null for a header or a blank line."""
+        text, path = F.rtrim("estimated_install_time", F.lit("\r")), F.lit(self.path)
+        is_header = F.col("user_id").isin("user_id", "\ufeffuser_id") & (text == _LINES.names[1])
+        complaint = F.format_string("Unreadable time '%s' in %s", text, path)
+        time = F.when(text != "", F.coalesce(parse_time(text), F.raise_error(complaint)))
+        malformed = F.col("malformed")
+        refusal = F.raise_error(F.format_string("Malformed line %s in %s", malformed, path))
+        return (
+            F.when(is_header | malformed.rlike(r"^\s*$"), None)
+            .when(malformed.isNotNull(), refusal)
+            .otherwise(F.array(time))
+        )
+
     def _is_plain_csv(self) -> bool:
         root = self._input.root
         return root.is_file() or any(".csv" in name for name in root.names())

@@ -1,33 +1,36 @@
 """Tables that change over time, kept as a numbered series of ordinary Spark writes.
 
 A version holds either the whole table or only what one step added to it, so a write costs as much
-as its change. Readers scan the last whole version and everything after it. A table has one writer
-at a time.
+as its change. Readers scan the last whole version and everything after it, or the compacted
+versions that stand in for those. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.operators.skew import UserLookup
 from ebbwatch.schemas import TEXT, schema_of
 from ebbwatch.session import small_table
 from ebbwatch.sources.folders import Folder, unmarked_writer
 
 # The random last part gives the retry of a stopped write a folder of its own.
-_VERSION = re.compile(r"version=(\d+)_(whole|added)_([0-9A-Za-z-]*)_[0-9a-f]+", re.ASCII)
+_VERSION = re.compile(r"version=(\d+)_(whole|added|since\d+)_([0-9A-Za-z-]*)_[0-9a-f]+", re.ASCII)
+
+# The most folders that a reader of a compacted table opens.
+LIVE_VERSIONS = 12
 
 
 class Version(NamedTuple):
-    """A finished write. The label is the writer's note, such as a run date."""
+    """The steps from ``first`` to ``number``. The label is the writer's note, like a date."""
 
+    first: int
     number: int
-    is_whole: bool
     label: str
     path: str
 
@@ -48,6 +51,10 @@ class VersionedTable:
     A writer that numbers its steps, as a stream numbers its batches, can repeat a step safely: a
     write under a number that the table has reached does nothing, and ``before`` reads the table as
     that step first found it.
+
+    An append that finds ``compact_every`` live versions first folds the newest ones into one, which
+    keeps only the last label. An older version joins them once they span as many steps as it does,
+    so the bulk of a table is rarely written again.
     """
 
     def __init__(
@@ -59,6 +66,7 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        compact_every: int | None = LIVE_VERSIONS,
     ):
         self.spark = spark
         self.root = Folder(spark, path)
@@ -66,19 +74,15 @@ class VersionedTable:
         self.partition_by = partition_by
         self.file_format = file_format
         self.options = options or {}
+        self.compact_every = compact_every
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The finished versions that make up the table, newest first."""
-        live: dict[int, Version] = {}
-        for version in self._finished_versions():
-            if before is None or version.number < before:
-                if live.setdefault(version.number, version).is_whole:
-                    break
-        return list(live.values())
+        return list(self._live_versions(before))
 
     def next_number(self) -> int:
         """The lowest number that a new version can take."""
-        return next((version.number + 1 for version in self._finished_versions()), 0)
+        return next((version.number + 1 for version in self._live_versions()), 0)
 
     def has_reached(self, number: int) -> bool:
         """Whether the step with this number needs no writing any more."""
@@ -90,27 +94,78 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        return self.scan(before).select(*self.schema.names)
+        return self._rows_of(self.versions(before))
 
     def written_in(self, number: int) -> DataFrame:
         """The rows of one version."""
-        wanted = (version for version in self._finished_versions() if version.number == number)
-        return self._scan(list(islice(wanted, 1))).select(*self.schema.names)
+        wanted = (version for version in self._listed() if version.number == number)
+        finished = sorted(filter(self._is_finished, wanted), key=lambda version: version.first)
+        return self._scan(finished[-1:]).select(*self.schema.names)
 
     def append(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Add rows. Readers see all of them or none."""
-        self._write(rows, "added", number, label)
+        if (number := self._unwritten(number)) is not None:
+            self._compact()
+            self._write(rows, "added", number, label)
+
+    def append_unseen(self, rows: DataFrame, key: Sequence[str], number: int) -> None:
+        """Append those of some rows, distinct by ``key``, whose key the table does not hold yet.
+
+        The table must be partitioned by one column that the key determines. Only the partitions
+        that occur among the new rows are read, however long the history is.
+        """
+        if self.has_reached(number):
+            return
+        (partition,) = self.partition_by
+        if self.versions():
+            touched = [value for (value,) in rows.select(partition).distinct().collect()]
+            stored = self.read().where(F.col(partition).isin(touched))
+            # With the partition as a key, the join reuses the shuffle that made the rows distinct.
+            rows = rows.join(stored, [*key, partition], "left_anti")
+        self.append(rows.hint("rebalance", partition), number)
 
     def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Make ``rows`` the whole table. Readers see the earlier state until that is done."""
-        self._write(rows, "whole", number, label)
+        if (number := self._unwritten(number)) is not None:
+            self._write(rows, "whole", number, label)
+
+    def _unwritten(self, number: int | None) -> int | None:
+        """The number under which to write a step, unless it has been written."""
+        lowest = self.next_number()
+        if number is None:
+            return lowest
+        return number if number >= lowest else None
 
-    def _finished_versions(self) -> Iterator[Version]:
-        """Newest first, and lazily, since each costs a call to the file system."""
+    def _listed(self) -> Iterator[Version]:
+        """Every write that was begun, newest first; a compaction comes before what it folded."""
         for match in filter(None, map(_VERSION.fullmatch, reversed(self.root.names()))):
-            folder = self.root / match[0]
-            if folder.is_finished():
-                yield Version(int(match[1]), match[2] == "whole", match[3], folder.path)
+            number, kind, label = match.groups()
+            first = {"whole": "0", "added": number}.get(kind, kind.removeprefix("since"))
+            yield Version(int(first), int(number), label, (self.root / match[0]).path)
+
+    def _live_versions(self, before: int | None = None) -> Iterator[Version]:
+        """Superseded versions cost no call to the file system."""
+        for version in self._listed():
+            if (before is None or version.number < before) and self._is_finished(version):
+                before = version.first
+                yield version
+
+    def _is_finished(self, version: Version) -> bool:
+        return Folder(self.spark, version.path).is_finished()
+
+    def _compact(self) -> None:
+        if self.compact_every is None or len(live := self.versions()) < max(self.compact_every, 2):
+            return
+        newest, folded = live[0], live[:2]
+        for older in live[2:]:
+            if older.number - older.first > newest.number - folded[-1].first:
+                break
+            folded.append(older)
+        rows = self._rows_of(folded).hint("rebalance", *self.partition_by)
+        self._write(rows, f"since{folded[-1].first}", newest.number, newest.label)
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan(versions).select(*self.schema.names)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = schema_of(self.schema, version=TEXT)
@@ -120,11 +175,7 @@ class VersionedTable:
         reader = reader.options(basePath=self.root.path, **self.options)
         return reader.load([version.path for version in versions])
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, label: str) -> None:
-        if number is None:
-            number = self.next_number()
-        elif self.has_reached(number):
-            return
+    def _write(self, rows: DataFrame, kind: str, number: int, label: str) -> None:
         name = f"version={number:010d}_{kind}_{label}_{uuid.uuid4().hex[:8]}"
         if not _VERSION.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits and hyphens: {label!r}")
@@ -135,11 +186,7 @@ class VersionedTable:
 
 
 class KeyedTable(VersionedTable):
-    """A table with one row per key, in which later versions replace the rows of earlier ones.
-
-    Every ``compact_every`` upserts, the table is written whole. That bounds both the folders that
-    a reader opens and the rows that it sees for one key.
-    """
+    """A table with one row per key, in which later versions replace the rows of earlier ones."""
 
     def __init__(
         self,
@@ -147,28 +194,25 @@ class KeyedTable(VersionedTable):
         path: str,
         schema: StructType,
         key: Sequence[str],
-        compact_every: int = 16,
+        compact_every: int = LIVE_VERSIONS,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_every=compact_every)
         self.key = list(key)
-        self.compact_every = compact_every
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key."""
-        if len(self.versions(before)) > 1:
-            return self._newest(self.scan(before).withColumn("number", version_number()))
-        return super().read(before)
+    def read_for(self, users: UserLookup) -> DataFrame:
+        """The current rows of some users, and maybe of a few more. The rest is not shuffled."""
+        return self._newest(users.narrow(self.scan()))
 
     def upsert(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Insert or replace rows, which must have distinct keys."""
-        if len(self.versions()) < self.compact_every:
-            self.append(rows, number, label)
-        else:
-            stored = self.scan().select(*self.schema.names, version_number().alias("number"))
-            incoming = rows.select(*self.schema.names, F.lit(self.next_number()).alias("number"))
-            self.replace(self._newest(stored.union(incoming)), number, label)
-
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("number")))
-        ranked = numbered.withColumn("recency", recency)
+        self.append(rows, number, label)
+
+    def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        if len(versions) > 1:
+            return self._newest(self._scan(versions))
+        return super()._rows_of(versions)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(version_number().desc())
+        ranked = rows.withColumn("recency", F.row_number().over(newest_first))
         return ranked.where(F.col("recency") == 1).select(*self.schema.names)

@@ -3,8 +3,9 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import TimestampType
 
-from ebbwatch.errors import MissingColumnError, NotFoundError
+from ebbwatch.errors import MissingColumnError, NotFoundError, UnreadableDataError
 from ebbwatch.operators.cleaning import clean_events
 from ebbwatch.operators.selection import repeatable_sample
 from ebbwatch.queries.dataset import Dataset
@@ -55,6 +56,48 @@ def test_a_strict_scan_fails_only_on_damage_in_its_range(damaged):
         damaged.scan(FIRST, LAST).collect()
 
 
+@pytest.fixture
+def mixed(spark, tmp_path: Path) -> EventLake:
+    """Five rows in each of three layouts on both dates. The last also has two files that the test
+    damages on purpose: one in its pages, and one in its footer."""
+    usual, noon = LAKE_EVENTS[:-1], "2025-03-01 12:00:00"
+    layouts = {
+        "text": (usual, event("text", noon, paying="true")),
+        "flag [1]": (schema_of(usual, paying=FLAG), event("flag", noon, paying=True)),
+        "instant": (
+            schema_of(usual, event_time=TimestampType()),
+            event("instant", at(f"{noon}Z"), paying="true", d="2025-03-01"),
+        ),
+    }
+    for day in FIRST, LAST:
+        for name, (schema, row) in layouts.items():
+            write_table(tmp_path / f"d={day}/{name}.parquet", [row] * 5, schema)
+    whole = (tmp_path / f"d={LAST}/text.parquet").read_bytes()
+    footer = len(whole) - 8 - int.from_bytes(whole[-8:-4], "little")
+    spoilt = {"bad page": (footer - 70, footer), "bad footer": (footer, len(whole) - 8)}
+    for name, (start, end) in spoilt.items():
+        damaged = whole[:start] + b"\xff" * (end - start) + whole[end:]
+        (tmp_path / f"d={LAST}/{name}.parquet").write_bytes(damaged)
+    return EventLake(spark, str(tmp_path))
+
+
+def test_every_intact_file_is_read_and_every_damaged_one_named(mixed):
+    events, faults = mixed.scan_around_faults(LAST, LAST)
+
+    assert Counter(rows_of(events, "user_id", "event_time", "paying")) == {
+        (user, "2025-03-01 12:00:00", "true"): 5 for user in ("text", "flag", "instant")
+    }
+    assert events.select("user_id").count() == 15
+    assert [Path(path).stem for path in faults.unreadable_files] == ["bad footer", "bad page"]
+
+
+def test_a_strict_scan_fails_on_damaged_files_and_not_on_retyped_ones(mixed):
+    assert len(mixed.scan(last=FIRST).collect()) == 15
+    just_those_two = r"damaged: [^,]*bad footer[^,]*, [^,]*bad page[^,]*$"
+    with pytest.raises(UnreadableDataError, match=just_those_two):
+        mixed.scan()
+
+
 def test_a_scan_lists_only_its_dates_and_reads_only_its_columns(damaged):
     events = damaged.scan(FIRST, LAST, ["user_id", "event_time"])
     assert {Path(path).parent.name for path in events.inputFiles()} == {f"d={FIRST}", f"d={LAST}"}

@@ -1,9 +1,9 @@
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
-from ebbwatch.errors import ConfigurationError, NotFoundError
+from ebbwatch.errors import ConfigurationError, NotFoundError, UnreadableDataError
 from ebbwatch.plans.registry import (
     BuiltRegistry,
     build_registry,
@@ -42,10 +42,39 @@ def test_csv_changes_no_id_and_no_time(spark, tmp_path):
 )
 def test_a_wrong_header_or_an_unreadable_time_fails(spark, tmp_path, text):
     (tmp_path / "installs.csv").write_text(text)
-    with pytest.raises(Py4JJavaError, match="installs.csv"):
+    with pytest.raises(SparkRuntimeException, match="installs.csv"):
         InstallRegistry(spark, str(tmp_path / "installs.csv")).read().collect()
 
 
+@pytest.mark.parametrize("time", ["2025", "2025-06", "2025-06-22 10"])
+def test_a_truncated_time_is_refused_even_by_a_reader_of_ids_alone(spark, tmp_path, time):
+    source = tmp_path / "installs.csv"
+    source.write_text(f"{HEADER}a,2025-06-22\nb,{time}\n")
+
+    with pytest.raises(SparkRuntimeException, match=f"'{time}'"):
+        InstallRegistry(spark, str(source)).read().select("user_id").collect()
+    with pytest.raises(UnreadableDataError, match=f"'{time}'"):
+        copy_registry(spark, str(source), str(tmp_path / "registry"))
+    with pytest.raises(NotFoundError):
+        InstallRegistry(spark, str(tmp_path / "registry")).read()
+
+
+def test_zones_and_windows_line_ends_are_read(spark, tmp_path):
+    lines = [
+        HEADER.strip(),
+        "a,2025-06-22T10:00:00Z",
+        '"b\r\n","2025-06-22 10:00:00+00:00"',
+        "c,2025-06-22 15:30:00+05:30",
+        "d,",
+        "",
+    ]
+    (tmp_path / "installs.csv").write_text("".join(f"{line}\r\n" for line in lines), newline="")
+
+    ten = at("2025-06-22 10:00")
+    entries = rows_of(InstallRegistry(spark, str(tmp_path)).read())
+    assert entries == [("a", ten), ("b\r\n", ten), ("c", ten), ("d", None)]
+
+
 def test_a_plain_file_is_read_and_imported_but_never_changed(spark, tmp_path):
     source = tmp_path / "installs.csv"
     source.write_text(HEADER + "007,2025-03-01 10:00:00.123\n8,2025-03-02\n9,\n")
