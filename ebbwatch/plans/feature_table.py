@@ -10,7 +10,17 @@ from ebbwatch.operators.cleaning import valid_events
 from ebbwatch.operators.features import first_week_features, is_observed
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
-from ebbwatch.schemas import CLEAN_EVENTS, DATE, FEATURES, LONG, PREDICTIONS, TEXT, TIME, schema_of
+from ebbwatch.schemas import (
+    CLEAN_EVENTS,
+    DATE,
+    EVENT_COLUMNS,
+    FEATURES,
+    LONG,
+    PREDICTIONS,
+    TEXT,
+    TIME,
+    schema_of,
+)
 from ebbwatch.session import checkpointed
 from ebbwatch.sources.tables import KeyedTable, VersionedTable
 
@@ -61,12 +71,14 @@ class FeatureTable:
         affected = self._affected_users(events)
         observed = valid_events(affected.join(events)).where(is_observed(self.rules))
         version = self.events.next_number()
-        self.events.append(observed.withColumn("event_week", week_of("event_time")), version)
+        weekly = observed.select(*EVENT_COLUMNS, week_of("event_time").alias("event_week"))
+        self.events.append_unseen(weekly.distinct(), EVENT_COLUMNS, version)
 
         first_weeks = self.events.written_in(version)
         if version > 0:
             first_weeks = first_weeks.unionByName(self._earlier_events(affected, version))
-        recomputed = first_week_features(first_weeks, rules=self.rules)
+        categories = bool(self.model and self.model.slots)
+        recomputed = first_week_features(first_weeks, with_categories=categories, rules=self.rules)
 
         is_same = (F.col("install_time") == F.col("known_install")) & (
             F.col("total_events_7d") == F.col("known_events")
@@ -82,24 +94,23 @@ class FeatureTable:
     def _affected_users(self, events: DataFrame) -> UserLookup:
         """Users with a first-week event among ``events``, and their install time from now on."""
         last_day = self.rules.last_observed_day
-        known = self.features.read().select(
+        first_new_time = F.min("event_time").alias("first_new_time")
+        arrived = UserLookup(valid_events(events).groupBy("user_id").agg(first_new_time))
+        known = self.features.read_for(arrived).select(
             "user_id",
             F.col("install_time").alias("known_install"),
             F.col("total_events_7d").alias("known_events"),
         )
         install = F.col("install_time")
         users = (
-            valid_events(events)
-            .groupBy("user_id")
-            .agg(F.min("event_time").alias("first_new_time"))
-            .join(known, "user_id", "left")
+            arrived.users.join(known, "user_id", "left")
             .withColumn("install_time", F.least("first_new_time", "known_install"))
             .where(through_day(install, F.col("first_new_time"), last_day))
             .drop("first_new_time")
         )
         weeks = F.array(week_of(install), week_of(start_of_day(install, last_day + 1)))
-        is_known = F.col("known_install").isNotNull()
-        return UserLookup(users, weeks=F.collect_set(F.when(is_known, weeks)))
+        # A user without features may have events too: those that a stopped merge stored.
+        return UserLookup(users, weeks=F.collect_set(weeks))
 
     def _earlier_events(self, affected: UserLookup, version: int) -> DataFrame:
         weeks = {day for span in affected.metrics["weeks"] for day in dates_between(*span)[::7]}

@@ -15,9 +15,7 @@ from ebbwatch.streaming.sessions import SessionStream
 
 STREAMS: dict[str, Callable[[Inputs, str], StreamJob]] = {
     "clean-events": lambda data, path: CleanEventStream(data.spark, path),
-    "horizon-events": lambda data, path: HorizonEventStream(
-        data.spark, path, data.registry(), history=data.events()
-    ),
+    "horizon-events": lambda data, path: HorizonEventStream(data.spark, path, data.registry()),
     "sessions": lambda data, path: SessionStream(data.spark, path),
     "registry": lambda data, path: RegistryStream(data.spark, path),
     "cohort-sizes": lambda data, path: CohortSizeStream(data.spark, path),
@@ -37,5 +35,5 @@ def run_stream(
     interval: str | None = None,
 ) -> None:
     """Keep a table current from the files in a folder: every interval, or once and then stop."""
-    data = Inputs(spark, lake_path=inbox_path, registry_path=registry_path, model_path=model_path)
+    data = Inputs(spark, registry_path=registry_path, model_path=model_path)
     STREAMS[name](data, output_path).start(inbox_path, interval).awaitTermination()

@@ -18,7 +18,7 @@ from ebbwatch.queries.events import SESSIONS
 from ebbwatch.session import new_workspace
 from ebbwatch.streaming.events import CleanEventStream, HorizonEventStream
 from ebbwatch.streaming.installs import CohortSizeStream, RegistryStream
-from ebbwatch.streaming.job import replay_by_date, replay_unordered
+from ebbwatch.streaming.job import replay_by_date, replay_runs, replay_unordered
 from ebbwatch.streaming.labels import LabelStream
 from ebbwatch.streaming.scores import FeatureRunScoreStream, FirstWeekScoreStream
 from ebbwatch.streaming.sessions import SessionStream
@@ -58,7 +58,7 @@ STREAM_INSTALL_REGISTRY_SQL = statement(
 def stream_horizon_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered users' raw events of days 0 to 90, as routed to their cohorts' folders."""
     data = Dataset(spark, data_dir)
-    job = HorizonEventStream(spark, new_workspace(spark, "horizon"), data.registry(), data.events())
+    job = HorizonEventStream(spark, new_workspace(spark, "horizon"), data.registry())
     return replay_by_date(job, data.events())
 
 
@@ -149,7 +149,7 @@ def stream_feature_run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's prediction from their newest feature run, whichever run arrived last."""
     data = Dataset(spark, data_dir)
     job = FeatureRunScoreStream(spark, new_workspace(spark, "run-scores"), data.models.load())
-    return replay_unordered(job, data.scoring_runs())
+    return replay_runs(job, data.scoring_runs())
 
 
 STREAM_FEATURE_RUN_SCORES_SQL = statement(

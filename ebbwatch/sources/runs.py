@@ -1,6 +1,7 @@
 """Runs: the outputs of a job, each in a folder named for the time at which it was made."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -33,9 +34,10 @@ class RunFolders:
         self.spark = spark
         self.root = Folder(spark, path)
 
-    def run_ids(self) -> list[str]:
-        """The finished runs, oldest first."""
-        return [name for name in self._candidates() if (self.root / name).is_finished()]
+    def run_ids(self, besides: Collection[str] = ()) -> list[str]:
+        """The finished runs other than ``besides``, oldest first."""
+        others = (name for name in self._candidates() if name not in besides)
+        return [name for name in others if (self.root / name).is_finished()]
 
     def find(self, run_id: str | None = None) -> str:
         """The id of the named or else the newest run, which must be finished."""
@@ -74,9 +76,9 @@ class RunFolders:
         rows = self.spark.read.schema(schema).parquet((self.root / run_id).path)
         return rows.withColumn("run_id", F.lit(run_id))
 
-    def read_all(self, schema: StructType) -> DataFrame:
-        """Every finished run in one scan, each row with its ``run_id``."""
-        paths = [(self.root / run_id).path for run_id in self.run_ids()]
+    def read_all(self, schema: StructType, run_ids: Collection[str] = ()) -> DataFrame:
+        """The named or else all finished runs in one scan, each row with its ``run_id``."""
+        paths = [(self.root / run_id).path for run_id in run_ids or self.run_ids()]
         if not paths:
             raise NotFoundError(f"No finished run in {self.root.path}")
         parent_folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from ebbwatch.functions.times import date_of
 from ebbwatch.operators.cleaning import valid_events
@@ -11,30 +11,12 @@ from ebbwatch.operators.installs import registered_installs
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import LOOKBACK_DAYS
 from ebbwatch.schemas import CLEAN_EVENTS, DATE, EVENT_COLUMNS, LONG, REGISTRY, TIME, schema_of
-from ebbwatch.session import small_table
-from ebbwatch.sources.folders import Folder
+from ebbwatch.session import checkpointed
 from ebbwatch.sources.tables import VersionedTable
-from ebbwatch.streaming.job import MergingJob, StreamJob
+from ebbwatch.streaming.job import StreamJob
 
 
-def append_unseen(table: VersionedTable, events: DataFrame, number: int) -> None:
-    """Append those of some distinct clean events that the table does not hold yet.
-
-    The table is partitioned by a period of event time. Copies of an event share it, so only the
-    periods that occur among the new events are read, however long the history is.
-    """
-    if table.has_reached(number):
-        return
-    (period,) = table.partition_by
-    if table.versions():
-        periods = [row[period] for row in events.select(period).distinct().collect()]
-        stored = table.read().where(F.col(period).isin(periods))
-        # With the period among its keys, the join reuses the shuffle that made the events distinct.
-        events = events.join(stored, [*EVENT_COLUMNS, period], "left_anti")
-    table.append(events.hint("rebalance", period), number)
-
-
-class CleanEventStream(MergingJob):
+class CleanEventStream(StreamJob):
     """Stores each clean event once, by event date, with the date on which it first arrived.
 
     Lateness is judged row by row, against the row's own arrival date.
@@ -56,7 +38,7 @@ class CleanEventStream(MergingJob):
             .groupBy(*EVENT_COLUMNS, "event_date")
             .agg(F.min("d").alias("first_d"))
         )
-        append_unseen(self.events, arrived, number)
+        self.events.append_unseen(arrived, EVENT_COLUMNS, number)
 
     def read(self) -> DataFrame:
         return self.events.read().drop("event_date")
@@ -65,30 +47,23 @@ class CleanEventStream(MergingJob):
 class HorizonEventStream(StreamJob):
     """Appends registered users' raw events of days 0 to 90 to one folder per install date.
 
-    The registry is read once, when the job is made. ``history``, if given, is a table of past
-    events from which to learn the heavy users.
+    The registry is read once, when the job is made. A batch looks up only its own users in it, and
+    finds its own heavy ones.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, registry: DataFrame, history: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, registry: DataFrame):
         super().__init__(spark, path)
-        self.installs = UserLookup(horizons(registered_installs(registry).toDF(*REGISTRY.names)))
-        self.history = history
-        self.output = Folder(spark, f"{self.path}/events")
-        self.columns = [*EVENT_COLUMNS, "estimated_install_time", "days_after_install"]
-
-    def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        routed = (
-            horizon_events(arrivals, self.installs, history=self.history)
-            .select(*self.columns, install_date().alias("install_date"))
-            .hint("rebalance", "install_date")
+        self.installs = checkpointed(horizons(registered_installs(registry).toDF(*REGISTRY.names)))
+        raw = StructType([self.input_schema[name] for name in EVENT_COLUMNS])
+        added = schema_of(REGISTRY, event_time=TIME, days_after_install=LONG, install_date=DATE)
+        self.events = VersionedTable(
+            spark, f"{self.path}/events", schema_of(raw, added), partition_by=["install_date"]
         )
-        writer = routed.writeStream.format("parquet").partitionBy("install_date")
-        return writer.option("path", self.output.path)
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        cohort = UserLookup(UserLookup.of_users_in(batch).narrow(self.installs))
+        routed = horizon_events(batch, cohort).withColumn("install_date", install_date())
+        self.events.append(routed.hint("rebalance", "install_date"), number)
 
     def read(self) -> DataFrame:
-        schema = schema_of(self.input_schema, REGISTRY, event_time=TIME, days_after_install=LONG)
-        if not self.output.exists():
-            return small_table(self.spark, [], schema).select(*self.columns)
-        return self.spark.read.schema(schema).parquet(self.output.path).select(*self.columns)
+        return self.events.read().drop("install_date")

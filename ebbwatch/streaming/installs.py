@@ -6,16 +6,17 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.operators.cohorts import install_dates, sliding_cohorts
 from ebbwatch.operators.installs import new_registrations
+from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import TRAINING_AGE
 from ebbwatch.schemas import DATE, LONG, REGISTRY, TEXT, schema_of
 from ebbwatch.session import union_all
 from ebbwatch.sources.tables import VersionedTable
-from ebbwatch.streaming.job import MergingJob
+from ebbwatch.streaming.job import StreamJob
 
 _WINDOW_COUNTS = ("window_users", "last_day_users")
 
 
-class RegistryStream(MergingJob):
+class RegistryStream(StreamJob):
     """Registers each user once, from the rows of the first date on which they appear.
 
     Dates must arrive whole and in order, since an entry is never corrected.
@@ -27,13 +28,14 @@ class RegistryStream(MergingJob):
         self.registry = VersionedTable(spark, f"{self.path}/registry", schema)
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        self.registry.append(new_registrations(batch, self.registry.read(), F.col("d")), number)
+        known = UserLookup.of_users_in(batch).narrow(self.registry.read())
+        self.registry.append(new_registrations(batch, known, F.col("d")), number)
 
     def read(self) -> DataFrame:
         return self.registry.read()
 
 
-class CohortSizeStream(MergingJob):
+class CohortSizeStream(StreamJob):
     """Counts the distinct users in every sliding window of install dates, from registry rows.
 
     A batch changes the counts by the difference that it makes to its own users' windows, so the
@@ -57,7 +59,7 @@ class CohortSizeStream(MergingJob):
         return REGISTRY
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        known = self.dates.read(before=number)
+        known = UserLookup.of_users_in(batch).narrow(self.dates.read(before=number))
         self.dates.append(install_dates(batch).join(known, known.columns, "left_anti"), number)
         added = self.dates.written_in(number)
         earlier = known.join(added, "user_id", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from ebbwatch.session import new_workspace
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import lake_schema
+from ebbwatch.sources.runs import RunFolders
 
 # Small row groups let a replayed batch spread over all tasks, however few files it has.
 _ROW_GROUP_BYTES = 2 * 2**20
@@ -18,7 +19,9 @@ _ROW_GROUP_BYTES = 2 * 2**20
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live under ``path``.
 
-    A job made again with the same path resumes where the last one stopped.
+    A job made again with the same path resumes where the last one stopped. Spark repeats a batch
+    that was cut short, with the same number and rows. Versioned tables ignore a number that they
+    have reached, so every batch takes effect exactly once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,45 +34,34 @@ class StreamJob(ABC):
         return lake_schema(self.spark)
 
     @abstractmethod
-    def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        """Define how arriving rows reach the stored table."""
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Bring the stored tables up to date with one batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
-    def start(
-        self, inbox_path: str, interval: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        """Follow a folder every ``interval``, or without one, take in what is there and stop."""
+    def follow(self, inbox_path: str, max_files: int | None = None) -> DataStreamWriter:
+        """Define the whole stream, from a folder of Parquet files to the stored table."""
         reader = self.spark.readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         arrivals = reader.parquet(inbox_path, pathGlobFilter="*.parquet")
+        return arrivals.writeStream.foreachBatch(self.merge)
+
+    def start(
+        self, inbox_path: str, interval: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        """Follow a folder every ``interval``, or without one, take in what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.write(arrivals).option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**trigger).start()
+        writer = self.follow(inbox_path, max_files).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
     def drain(self, inbox_path: str, max_files: int | None = None) -> None:
         """Take in every file that has arrived, and return when that is done."""
         self.start(inbox_path, max_files=max_files).awaitTermination()
 
 
-class MergingJob(StreamJob):
-    """A stream that merges each batch into versioned tables, under the batch's number.
-
-    Spark repeats a batch that was cut short, with the same number and rows. Tables ignore a number
-    that they have reached, so every batch takes effect exactly once.
-    """
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one batch."""
-
-    def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(self.merge)
-
-
 def replay_by_date(job: StreamJob, events: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed stored events to a new job in order of arrival, whole dates at a time; return its table.
 
@@ -101,3 +93,14 @@ def replay_unordered(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataF
     rows.repartition(batches * files_per_batch).write.parquet(inbox_path)
     job.drain(inbox_path, max_files=files_per_batch)
     return job.read()
+
+
+def replay_runs(job: StreamJob, rows: DataFrame) -> DataFrame:
+    """Feed stored rows to a new job as run folders, some after newer ones; return its table."""
+    runs = RunFolders(job.spark, new_workspace(job.spark, "runs"))
+    run_ids = sorted(run_id for (run_id,) in rows.select("run_id").distinct().collect())
+    for delivery in run_ids[1::2], run_ids[::2]:
+        for run_id in delivery:
+            runs.write(rows.where(F.col("run_id") == run_id).drop("run_id"), run_id)
+        job.drain(runs.root.path)
+    return job.read()

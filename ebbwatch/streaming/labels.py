@@ -8,15 +8,16 @@ from pyspark.sql.types import ArrayType
 
 from ebbwatch.functions.times import through_day
 from ebbwatch.operators.labels import is_active_on, is_settled, period_of, user_timelines
+from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import DEFAULT_RULES, DayRange
 from ebbwatch.schemas import TEXT, TIME, schema_of
 from ebbwatch.sources.tables import KeyedTable
-from ebbwatch.streaming.job import MergingJob
+from ebbwatch.streaming.job import StreamJob
 
 _LABELS = schema_of(user_id=TEXT, install_time=TIME, status=TEXT, landmarks=ArrayType(TIME))
 
 
-class LabelStream(MergingJob):
+class LabelStream(StreamJob):
     """Keeps each user "retained", "churned" or "pending", and corrects that on late events.
 
     The clock is the latest arrival date seen, so silent users are settled by everyone else's
@@ -40,7 +41,13 @@ class LabelStream(MergingJob):
         clocks = [date.fromisoformat(version.label) for version in self.labels.versions()]
         clock = max([latest_arrival, *clocks])
 
-        known = self.labels.read().select(
+        # Beside the batch's own users, only those whom this step of the clock settles can change.
+        was_settled = is_settled(max(clocks, default=clock), self.label_days)
+        due = self.labels.scan().where(
+            (F.col("status") == "pending") & is_settled(clock, self.label_days) & ~was_settled
+        )
+        affected = UserLookup.of_users_in(batch.select("user_id").union(due.select("user_id")))
+        known = self.labels.read_for(affected).select(
             "user_id", F.struct("status", "landmarks").alias("known")
         )
         arrived = user_timelines(batch, self.label_days.length).select("user_id", "landmarks")

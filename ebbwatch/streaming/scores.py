@@ -7,13 +7,16 @@ from pyspark.sql.types import StructType
 
 from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.scoring import score
+from ebbwatch.operators.skew import UserLookup
 from ebbwatch.plans.feature_table import FeatureTable
 from ebbwatch.schemas import PREDICTIONS, SCORING_FEATURES, TEXT, schema_of
+from ebbwatch.sources.folders import Folder
+from ebbwatch.sources.runs import RunFolders, open_runs
 from ebbwatch.sources.tables import KeyedTable
-from ebbwatch.streaming.job import MergingJob, StreamJob
+from ebbwatch.streaming.job import StreamJob
 
 
-class FirstWeekScoreStream(MergingJob):
+class FirstWeekScoreStream(StreamJob):
     """Recomputes the features and score of every user whose first week a batch adds to."""
 
     def __init__(self, spark: SparkSession, path: str, model: ChurnModel):
@@ -28,9 +31,10 @@ class FirstWeekScoreStream(MergingJob):
 
 
 class FeatureRunScoreStream(StreamJob):
-    """Scores feature rows as they land, and keeps each user's prediction from their newest run.
+    """Scores feature runs as they land, and keeps each user's prediction from their newest run.
 
-    The state store remembers that prediction, so an older run that arrives later cannot replace it.
+    The inbox is a root of run folders, of which only finished ones are read. If its name ends in
+    ``.parquet`` it is instead a table whose arriving files have a ``run_id`` column.
     """
 
     def __init__(self, spark: SparkSession, path: str, model: ChurnModel):
@@ -38,21 +42,37 @@ class FeatureRunScoreStream(StreamJob):
         self.model = model
         schema = schema_of(schema_of(user_id=TEXT, run_id=TEXT), PREDICTIONS)
         self.predictions = KeyedTable(spark, f"{self.path}/predictions", schema, ["user_id"])
+        self.scored_runs = Folder(spark, f"{self.path}/scored_runs")
 
     @property
     def input_schema(self) -> StructType:
         return schema_of(SCORING_FEATURES, run_id=TEXT)
 
-    def write(self, arrivals: DataFrame) -> DataStreamWriter:
-        newest = (
-            score(arrivals, self.model)
-            .groupBy("user_id")
-            .agg(F.max(F.struct("run_id", "churn_probability", "churn_label")).alias("newest"))
-            .select("user_id", "newest.*")
-        )
-        # A repeated batch must run to commit its state; upserting its rows again is harmless.
-        writer = newest.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self.predictions.upsert(changed))
+    def follow(self, inbox_path: str, max_files: int | None = None) -> DataStreamWriter:
+        runs = open_runs(self.spark, inbox_path)
+        if not isinstance(runs, RunFolders):
+            return super().follow(inbox_path, max_files)
+        # A file source cannot see the marker that finishes a run, so every trigger looks for it.
+        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        return ticks.writeStream.foreachBatch(lambda *_: self._merge_new_runs(runs))
+
+    def merge(self, batch: DataFrame, number: int | None = None) -> None:
+        """Only a newer run replaces a prediction, so merging rows again changes nothing."""
+        run_id = F.coalesce("run_id", F.raise_error("A feature row has no run id")).alias("run_id")
+        newest = F.max(F.struct(run_id, "churn_probability", "churn_label")).alias("newest")
+        arrived = UserLookup(score(batch, self.model).groupBy("user_id").agg(newest))
+        stored = self.predictions.read_for(arrived).select("user_id", "run_id")
+        is_newer = F.isnull("run_id") | (F.col("newest.run_id") > F.col("run_id"))
+        changed = arrived.users.join(stored, "user_id", "left").where(is_newer)
+        self.predictions.upsert(changed.select("user_id", "newest.*"), number)
 
     def read(self) -> DataFrame:
         return self.predictions.read()
+
+    def _merge_new_runs(self, runs: RunFolders) -> None:
+        if run_ids := runs.run_ids(besides=set(self.scored_runs.names())):
+            for run_id in run_ids:
+                self.model.require_inputs(runs.stored_columns(run_id))
+            self.merge(runs.read_all(SCORING_FEATURES, run_ids))
+            for run_id in run_ids:
+                self.scored_runs.write_text(run_id, "")

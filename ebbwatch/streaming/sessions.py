@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.functions.times import week_of
 from ebbwatch.operators.cleaning import valid_events
 from ebbwatch.operators.sessions import SESSION_KEY, event_spans, sessions_from_types, spans_by_type
-from ebbwatch.schemas import CLEAN_EVENTS, DATE, DOUBLE, LONG, TEXT, TIME, schema_of
+from ebbwatch.operators.skew import UserLookup
+from ebbwatch.schemas import CLEAN_EVENTS, DATE, DOUBLE, EVENT_COLUMNS, LONG, TEXT, TIME, schema_of
 from ebbwatch.sources.tables import KeyedTable, VersionedTable
-from ebbwatch.streaming.events import append_unseen
-from ebbwatch.streaming.job import MergingJob
+from ebbwatch.streaming.job import StreamJob
 
 _SESSION = schema_of(user_id=TEXT, session_id=LONG, session_start=TIME, session_end=TIME)
 _SPANS = schema_of(_SESSION, event_type=TEXT, event_count=LONG)
 _SUMMARIES = schema_of(_SESSION, duration_min=DOUBLE, event_count=LONG, distinct_event_types=LONG)
 
 
-class SessionStream(MergingJob):
+class SessionStream(StreamJob):
     """Upserts the sessions that each batch adds to. A session never closes.
 
     A repeat can come at any time, so the events seen so far are a table and not executor state.
@@ -36,12 +36,14 @@ class SessionStream(MergingJob):
 
     def merge(self, batch: DataFrame, number: int) -> None:
         arrived = valid_events(batch).withColumn("event_week", week_of("event_time"))
-        append_unseen(self.seen, arrived.select(*self.seen.schema.names).distinct(), number)
+        distinct = arrived.select(*self.seen.schema.names).distinct()
+        self.seen.append_unseen(distinct, EVENT_COLUMNS, number)
         self.spans.append(spans_by_type(event_spans(self.seen.written_in(number))), number)
 
         added = self.spans.written_in(number)
         touched = added.select(*SESSION_KEY).distinct()
-        earlier = self.spans.read(before=number).join(touched, list(SESSION_KEY), "left_semi")
+        of_users = UserLookup.of_users_in(added).narrow(self.spans.read(before=number))
+        earlier = of_users.join(touched, list(SESSION_KEY), "left_semi")
         spans = added.unionByName(earlier).repartition(*SESSION_KEY)
         self.sessions.upsert(sessions_from_types(spans_by_type(spans)), number)
 

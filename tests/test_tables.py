@@ -1,9 +1,12 @@
+import re
+
 import pytest
 
+from ebbwatch.operators.skew import UserLookup
 from ebbwatch.schemas import LONG, TEXT, schema_of
 from ebbwatch.session import small_table
-from ebbwatch.sources.tables import KeyedTable, VersionedTable
-from tests.support import rows_of, stopped_before_publishing
+from ebbwatch.sources.tables import LIVE_VERSIONS, KeyedTable, VersionedTable
+from tests.support import plan_of, rows_of, stopped_after_publishing, stopped_before_publishing
 
 SCHEMA = schema_of(key=TEXT, value=LONG)
 
@@ -51,3 +54,43 @@ def test_upserts_keep_the_latest_row_through_compactions(spark, tmp_path, rows):
         expected |= change
         assert rows_of(table.read()) == sorted(expected.items())
         assert len(table.versions()) <= 2
+
+
+def test_forty_appends_leave_few_live_folders_and_rewrite_little(spark, tmp_path, rows):
+    table, folders = VersionedTable(spark, str(tmp_path), SCHEMA), []
+    for number in range(40):
+        table.append(rows(a=number), number)
+        folders.append(len(table.versions()))
+
+    assert max(folders) == LIVE_VERSIONS
+    assert rows_of(table.read()) == [("a", number) for number in range(40)]
+    assert rows_of(table.read(before=5)) == [("a", number) for number in range(5)]
+    assert rows_of(table.written_in(LIVE_VERSIONS - 1)) == [("a", LIVE_VERSIONS - 1)]
+    assert spark.read.parquet(str(tmp_path)).count() < 3 * 40
+
+
+def test_a_stop_in_or_after_a_compaction_changes_nothing(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, partition_by=["value"], compact_every=2)
+    table.append(rows(a=0))
+    table.append(rows(a=1))
+    for stopped in stopped_before_publishing(), stopped_after_publishing():
+        with stopped:
+            table.append(rows(a=2), 2)
+        assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+
+    table.append(rows(a=2), 2)
+    assert rows_of(table.read()) == [("a", 0), ("a", 1), ("a", 2)]
+
+
+@pytest.mark.usefixtures("either_route")
+def test_rows_are_narrowed_to_some_users_before_they_are_shuffled(spark, tmp_path):
+    schema = schema_of(user_id=TEXT, value=LONG)
+    table = KeyedTable(spark, str(tmp_path), schema, ["user_id"])
+    for value in 1, 2:
+        table.upsert(small_table(spark, [(str(user), value) for user in range(50)], schema))
+
+    some = table.read_for(UserLookup.of_users_in(small_table(spark, [("7", 0)], schema)))
+
+    before_shuffle = re.split(r"\n\(\d+\) Exchange", plan_of(some))[0].partition("(1) Scan")[2]
+    assert re.search("LeftSemi|xxhash64", before_shuffle)
+    assert rows_of(some) == [("7", 2)]
