@@ -48,8 +48,12 @@ def build_features(
     output_path: str,
     mode: Mode = "scoring",
     snapshot_id: str | None = None,
+    with_categories: bool = False,
 ) -> FeatureRun:
-    """Turn the newest snapshot, or a named one, into features; for training, with labels."""
+    """Turn the newest snapshot, or a named one, into features; for training, with labels.
+
+    ``with_categories`` adds the country and device type of each user's earliest clean event.
+    """
     if mode not in get_args(Mode):
         raise ConfigurationError(f"The mode must be one of {get_args(Mode)}, not {mode!r}")
     snapshots = open_runs(spark, input_path)
@@ -57,7 +61,9 @@ def build_features(
     require_columns(snapshots.stored_columns(snapshot_id), EVENT_COLUMNS, "the snapshot")
 
     kept = Observation()
-    features = first_week_features(events, labelled=mode == "training", counted=True)
+    features = first_week_features(
+        events, labelled=mode == "training", counted=True, with_categories=with_categories
+    )
     features = features.observe(kept, total("clean_events").alias("events"))
     run = RunFolders(spark, output_path).write(features.drop("install_time", "clean_events"))
     built = FeatureRun(run, events.count(), kept.get["events"])

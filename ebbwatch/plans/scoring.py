@@ -75,8 +75,8 @@ def score_daily(
 ) -> DataFrame:
     """Run the whole daily job: registry top-up, snapshot, features and predictions.
 
-    Started again for the same date, it goes on after the last stage that finished. Returns the
-    published predictions.
+    The features include country and device type if the newest model takes them. Started again for
+    the same date, the job goes on after the last stage that finished. Returns the predictions.
     """
     model = ModelStore(spark, model_path).load()
     output = Folder(spark, output_path)
@@ -96,11 +96,14 @@ def score_daily(
             cohort_age=cohort_age,
         ).run.run_id,
     )
+    with_categories = bool(model.slots)
     features_id = journal.once(
-        "features",
-        lambda: build_features(spark, snapshots, features, "scoring", snapshot_id).run.run_id,
+        "features_with_categories" if with_categories else "features",
+        lambda: build_features(
+            spark, snapshots, features, "scoring", snapshot_id, with_categories
+        ).run.run_id,
     )
-    users = RunFolders(spark, features).read(SCORING_FEATURES, features_id)
+    users = _read_features(spark, features, features_id, model)
     predictions_id = journal.once(
         "predictions", lambda: _publish(score(users, model), predictions).run_id
     )
@@ -140,7 +143,9 @@ def backfill_scores(
         cohorts = UserLookup(scoring_cohorts(registry, days, cohort_age))
         events = EventLake(spark, lake_path).scan(days[0] - timedelta(days=lookback_days), days[-1])
         visible = cohorts.join(events).where(F.datediff("run_date", "d").between(0, lookback_days))
-        features = first_week_features(checkpointed(visible), partition_by=["run_date"])
+        features = first_week_features(
+            checkpointed(visible), partition_by=["run_date"], with_categories=bool(model.slots)
+        )
         scored = checkpointed(score(features, model).select(*_DATED_PREDICTIONS.names))
         for day in days:
             _publish(scored.where(F.col("run_date") == day), outputs[day])

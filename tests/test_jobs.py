@@ -9,9 +9,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import EmptyInputError, MissingColumnError, ModelTooLargeError, NotFoundError
+from ebbwatch.model.encoding import Slot
+from ebbwatch.model.ensemble import ChurnModel
+from ebbwatch.model.scaling import Scale
 from ebbwatch.model.scoring import score
+from ebbwatch.model.trees import Node
 from ebbwatch.operators.cleaning import parse_event_time
 from ebbwatch.plans.artifacts import evaluate_models, report_importances
+from ebbwatch.plans.feature_table import FeatureTable
 from ebbwatch.plans.features import build_features, merge_runs, update_feature_table
 from ebbwatch.plans.ingestion import snapshot_scoring_events, snapshot_training_events
 from ebbwatch.plans.registry import top_up_registry
@@ -140,6 +145,22 @@ def test_the_daily_job_survives_a_stop_in_each_stage(spark, lake, registry, awkw
         assert len(RunFolders(spark, f"{output}/{stage}").run_ids()) == 1
 
 
+def test_daily_and_backfilled_scores_follow_a_country_that_the_model_splits_on(
+    spark, registry, output, tmp_path
+):
+    arrivals = [event(country, "2025-06-22", country=country) for country in ("DE", "US")]
+    lake, model_path = write_lake(tmp_path / "lake", *arrivals), str(tmp_path / "models")
+    leaves = (Node(-1, 0.0, -1, -1, log_odds, 1.0, 0.0) for log_odds in (-2.0, 2.0))
+    tree = Node(1, 0.5, 1, 2, 0.0, 2.0, 1.0), *leaves
+    model = ChurnModel((Scale("total_events_7d", 0.0, 1.0),), (tree,), model_id="2025-01-01")
+    slots = Slot("country_DE", "country", "DE"), Slot("country (unseen)", "country", None)
+    models.ModelStore(spark, model_path).stage(model.with_slots(slots)).mark_finished()
+    arguments = spark, lake, registry, model_path, output, RUN_DATE
+
+    for predictions in score_daily(*arguments), backfill_scores(*arguments, RUN_DATE):
+        assert rows_of(predictions, "user_id", "churn_label") == [("DE", 1), ("US", 0)]
+
+
 def test_the_daily_job_does_nothing_without_a_model(spark, lake, registry, output):
     with pytest.raises(NotFoundError, match="No model"):
         score_daily(spark, lake, registry, f"{output}/models", output, RUN_DATE)
@@ -269,6 +290,7 @@ def test_the_feature_table_follows_late_events_through_a_stop(spark, output, tmp
         update_feature_table(spark, lake, output, first_date=on("2025-03-20"))
 
     merged = update_feature_table(spark, lake, output, first_date=on("2025-03-20"))
+    stored_events = FeatureTable(spark, output).events.read().count()
     again = update_feature_table(spark, lake, output)
 
     assert rows_of(merged, "user_id", "install_time", "total_events_7d", "change_kind") == [
@@ -279,3 +301,4 @@ def test_the_feature_table_follows_late_events_through_a_stop(spark, output, tmp
         ("repeated", at("2025-03-01"), 1, "unchanged"),
     ]
     assert rows_of(again) == rows_of(merged.withColumn("change_kind", F.lit("unchanged")))
+    assert FeatureTable(spark, output).events.read().count() == stored_events == 8
