@@ -81,6 +81,9 @@ REPORTS: dict[str, Callable[[Inputs, date], DataFrame]] = {
     "loss-curves": _loss_curves,
     "calibration": _calibration,
     "backtest": lambda data, day: scores.backtest(data.events(), data.models.load(), day),
+    "serving-skew": lambda data, day: scores.serving_skew(
+        data.events(), data.registry(), data.models.load(), day
+    ),
     "flag-changes": lambda data, _: scores.compare_flags(
         data.scoring_runs(), data.models.load_all()
     ),

@@ -15,12 +15,14 @@ from ebbwatch.queries.common_sql import (
     newest_run,
     scored,
     statement,
+    unpivoted,
 )
 from ebbwatch.queries.dataset import RUN_DATE, Dataset
 from ebbwatch.queries.features import SCORING_COHORT_FEATURES
+from ebbwatch.queries.ingestion import TRAINING_SNAPSHOT
 from ebbwatch.queries.registry import caught_up
-from ebbwatch.reports.scores import compare_flags, riskiest_by_country
-from ebbwatch.schemas import PREDICTIONS
+from ebbwatch.reports.scores import compare_flags, riskiest_by_country, serving_skew
+from ebbwatch.schemas import FEATURE_COLUMNS, PREDICTIONS
 from ebbwatch.session import new_workspace
 
 _SELECT_PREDICTIONS = "SELECT user_id, churn_probability, churn_label FROM scores"
@@ -129,6 +131,46 @@ COMPARE_MODEL_FLAGS_SQL = statement(
 )
 
 
+def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature and score of the training cohort differs from what daily scoring saw."""
+    data = Dataset(spark, data_dir)
+    return serving_skew(data.events(), data.registry(), data.models.load(), RUN_DATE)
+
+
+_MEASURES = (*FEATURE_COLUMNS, "churn_probability", "churn_label")
+TRAINING_SERVING_SKEW_SQL = statement(
+    TRAINING_SNAPSHOT,
+    """
+    scoring_dates AS (
+        SELECT user_id, min(estimated_install_time)::DATE + 8 AS scored_on FROM cohort GROUP BY ALL
+    ),
+    both_views AS (
+        SELECT 'training' AS seen_by, * FROM snapshot_rows
+        UNION ALL BY NAME
+        SELECT 'serving' AS seen_by, * FROM parsed JOIN scoring_dates USING (user_id)
+        WHERE d BETWEEN scored_on - 20 AND scored_on
+    )
+    """,
+    cleaned("both_views", "seen_by, user_id"),
+    featurised(key="seen_by, user_id"),
+    scored("features", "seen_by, user_id"),
+    f"""
+    pairs AS (
+        SELECT user_id, feature AS measure, max(value) FILTER (seen_by = 'training') AS training,
+            max(value) FILTER (seen_by = 'serving') AS serving
+        FROM {unpivoted("scores", "seen_by, user_id", _MEASURES)} GROUP BY ALL HAVING count(*) = 2
+    )
+    """,
+    f"""
+    SELECT measure, count(user_id) AS user_count,
+        count(*) FILTER (abs(training - serving) > 1e-6) AS changed_users,
+        avg(training) AS training_mean, avg(serving) AS serving_mean,
+        avg(abs(training - serving)) AS mean_abs_difference
+    FROM (SELECT unnest({list(_MEASURES)}) AS measure) LEFT JOIN pairs USING (measure) GROUP BY ALL
+    """,
+)
+
+
 def explain_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user of the newest run with the three features that moved their score most."""
     data, output_path = Dataset(spark, data_dir), new_workspace(spark, "explanations")

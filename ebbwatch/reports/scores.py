@@ -9,16 +9,27 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.scores import probability
 from ebbwatch.functions.times import week_of
 from ebbwatch.model.ensemble import ChurnModel
+from ebbwatch.model.scaling import feature_values
 from ebbwatch.model.scoring import score, score_side_by_side
-from ebbwatch.operators.cleaning import category_or_unknown
+from ebbwatch.operators.cleaning import category_or_unknown, parse_event_time
+from ebbwatch.operators.cohorts import install_date, merged_horizons, scan_bounds, training_cohort
 from ebbwatch.operators.features import first_week_features
 from ebbwatch.operators.labels import is_settled
-from ebbwatch.rules import SCORING_THRESHOLD
+from ebbwatch.operators.skew import UserLookup
+from ebbwatch.rules import LOOKBACK_DAYS, SCORING_AGE, SCORING_THRESHOLD
+from ebbwatch.schemas import DATE, EVENT_COLUMNS, FEATURE_COLUMNS, INT, TEXT, schema_of
+from ebbwatch.session import checkpointed, small_table
+
+_VIEWS = "training", "serving"
+_MEASURES = schema_of(feature_no=INT, measure=TEXT)
+_NEGLIGIBLE = 1e-6
 
 
 def backtest(events: DataFrame, model: ChurnModel, run_date: date) -> DataFrame:
     """Score settled users from their raw events, and set flags against churn by install week."""
-    users = first_week_features(events, labelled=True, only=is_settled(run_date))
+    users = first_week_features(
+        events, labelled=True, with_categories=bool(model.slots), only=is_settled(run_date)
+    )
     has_churned, is_flagged = F.col("churn") == 1, F.col("churn_label") == 1
     return (
         score(users, model)
@@ -33,6 +44,48 @@ def backtest(events: DataFrame, model: ChurnModel, run_date: date) -> DataFrame:
     )
 
 
+def serving_skew(
+    events: DataFrame, registry: DataFrame, model: ChurnModel, run_date: date
+) -> DataFrame:
+    """How the training cohort's features and scores differ from what daily scoring saw of them.
+
+    Training sees late events and whole first weeks. Scoring saw only its lookback, but also events
+    from before the registered install. Both views come from one pass over the lake.
+    """
+    cohort = UserLookup(merged_horizons(training_cohort(registry, run_date)), **scan_bounds())
+    first, last = (F.lit(cohort.metrics[bound]).cast(DATE) for bound in ("first", "last"))
+    arrival, time = F.col("d"), F.col("event_time")
+    in_horizon = (time >= F.col("estimated_install_time")) & (time < F.col("horizon_end"))
+    days_before_scoring = F.datediff(install_date(), arrival) + SCORING_AGE
+    views = F.array(
+        F.when(arrival.between(first, last) & in_horizon, "training"),
+        F.when(days_before_scoring.between(0, LOOKBACK_DAYS), "serving"),
+    )
+    scanned = events.where(arrival.between(F.date_sub(first, LOOKBACK_DAYS - SCORING_AGE), last))
+    view = F.explode(F.array_compact(views)).alias("view")
+    seen = checkpointed(parse_event_time(cohort.join(scanned)).select(*EVENT_COLUMNS, view))
+    users = first_week_features(seen, partition_by=["view"], with_categories=bool(model.slots))
+
+    measures = (*FEATURE_COLUMNS, "churn_probability", "churn_label")
+    difference = F.abs(F.col("training") - F.col("serving"))
+    compared = (
+        feature_values(score(users, model), "user_id", "view", features=measures)
+        .groupBy("user_id", "feature_no")
+        .agg(*(F.max(F.when(F.col("view") == view, F.col("value"))).alias(view) for view in _VIEWS))
+        .dropna()
+        .groupBy("feature_no")
+        .agg(
+            F.count("*").alias("user_count"),
+            F.count_if(difference > _NEGLIGIBLE).alias("changed_users"),
+            *(F.avg(view).alias(f"{view}_mean") for view in _VIEWS),
+            F.avg(difference).alias("mean_abs_difference"),
+        )
+    )
+    names = small_table(events.sparkSession, enumerate(measures), _MEASURES)
+    report = names.join(compared, "feature_no", "left").drop("feature_no")
+    return report.fillna(0, ["user_count", "changed_users"])
+
+
 def compare_flags(
     runs: DataFrame, models: Sequence[ChurnModel], threshold: float = SCORING_THRESHOLD
 ) -> DataFrame:
