@@ -1,16 +1,23 @@
-"""Every query that has a SQL statement returns what that statement returns."""
+"""Every query that has a SQL statement returns what that statement returns, by plans that scale."""
 
 import pkgutil
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import import_module
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from ebbwatch import queries
-from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, run_sql, settings_of
+from ebbwatch.session import checkpointed
+from ebbwatch.sources.runs import RunFolders
+from tests.support import AS_IF_HUGE, assert_same_rows, run_sql, settings_of
 
 MODULES = [
     import_module(f"{queries.__name__}.{found.name}")
@@ -25,19 +32,60 @@ STATED = {
 }
 
 
+def assert_scalable(table: DataFrame) -> None:
+    """No join without keys, no row-at-a-time Python, and no window over a whole table."""
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition", plan)
+
+
+@contextmanager
+def inspecting_writes() -> Iterator[None]:
+    """Hold to that everything that a job or stream writes or checkpoints along the way."""
+    write, checkpoint = ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def inspected(action: Callable) -> Callable:
+        def act(table: DataFrame, *arguments):
+            assert_scalable(table)
+            return action(table, *arguments)
+
+        return act
+
+    with patch.multiple(
+        ClassicDataFrame, write=property(inspected(write)), checkpoint=inspected(checkpoint)
+    ):
+        yield
+
+
+def test_the_inspection_stops_unscalable_writes(spark, tmp_path):
+    left, right = spark.range(9), spark.range(9).toDF("other")
+    unscalable = [
+        left.join(right, F.col("id") < F.col("other")),
+        left.select(F.udf(lambda value: value, "long", useArrow=False)("id")),
+        left.select(F.row_number().over(Window.orderBy(F.desc("id")))),
+    ]
+    with inspecting_writes():
+        for table in unscalable:
+            with pytest.raises(AssertionError):
+                RunFolders(spark, str(tmp_path)).write(table)
+            with pytest.raises(AssertionError):
+                checkpointed(table)
+
+
 def start_selected(
     request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
 ) -> Iterator[dict[str, Future]]:
     """Run a test class's queries side by side; on tables this small, each mostly waits."""
 
-    def run(name: str) -> tuple[pa.Table, pa.Table, str]:
+    def run(name: str) -> tuple[pa.Table, pa.Table]:
         query, sql = STATED[name]
         result = query(spark, data_dir)
-        return result.toArrow(), run_sql(sql, data_dir), plan_of(result)
+        assert_scalable(result)
+        return result.toArrow(), run_sql(sql, data_dir)
 
     tests = (test for test in request.session.items if test.cls is request.cls)
     names = [test.callspec.params["name"] for test in tests]
-    with ThreadPoolExecutor(4) as pool:
+    with inspecting_writes(), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
 
 
@@ -49,12 +97,10 @@ class TestOnGivenTables:
         yield from start_selected(request, spark, medium_tables)
 
     def test_query_matches_its_statement(self, outcomes, name):
-        actual, expected, plan = outcomes[name].result()
+        actual, expected = outcomes[name].result()
 
         assert expected.num_rows > 0
         assert_same_rows(actual, expected)
-        for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-            assert unscalable not in plan
 
 
 class TestOnAwkwardTablesAsIfHuge(TestOnGivenTables):
