@@ -108,8 +108,8 @@ def digest_windows(windows: DataFrame) -> DataFrame:
 
     Returns ``n_turns``, ``turns_sha256`` (over role, newline, text, newline of each turn),
     ``loss_chars`` and ``loss_sha256`` (over the unescaped text under the loss spans),
-    ``formatted_chars`` and ``n_windows``. A digest is sequential, so a conversation's windows stream
-    through one task, which holds only a few of them at a time.
+    ``formatted_chars`` and ``n_windows``. A digest is sequential, so a conversation's windows
+    stream through one task, which holds only a few of them at a time.
     """
 
     def digest(rows: Iterable[dict]) -> Iterator[tuple]:
@@ -163,12 +163,11 @@ def _single_sections(turns: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _overlapping_sections(turns: DataFrame, order: list[str], budget: WindowBudget) -> DataFrame:
-    numbered = running_in_ranges(
-        turns.withColumn("conversation", F.struct("conv_id")), ["conversation"], order, n=row_count()
-    )
+    grouped = turns.withColumn("conversation", F.struct("conv_id"))
+    numbered = running_in_ranges(grouped, ["conversation"], order, n=row_count())
     turn_no, last_no = F.col("n_before"), F.col("n_overall") - 1
     is_system = (turn_no == 0) & (F.col("role") == SYSTEM)
-    last_use = F.when(is_system, last_no).otherwise(F.least(turn_no + budget.history_turns, last_no))
+    last_use = F.least(last_no, F.when(~is_system, turn_no + budget.history_turns))
     sections = F.sequence(*(F.floor(no / budget.section_turns) for no in (turn_no, last_use)))
     in_order = F.sort_array(F.collect_list(F.struct(turn_no.alias("turn_no"), "role", "text")))
     placed = numbered.withColumn("section_no", F.explode(sections))

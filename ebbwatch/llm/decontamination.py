@@ -126,7 +126,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows, with all their columns, that leak no item."""
-    return apply_verdicts(docs, find_leaks(docs, benchmark, search).withColumn("kept", F.lit(False)))
+    leaks = find_leaks(docs, benchmark, search)
+    return apply_verdicts(docs, leaks.withColumn("kept", F.lit(False)))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:

@@ -65,14 +65,14 @@ class DigestIndex:
         rows that tie on it, exactly one. Null and empty texts are equal. Adding a delivery again,
         also after a failure, appends nothing twice and gives the same answer.
         """
-        digests = keyed_texts(docs).select(*DOCUMENT_KEY, text_digest(F.col("text")).alias("digest"))
+        digests = keyed_texts(docs).withColumn("digest", text_digest(F.col("text"))).drop("text")
         ties = Window.partitionBy("digest", "doc_no").orderBy("text_hash")
         rows = stored(digests.withColumn("wins_tie", F.row_number().over(ties) == 1), "digests")
 
         groups = rows.groupBy("digest")
         self.unseen(groups.agg(F.min("doc_no").alias("keep_no"))).write.insertInto(self._table)
 
-        # Once stored, the groups are a plain side of the next join, so Spark can split a hot digest.
+        # Once stored, the groups are a plain side of the join, so Spark can split a hot digest.
         sizes = groups.agg(F.count("*").alias("group_size")).repartition(self.buckets, "digest")
         keepers = stored(sizes.join(self.entries().hint("merge"), "digest"), "keepers")
         return rows.join(keepers, "digest").select(

@@ -77,7 +77,8 @@ def fit_detector(
         return PiiDetector((), {})
 
     classifier = GBTClassifier(maxIter=rounds, maxDepth=6, stepSize=0.5, minInstancesPerNode=10)
-    detector = PiiDetector(export_trees(examples.sparkSession, classifier.setSeed(0).fit(train)), {})
+    fitted = classifier.setSeed(0).fit(train)
+    detector = PiiDetector(export_trees(examples.sparkSession, fitted), {})
     step = F.floor(detector.score(F.col("features")) * _SCORE_STEPS).alias("step")
     steps = sample.where(is_held_out).select("kind", step, "label").groupBy("kind", "step")
     tallies = steps.agg(F.sum("label"), F.count("*")).collect()
@@ -100,7 +101,7 @@ def find_pii(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     def judge(span: Column) -> Column:
         """The span with its score, in a form that sorts as the result does."""
         score = F.when(span["is_base"], 1.0).otherwise(detector.score(features(span)))
-        order = span["start"], (-span["end"]).alias("shortness"), (~span["is_base"]).alias("is_added")
+        order = span["start"], -span["end"], ~span["is_base"]
         return F.struct(*order, span["kind"], span["end"], span["is_base"], score.alias("score"))
 
     def is_selected(span: Column) -> Column:
@@ -131,7 +132,7 @@ def _leaf_value(tree: Tree, inputs: Mapping[int, Column], node_no: int = 0) -> C
 
 
 def _lowest_threshold(tallies: Iterable[tuple[int, float, int]], precision: float) -> float:
-    """From the true and all spans at each score step; infinite if no threshold is precise enough."""
+    """From the true and all spans at each score step; infinite if none is precise enough."""
     tallies = list(tallies)
     for lowest in range(_SCORE_STEPS // 2, _SCORE_STEPS + 1):
         selected = [(true, count) for step, true, count in tallies if step >= lowest]

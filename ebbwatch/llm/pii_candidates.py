@@ -60,7 +60,7 @@ CUES = {
 }
 COUNTER_CUES = ("order", "invoice", "isbn", "serial", "version", "tracking", "sku", "total")
 
-_DATE = r"^\(?(?:[12][0-9]{3}[./-][01][0-9][./-][0-3][0-9]|[0-3][0-9][./-][0-3][0-9][./-][12][0-9]{3})"
+_DATE = r"^\(?(?:[12]\d{3}[./-][01]\d[./-][0-3]\d|[0-3]\d[./-][0-3]\d[./-][12]\d{3})"
 
 
 def propose(text: Column) -> Column:

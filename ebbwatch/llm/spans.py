@@ -67,12 +67,12 @@ def locate_matches(matches: Column) -> Column:
 
 
 def covered_up_to(spans: Column) -> Column:
-    """For spans in order of their starts: how far those before each one reach, and how far all do."""
+    """For spans in order of their starts: how far those before each one reach, and then all."""
     return running(F.concat(F.array(F.lit(0)), spans["end"]), F.greatest)
 
 
 def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    """Replace spans, in order of their starts, by marks. Overlapping ones share the first's mark."""
+    """Replace spans, in order of their starts, by marks. Overlapping spans share one mark."""
 
     def rebuild(wide: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

@@ -90,7 +90,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 
 def _segments(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Each segment's place and shape, with hashes of its anchor (``bucket``) and its ``content``."""
+    """Each segment's place and shape, with hashes of its anchor (``bucket``) and ``content``."""
 
     def describe(block: pa.RecordBatch) -> dict:
         data, offsets = flat_bytes(block["text"])

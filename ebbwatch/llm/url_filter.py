@@ -62,7 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def prefix_join(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Pair each ``row`` with the ``value`` of every prefix whose ``key`` its own ``key`` starts with.
+    """Pair each ``row`` with the ``value`` of every prefix whose ``key`` its own starts with.
 
     This is a sort-merge range join. The keys are cut into even slices, and a prefix is copied to
     each slice that its interval reaches, so a prefix of most rows is no burden on any one task.

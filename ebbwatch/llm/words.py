@@ -14,7 +14,7 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
-    """The words of several texts. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of several texts. ``offsets`` separates one text's from the next one's."""
 
     hashes: np.ndarray
     offsets: np.ndarray

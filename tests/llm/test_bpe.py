@@ -11,7 +11,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents_of, in_order, table_of
 from tests.support import rows_of
 
 # What makes the pattern hard to resume: contractions, runs of white space and changes of class.
-FRAGMENTS = ["'", "ll", "'re", "s", " ", "   ", "\n", "\r\n", "é", "42", "!?", "😀", "\u00a0", "\x1c"]
+FRAGMENTS = [*"'s \né😀\u00a0\x1c", "ll", "'re", "   ", "\r\n", "42", "!?"]
 
 
 @settings(max_examples=300, deadline=None)

@@ -21,7 +21,8 @@ ALPHABETS = {"el": "αβγδεζηθ", "en": "etaoinsh", "ru": "абвгдежз
 
 
 def random_weights(random: np.random.Generator) -> Weights:
-    return Weights(*(random.normal(size=array.shape) / 2 for array in initial_weights(SMALL, 3, random)))
+    shapes = (array.shape for array in initial_weights(SMALL, 3, random))
+    return Weights(*(random.normal(size=shape) / 2 for shape in shapes))
 
 
 def junk(seed: int) -> str:
@@ -93,7 +94,7 @@ class TestQuality:
         scored = rows_of(score_quality(documents_of(spark, ODD_DOCUMENTS), model))
 
         assert len(scored) == len(ODD_DOCUMENTS)
-        assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, score, predicted in scored)
+        assert all(0 <= score <= 1 and flag == (score >= 0.3) for _, score, flag in scored)
         scores = {doc_id: score for doc_id, score, _ in scored}
         assert scores[9001] == pytest.approx(scores[9002]) and scores[9008] > 0.9
 
@@ -130,4 +131,5 @@ class TestLanguage:
         untaught = fit_language_model(nothing)
 
         assert rows_of(identify_language(nothing, untaught)) == []
-        assert rows_of(identify_language(documents_of(spark, [(1, "a")]), untaught)) == [(1, "und", 0)]
+        one_text = documents_of(spark, [(1, "a")])
+        assert rows_of(identify_language(one_text, untaught)) == [(1, "und", 0)]

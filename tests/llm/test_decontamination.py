@@ -56,7 +56,8 @@ def test_verbatim_reformatted_edited_and_partial_copies_are_found(spark):
 
     found = {row.doc_id: row for row in leaks.collect()}
     assert sorted(found) == [1, 2, 3, 4, 5, 6] and {row.item_id for row in found.values()} == {70}
-    assert found[1].similarity == found[2].similarity == 1 > found[4].similarity > found[3].similarity
+    assert found[1].similarity == found[2].similarity == 1
+    assert 1 > found[4].similarity > found[3].similarity
     assert (found[1].start, found[1].end) == (len(before) + 1, len(before) + 1 + len(item))
 
 

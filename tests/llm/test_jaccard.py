@@ -40,7 +40,8 @@ def near_copies(seed: int) -> list[tuple]:
         for _ in range(draw.randint(1, 30)):
             parent = draw.choice(members)
             places = draw.choices(range(len(parent.split())), k=draw.randint(0, 3))
-            members.append(edited(parent, places, draw.choice(["", "x", "y z", f"{draw.random()}"])) or "x")
+            replacement = draw.choice(["", "x", "y z", f"{draw.random()}"])
+            members.append(edited(parent, places, replacement) or "x")
         texts += members
     draw.shuffle(texts)
     return list(enumerate(texts))
@@ -60,7 +61,7 @@ def test_hashes_are_equal_exactly_where_ngrams_are(texts, n):
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(), JaccardJoin(counters=4096, block_shingles=1500), JaccardJoin(2, 55, 4096, 4000)],
+    [JaccardJoin(), JaccardJoin(5, 80, 4096, 1500), JaccardJoin(2, 55, 4096, 4000)],
     ids=["defaults", "small blocks", "loose"],
 )
 def test_links_and_components_are_those_of_all_pairs(spark, join):
@@ -92,4 +93,5 @@ def test_components_follow_long_chains(spark):
     chain = random.Random(0).sample(range(1, 41), 40)
     edges = table_of(spark, "node long, other long", [*zip(chain, chain[1:]), (51, 50), (50, 51)])
 
-    assert rows_of(connected_components(edges)) == [(n, 1) for n in range(1, 41)] + [(50, 50), (51, 50)]
+    expected = [(node, 1) for node in range(1, 41)] + [(50, 50), (51, 50)]
+    assert rows_of(connected_components(edges)) == expected

@@ -21,11 +21,11 @@ def test_the_pipeline_keeps_clean_documents_and_no_copy_leak_or_junk(spark, medi
     docs = docs.merge(labels, how="left").assign(stays=docs.doc_id.isin(encoded.doc_id))
     is_leak = docs.text.map(lambda text: any(item in text for item in benchmark.text))
     words = docs.text.map(lambda text: frozenset(re.findall(r"\w+", text.lower())))
-    is_distinctive = words.map(lambda own: sum(2 * len(own & each) > len(own) for each in words) == 1)
+    lookalikes = words.map(lambda own: sum(2 * len(own & each) > len(own) for each in words) - 1)
     assert is_leak.any() and not docs.stays[is_leak].any()
     assert docs.text[docs.stays].is_unique and encoded.doc_id.is_unique
     assert docs.stays[docs.quality == 0].mean() < 0.05
-    assert docs.stays[(docs.quality == 1) & is_distinctive & ~is_leak].mean() > 0.99
+    assert docs.stays[(docs.quality == 1) & (lookalikes == 0) & ~is_leak].mean() > 0.99
     assert (encoded.n_tokens == encoded.ids.map(len)).all()
 
 

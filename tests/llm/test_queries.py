@@ -50,7 +50,7 @@ def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, medium_tabl
         return set(zip(*(words[shift:] for shift in range(8))))
 
     quoted = set().union(*map(runs_of_eight, items))
-    expected = sorted((doc_id, bool(runs_of_eight(text) & quoted)) for doc_id, text in texts.items())
+    expected = sorted((no, bool(runs_of_eight(text) & quoted)) for no, text in texts.items())
     flagged = queries.benchmark_contamination(spark, medium_tables)
     assert rows_of(flagged, "doc_id", "contaminated") == expected
     assert any(is_leak for _, is_leak in expected)

@@ -37,7 +37,8 @@ def test_verdicts_are_those_of_trying_every_rule(spark):
 
 
 def test_odd_urls_and_odd_rules(spark):
-    rules = [("COM", "/", "allow"), ("org", None, "allow"), (None, "/", "allow"), ("net", "/", None)]
+    rules = [("COM", "/", "allow"), ("org", None, "allow")]
+    rules += [(None, "/", "allow"), ("net", "/", None)]
     long_host = "a." * 50_000 + "com"
     outcomes = {
         None: ("", "", None, "block"),
