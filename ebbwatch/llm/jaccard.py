@@ -1,10 +1,10 @@
 """An exact Jaccard self-join of word shingle sets, as a grouped prefix join.
 
-With all shingles in one order, rarest first, two similar sets must share a shingle within their
+With all shingles in one order, rarest first, two similar sets must share some shingles within their
 first few, their *prefixes*. The join follows Bouros, Ge and Mamoulis (2012):
 
 1. Copies of a set collapse into one member, and members with the same prefix and size into a group.
-2. Groups pair up if their prefixes share a shingle and their sizes allow the needed overlap.
+2. Groups pair up if their prefixes share enough and their sizes allow the needed overlap.
 3. Pairs of groups are expanded to their members, whose whole sets are compared.
 
 Thousands of near copies make millions of pairs, so pairs never become rows. Each group joins the
@@ -41,6 +41,9 @@ from ebbwatch.operators.bloom import BloomFilter
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _COUNTERS_PER_ROW = 2**12
+# Unrelated texts share the odd shingle by chance. Prefixes that are longer by this fraction of
+# their sets must share as many more (Wang, Li and Feng, 2012), which chance does not bring about.
+_PREFIX_EXTENSION = 20
 # What a member weighs in a block beside its shingles. It bounds the members of a block.
 _MEMBER_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
@@ -66,8 +69,13 @@ class JaccardJoin:
             raise ConfigurationError(f"The counters must be a multiple of {_COUNTERS_PER_ROW}")
 
     def prefix(self, ordered: np.ndarray) -> np.ndarray:
-        """The shingles of a set among which any set that links with it must have one."""
-        return ordered[: len(ordered) * (100 - self.min_percent) // 100 + 1]
+        """A set's first shingles: as many as a set that links with it can lack, and some more."""
+        size = len(ordered)
+        return ordered[: size * (100 - self.min_percent) // 100 + 1 + size // _PREFIX_EXTENSION]
+
+    def prefixes_agree(self, shared, size):
+        """Whether a prefix shares as many shingles as it would with that of a linked set."""
+        return shared * 100 * _PREFIX_EXTENSION > size * self.min_percent
 
     def is_enough(self, overlap, size, other_size):
         """Whether sets of these sizes link with this overlap; for arrays and for columns."""
@@ -92,12 +100,13 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
         .agg(F.min(document).alias("node"), F.count("*").alias("copies")),
         "members",
     )
-    postings = stored(_shared_postings(profiles), "postings")
+    postings = stored(_shared_postings(profiles, join), "postings")
     placements = stored(_place_in_blocks(members, postings, join), "placements")
     forest = stored(_verify(texts, placements, join, commonness), "forest")
 
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    outcomes = members.join(links.join(connected_components(forest), "node"), "node", "left").select(
+    connected = links.join(connected_components(forest), "node")
+    outcomes = members.join(connected, "node", "left").select(
         "digest",
         F.coalesce("component", "node").alias("component"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -168,21 +177,22 @@ def _profiles(texts: DataFrame, join: JaccardJoin, commonness: Broadcast) -> Dat
     return map_blocks(texts, describe, schema).withColumn("group", F.xxhash64("size", "prefix"))
 
 
-def _shared_postings(profiles: DataFrame) -> DataFrame:
+def _shared_postings(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """A row for each group and prefix shingle that another group has too, with the group's cell.
 
-    ``rest`` is the greatest overlap that the group can have with one it first meets there.
+    ``rest`` is the greatest overlap that the group can have with one it first meets there. Groups
+    that share too little to link with any other are left out.
     """
     groups = profiles.select("group", "size", "prefix").distinct()
     postings = groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    most_shared = F.max(F.struct("count", "shingle")).over(Window.partitionBy("group"))
-    return postings.join(stored(shared, "shared-shingles"), "shingle").select(
-        "shingle",
-        "group",
-        "size",
-        (F.col("size") - F.col("place")).alias("rest"),
-        most_shared["shingle"].alias("cell"),
+    group = Window.partitionBy("group")
+    return (
+        postings.join(stored(shared, "shared-shingles"), "shingle")
+        .withColumn("cell", F.max(F.struct("count", "shingle")).over(group)["shingle"])
+        .withColumn("shared", F.count("*").over(group))
+        .where(join.prefixes_agree(F.col("shared"), F.col("size")))
+        .select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"), "cell")
     )
 
 
@@ -191,9 +201,16 @@ def _neighbouring_cells(postings: DataFrame, join: JaccardJoin) -> DataFrame:
     bounds = postings.groupBy("shingle", "cell").agg(F.min("size"), F.max("rest"))
     left = bounds.toDF("shingle", "cell", "size", "rest")
     right = bounds.toDF("shingle", "other", "other_size", "other_rest")
-    may_link = join.is_enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
-    pairs = left.join(right, "shingle").where((F.col("cell") != F.col("other")) & may_link)
-    return pairs.select("cell", "other").distinct()
+    has_room = join.is_enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
+    agree = join.prefixes_agree(F.count("*"), F.min(F.greatest("size", "other_size")))
+    return (
+        left.join(right, "shingle")
+        .where(F.col("cell") != F.col("other"))
+        .groupBy("cell", "other")
+        .agg((F.bool_or(has_room) & agree).alias("may_link"))
+        .where("may_link")
+        .drop("may_link")
+    )
 
 
 def _place_in_blocks(members: DataFrame, postings: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -295,7 +312,7 @@ def _find_links(
     right_sizes, right_prefixes, right_groups = groups_of(right)
     smaller = np.minimum.outer(left_sizes, right_sizes)
     group_pairs = join.is_enough(smaller, left_sizes[:, None], right_sizes)
-    group_pairs &= _overlaps(left_prefixes, right_prefixes) > 0
+    group_pairs &= join.prefixes_agree(_overlaps(left_prefixes, right_prefixes), smaller)
 
     candidates = group_pairs[np.ix_(left_groups, right_groups)]
     if left[0] == right[0]:
@@ -305,7 +322,8 @@ def _find_links(
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
     left, right, candidates = left[rows], right[columns], candidates[np.ix_(rows, columns)]
     overlaps = _overlaps([sets[member] for member in left], [sets[member] for member in right])
-    rows, columns = np.nonzero(candidates & join.is_enough(overlaps, sizes[left, None], sizes[right]))
+    is_link = candidates & join.is_enough(overlaps, sizes[left, None], sizes[right])
+    rows, columns = np.nonzero(is_link)
     return left[rows], right[columns]
 
 
