@@ -6,6 +6,8 @@ and null ids sort last. Repeated rows pass the quality stage alike and leave eit
 stage as one. No documents in means none out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ebbwatch.llm.jaccard import drop_near_copies
 from ebbwatch.llm.quality import drop_low_quality, fit_quality_model
 from ebbwatch.llm.queries import is_held_out, read_table
 from ebbwatch.llm.tokenizer import Tokenizer
-from ebbwatch.session import new_workspace
+from ebbwatch.session import build_session, new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +69,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
