@@ -72,6 +72,15 @@ def test_a_widely_leaked_item_is_found_but_a_shared_template_is_no_leak(spark):
     assert rows_of(kept, "doc_id", "text") == innocent
 
 
+def test_a_short_excerpt_is_found_wherever_it_lies_in_a_long_item(spark):
+    items = [(start, prose(start, 300)) for start in range(0, 288, 7)]
+    excerpts = [(start, " ".join(text.split()[start : start + 13])) for start, text in items]
+
+    leaks = find_leaks(documents_of(spark, excerpts), benchmark_of(spark, items))
+
+    assert rows_of(leaks, "doc_id", "item_id") == [(start, start) for start, _ in items]
+
+
 def test_odd_rows_on_both_sides(spark):
     texts = [text for _, text in ODD_DOCUMENTS]
     end_of_long = " ".join(texts[8].split()[-20:])
