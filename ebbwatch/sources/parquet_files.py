@@ -47,9 +47,11 @@ class ParquetFiles:
 
         A file is intact if it yields, with all columns decoded, as many rows as its footer states.
         """
-        listed = self._reader().format("binaryFile").load(self.paths).select(_FILE)
-        stated = self._count_rows(self._read_leniently(StructType()))
-        damaged = self._without_footer(sorted({name for (name,) in listed.collect()} - set(stated)))
+        footers = self._read_leniently(StructType())
+        # The listing spells a URI without a host differently from the rows' metadata.
+        listed = {name.replace(":///", ":/", 1) for name in footers.inputFiles()}
+        stated = self._count_rows(footers)
+        damaged = self._without_footer(sorted(listed.difference(stated)))
 
         intact, tried, pending = [], [], set(stated)
         common = self.common_layout()

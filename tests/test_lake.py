@@ -34,6 +34,7 @@ def damaged(spark, tmp_path: Path) -> EventLake:
     whole = (tmp_path / "d=2025-03-02/part-0.parquet").read_bytes()
     (tmp_path / "d=2025-03-02/notes.txt").write_text("not data")
     (tmp_path / "d=2025-03-04/cut-short.parquet").write_bytes(whole[:-20])
+    (tmp_path / "d=2025-03-04/no-bytes.parquet").touch()
     (tmp_path / "d=2025-03-05/junk.parquet").write_text("junk outside the range")
     write_table(tmp_path / "d=2025-03-02/no-rows.parquet", [], LAKE_EVENTS[:-1])
     return EventLake(spark, str(tmp_path))
@@ -47,7 +48,7 @@ def test_a_tolerant_scan_reads_around_the_damage(damaged):
 def test_faults_in_the_range_are_reported(damaged):
     faults = damaged.find_faults(FIRST, LAST)
     assert faults.missing_dates == (on("2025-03-03"),)
-    assert [Path(path).name for path in faults.unreadable_files] == ["cut-short.parquet"]
+    assert [Path(path).stem for path in faults.unreadable_files] == ["cut-short", "no-bytes"]
 
 
 def test_a_strict_scan_fails_only_on_damage_in_its_range(damaged):
