@@ -5,16 +5,17 @@ the middle of a pre-token is split wrongly at first. But the pattern never looks
 first boundary that it shares with the chunk before it, it is split just as the whole text would
 be. The chunks are stitched at those boundaries, and then each piece is encoded.
 
-A text that fits one chunk has no seams, and is encoded where it lies without a shuffle.
+Only the chunks of long texts are worth a shuffle. The others take the same steps where they lie.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,75 +27,42 @@ from ebbwatch.llm.tokenizer import Tokenizer
 # A boundary this close to a chunk's end may be there only because the text was cut off.
 _LOOKAHEAD_CHARS = 4
 
-_CHUNKS = f"{DOCUMENT_KEY_SCHEMA}, start long, text string"
+_CHUNK_KEY = f"{DOCUMENT_KEY_SCHEMA}, start long"
 _ENCODED = "doc_no long, ids array<int>"
 
 
-class _Chunk(NamedTuple):
-    """Part of a text with its pre-token boundaries, in characters from the start of the whole."""
+@dataclass(frozen=True)
+class Chunking:
+    """Chunks have ``chars`` characters, and each repeats the last ``overlap`` of the one before.
 
-    start: int
-    text: str
-    boundaries: np.ndarray
+    The chunks of a text of more than ``spread_bytes`` are dealt out to many tasks. None of these
+    settings changes any id.
+    """
+
+    chars: int = 4096
+    overlap: int = 64
+    spread_bytes: int = 2**16
 
-    def pieces(self, end: int) -> list[str]:
-        cuts = self.boundaries[self.boundaries <= end] - self.start
-        return [self.text[left:right] for left, right in pairwise(cuts.tolist())]
+    def __post_init__(self):
+        if not 0 <= self.overlap < self.chars:
+            raise ConfigurationError("Chunks must be longer than their overlap")
 
+    def cut(self, text: str) -> Iterator[tuple[int, str]]:
+        """Each chunk with its start. An empty text is one empty chunk."""
+        for start in range(0, max(len(text) - self.overlap, 1), self.chars - self.overlap):
+            yield start, text[start : start + self.chars]
 
-def encode(
-    docs: DataFrame, tokenizer: Tokenizer, chunk_chars: int = 65_536, overlap_chars: int = 256
-) -> DataFrame:
+
+def encode(docs: DataFrame, tokenizer: Tokenizer, chunking: Chunking = Chunking()) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of every row, repeated rows included.
 
-    A null or empty text has no ids, and the spelling of a special token is ordinary text. The
-    result does not depend on the size or the overlap of the chunks.
+    A null or empty text has no ids, and the spelling of a special token is ordinary text.
     """
-    if not 0 <= overlap_chars < chunk_chars:
-        raise ConfigurationError("Chunks must be longer than their overlap")
     shared = broadcast_with_code(docs.sparkSession, tokenizer)
-
-    def encode_whole(block: pa.RecordBatch) -> dict:
-        ids = shared.value.encode_pieces(map(shared.value.split, block["text"].to_pylist()))
-        return {"doc_no": block["doc_no"], "ids": list_array(ids)}
-
-    def cut(block: pa.RecordBatch) -> dict:
-        chunks = [
-            (row, start, text[start : start + chunk_chars])
-            for row, text in enumerate(block["text"].to_pylist())
-            for start in range(0, len(text) - overlap_chars, chunk_chars - overlap_chars)
-        ]
-        rows, starts, texts = zip(*chunks)
-        return {**columns_of(block, DOCUMENT_KEY, rows), "start": starts, "text": texts}
-
-    def pretokenise(block: pa.RecordBatch) -> dict:
-        lengths = [list(map(len, shared.value.split(text))) for text in block["text"].to_pylist()]
-        return {**columns_of(block, block.schema.names), "piece_lengths": lengths}
-
-    def stitch_and_encode(chunks: pa.Table) -> pa.Table:
-        # A repeated row brings each of its chunks once more.
-        starts, rows = np.unique(chunks["start"].to_numpy(), return_index=True)
-        texts, lengths = chunks["text"].take(rows), chunks["piece_lengths"].take(rows)
-        in_order = (
-            _Chunk(start, text.as_py(), start + offsets_of(pieces.values.to_numpy()))
-            for start, text, pieces in zip(starts, texts, lengths)
-        )
-        stitched = _stitch(in_order, shared.value)
-        ids = np.concatenate([shared.value.encode_pieces([pieces])[0] for pieces in stitched])
-        copies = len(chunks) // len(rows)
-        return pa.table({"doc_no": chunks["doc_no"][:copies], "ids": list_array([ids] * copies)})
-
-    texts = keyed_texts(docs)
-    # Bytes are counted without reading the text, which settles it for most rows.
-    fits_one_chunk = (F.octet_length("text") <= chunk_chars) | (F.length("text") <= chunk_chars)
-    chunks = map_blocks(texts.where(~fits_one_chunk), cut, _CHUNKS).repartition("doc_no", "start")
-    stitched = (
-        map_blocks(chunks, pretokenise, f"{_CHUNKS}, piece_lengths array<int>")
-        .groupBy(DOCUMENT_KEY)
-        .applyInArrow(stitch_and_encode, _ENCODED)
-    )
-    encoded = map_blocks(texts.where(fits_one_chunk), encode_whole, _ENCODED).union(stitched)
-    return encoded.select(doc_id_of().alias("doc_id"), "ids")
+    texts, is_long = keyed_texts(docs), F.octet_length("text") > chunking.spread_bytes
+    in_place = _encode_in_place(texts.where(~is_long), shared, chunking)
+    spread_out = _encode_spread_out(texts.where(is_long), shared, chunking)
+    return in_place.union(spread_out).select(doc_id_of().alias("doc_id"), "ids")
 
 
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
@@ -115,21 +83,57 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     return concatenate(ids)
 
 
-def _stitch(chunks: Iterable[_Chunk], tokenizer: Tokenizer) -> Iterator[list[str]]:
-    """The pre-tokens of the whole text, a chunk's worth at a time."""
-    chunks = iter(chunks)
-    current = next(chunks)
-    for following in chunks:
-        first, end = current.boundaries[[0, -1]]
-        trusted = current.boundaries[current.boundaries <= max(first, end - _LOOKAHEAD_CHARS)]
-        agreed = np.intersect1d(trusted, following.boundaries, assume_unique=True)
-        seam = agreed[0] if len(agreed) else trusted[-1]
-        yield current.pieces(seam)
+def _encode_in_place(texts: DataFrame, tokenizer: Broadcast, chunking: Chunking) -> DataFrame:
+    def pieces_of(text: str) -> list[str]:
+        chunks = ((start, tokenizer.value.split(chunk)) for start, chunk in chunking.cut(text))
+        return list(chain.from_iterable(_stitch(chunks, tokenizer.value)))
+
+    def encode_block(block: pa.RecordBatch) -> dict:
+        ids = tokenizer.value.encode_pieces(map(pieces_of, block["text"].to_pylist()))
+        return {"doc_no": block["doc_no"], "ids": list_array(ids)}
+
+    return map_blocks(texts, encode_block, _ENCODED)
+
+
+def _encode_spread_out(texts: DataFrame, tokenizer: Broadcast, chunking: Chunking) -> DataFrame:
+    def cut(block: pa.RecordBatch) -> dict:
+        each_text = enumerate(map(chunking.cut, block["text"].to_pylist()))
+        rows, starts, chunks = zip(*((row, *chunk) for row, own in each_text for chunk in own))
+        return {**columns_of(block, DOCUMENT_KEY, rows), "start": starts, "text": chunks}
+
+    def pretokenise(block: pa.RecordBatch) -> dict:
+        pieces = list(map(tokenizer.value.split, block["text"].to_pylist()))
+        return {**columns_of(block, [*DOCUMENT_KEY, "start"]), "pieces": pieces}
+
+    def stitch_and_encode(chunks: pa.Table) -> pa.Table:
+        # A repeated row brings each of its chunks once more.
+        starts, rows = np.unique(chunks["start"].to_numpy(), return_index=True)
+        in_order = zip(starts, (chunks["pieces"][row].as_py() for row in rows))
+        stitched = _stitch(in_order, tokenizer.value)
+        ids = np.concatenate([tokenizer.value.encode_pieces([pieces])[0] for pieces in stitched])
+        copies = len(chunks) // len(rows)
+        return pa.table({"doc_no": chunks["doc_no"][:copies], "ids": list_array([ids] * copies)})
+
+    chunks = map_blocks(texts, cut, f"{_CHUNK_KEY}, text string").repartition("doc_no", "start")
+    split = map_blocks(chunks, pretokenise, f"{_CHUNK_KEY}, pieces array<string>")
+    return split.groupBy(DOCUMENT_KEY).applyInArrow(stitch_and_encode, _ENCODED)
+
+
+def _stitch(chunks: Iterator[tuple[int, list[str]]], tokenizer: Tokenizer) -> Iterator[list[str]]:
+    """From each chunk's start and pre-tokens, those of the whole text, chunk by chunk."""
+    start, pieces = next(chunks)
+    for next_start, next_pieces in chunks:
+        boundaries = start + offsets_of(list(map(len, pieces)))
+        next_boundaries = next_start + offsets_of(list(map(len, next_pieces)))
+        trusted = boundaries[boundaries <= max(start, boundaries[-1] - _LOOKAHEAD_CHARS)]
+        agreed, here, there = np.intersect1d(trusted, next_boundaries, True, return_indices=True)
+        seam = here[0] if len(agreed) else len(trusted) - 1
+        yield pieces[:seam]
+        start = boundaries[seam]
         if len(agreed):
-            later = following.boundaries[following.boundaries >= seam]
-            current = following._replace(boundaries=later)
+            pieces = next_pieces[there[0] :]
         else:
             # A pre-token outlasts the overlap: split again from the last boundary that is sure.
-            text = current.text[seam - current.start :] + following.text[end - following.start :]
-            current = _Chunk(seam, text, seam + offsets_of(list(map(len, tokenizer.split(text)))))
-    yield current.pieces(current.boundaries[-1])
+            beyond = "".join(next_pieces)[boundaries[-1] - next_start :]
+            pieces = tokenizer.split("".join(pieces[seam:]) + beyond)
+    yield pieces

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ebbwatch.errors import ConfigurationError
-from ebbwatch.llm.bpe import decode, encode
+from ebbwatch.llm.bpe import Chunking, decode, encode
 from ebbwatch.llm.tokenizer import Tokenizer
 from tests.llm.support import ODD_DOCUMENTS, documents_of, in_order, table_of
 from tests.support import rows_of
@@ -28,16 +28,16 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(90))) for _ in range(80)]
     rows = list(enumerate([*texts, "x" * 300 + " y", " " * 200 + "z", "'ll" * 70]))
 
-    encoded = encode(documents_of(spark, rows), tokenizer, chunk_chars, overlap_chars)
+    encoded = encode(documents_of(spark, rows), tokenizer, Chunking(chunk_chars, overlap_chars, 80))
 
     assert rows_of(encoded) == [(doc_id, expected_ids(text)) for doc_id, text in rows]
 
 
-@pytest.mark.parametrize("chunk_chars", [300, 65_536])
-def test_odd_rows_survive_the_round_trip(spark, tokenizer, expected_ids, chunk_chars):
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(300, 32, spread_bytes=-1)])
+def test_odd_rows_survive_the_round_trip(spark, tokenizer, expected_ids, chunking):
     rows = [*ODD_DOCUMENTS, (1, "<|endoftext|>"), (2, "ab" * 5000)]
 
-    encoded = encode(documents_of(spark, rows), tokenizer, chunk_chars, 32)
+    encoded = encode(documents_of(spark, rows), tokenizer, chunking)
 
     assert rows_of(encoded.select("*", decode("ids", tokenizer))) == in_order(
         (doc_id, expected_ids(text or ""), (text or "").encode()) for doc_id, text in rows
