@@ -48,7 +48,9 @@ GENERATORS = (
     Generator(IP, False, r"(?<![0-9A-Za-z:])[0-9A-Fa-f]{1,4}+(?:::?[0-9A-Fa-f]{1,4}+){1,7}+", ":"),
     Generator(CARD, False, r"[0-9](?:[ .-]?[0-9]){12,}+", _DIGITS),
     Generator(CARD, False, r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])", _DIGITS),
+    Generator(CARD, False, r"(?<![0-9])[0-9]{14,19}+(?![0-9])", _DIGITS),
     Generator(PHONE, False, r"\(?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+", _DIGITS),
+    Generator(PHONE, False, r"(?:\+[0-9]{1,3} ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", "("),
 )
 
 # Words that announce each kind, and words that announce a number that is not personal.

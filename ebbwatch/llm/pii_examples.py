@@ -1,7 +1,8 @@
 """Made-up annotated sentences, to train a detector where nobody has annotated real ones.
 
-In a template, ``#`` stands for a digit, ``%`` for a hexadecimal digit, ``?`` for a letter and ``!``
-for the digit that makes a card number pass its check.
+In a template, ``#`` stands for a digit, ``%`` for a hexadecimal digit and ``?`` for a letter. ``!``
+is a card number's right check digit, and ``~`` a wrong one. What follows a ``|`` is a neighbouring
+number, and no part of the value.
 """
 
 import string
@@ -22,12 +23,25 @@ _EVIDENT = {
         "??????? @ ??????.??",
     ),
     IP: ("2001:%%%:%%%%:%:%%%%:%%%%:%%%:%%%%", "2a0#:%%%%::%%%", "fe80::%%%%:%%%:%%%%:%%%%"),
-    CARD: ("37## ###### ####!", "34############!", "4###.####.####.###!", "5### #### #### ###!"),
-    PHONE: ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####"),
+    CARD: (
+        "37## ###### ####!",
+        "34############!",
+        "4##############!",
+        "4###.####.####.###!",
+        "5### #### #### ###!| 0# 20##",
+    ),
+    PHONE: (
+        "(###) ###-####",
+        "+# (###) ###-####| ##########",
+        "###-###-####",
+        "###.###.####",
+        "0# ## ## ## ##",
+        "0## #### ####",
+    ),
 }
 # Spellings that are personal data only after a cue.
 _AMBIGUOUS = {
-    CARD: ("4###############", "5### #### #### ####", "4###-####-####-####"),
+    CARD: ("4##############~", "5### #### #### ###~", "4###-####-####-###~"),
     PHONE: ("##########", "###-####", "### ### ###", "0###/#######", "###########"),
 }
 # Dates, times, amounts, book numbers, hardware addresses and checksums, which never are.
@@ -79,7 +93,8 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         "id",
         form[0].alias("group"),
         form[1].alias("kind"),
-        fill(form[2], "value").alias("value"),
+        fill(F.split_part(form[2], F.lit("|"), F.lit(1)), "value").alias("value"),
+        F.split_part(form[2], F.lit("|"), F.lit(2)).alias("neighbour"),
         draw(one_of(["none", "none", "cue", "counter"]), "context").alias("context"),
     )
 
@@ -91,13 +106,15 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         .otherwise("??????")
     )
     link = draw(one_of([" ", ": ", " ?? ", " ?????? ?? "]), "link")
-    check_digit = F.pmod(-luhn_sum(F.translate(value, "!", "0")), F.lit(10)).cast("string")
+    tail = draw(one_of([".", ", ????", " ??? ?????", "\n??"]), "tail")
+    lacking = value.contains("~").cast("int") - luhn_sum(F.translate(value, "!~", "00"))
+    check_digit = F.coalesce(F.pmod(lacking, F.lit(10)).cast("string"), F.lit(""))
     overruled = (context == "counter") & kind.isin(CARD, PHONE)
     parts = drawn.select(
         "kind",
         fill(F.concat(F.lit("???? ??? "), word, link), "lead").alias("lead"),
-        F.replace(value, F.lit("!"), F.coalesce(check_digit, F.lit(""))).alias("value"),
-        fill(draw(one_of([".", ", ????", " ??? ?????", "\n??"]), "tail"), "tail").alias("tail"),
+        F.regexp_replace(value, "[!~]", check_digit).alias("value"),
+        fill(F.concat("neighbour", tail), "tail").alias("tail"),
         F.when(group == "evident", ~overruled)
         .otherwise((group == "ambiguous") & (context == "cue"))
         .alias("is_personal"),

@@ -60,6 +60,7 @@ def test_format_and_context_decide_about_other_spellings(spark, detector):
         "it is (212) 555-0142, thanks": "it is <PHONE>, thanks",
         "please call 2125550142 today": "please call <PHONE> today",
         "paid with 3782 822463 10005.": "paid with <CARD>.",
+        "to +1 (212) 555-0142 4242424242424242 now": "to <PHONE> <CARD> now",
         "seen from 2001:db8:85a3:0:1319:8a2e:370:7348 twice": "seen from <IP> twice",
     }
     harmless = [
