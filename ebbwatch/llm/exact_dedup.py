@@ -69,11 +69,13 @@ class DigestIndex:
         ties = Window.partitionBy("digest", "doc_no").orderBy("text_hash")
         rows = stored(digests.withColumn("wins_tie", F.row_number().over(ties) == 1), "digests")
 
-        groups = rows.groupBy("digest")
-        self.unseen(groups.agg(F.min("doc_no").alias("keep_no"))).write.insertInto(self._table)
+        # Unless the groups are stored, Catalyst joins first and sends all copies to one task.
+        summary = F.min("doc_no").alias("keep_no"), F.count("*").alias("group_size")
+        groups = stored(rows.groupBy("digest").agg(*summary), "digest-groups")
+        self.unseen(groups.drop("group_size")).write.insertInto(self._table)
 
-        # Once stored, the groups are a plain side of the join, so Spark can split a hot digest.
-        sizes = groups.agg(F.count("*").alias("group_size")).repartition(self.buckets, "digest")
+        # Once stored, the keepers are a plain side of the join, so Spark can split a hot digest.
+        sizes = groups.drop("keep_no").repartition(self.buckets, "digest")
         keepers = stored(sizes.join(self.entries().hint("merge"), "digest"), "keepers")
         return rows.join(keepers, "digest").select(
             doc_id_of().alias("doc_id"),
