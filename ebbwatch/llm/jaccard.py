@@ -189,7 +189,7 @@ def _shared_postings(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     group = Window.partitionBy("group")
     return (
         postings.join(stored(shared, "shared-shingles"), "shingle")
-        .withColumn("cell", F.max(F.struct("count", "shingle")).over(group)["shingle"])
+        .withColumn("cell", F.max(F.struct("count", "shingle")).over(group))
         .withColumn("shared", F.count("*").over(group))
         .where(join.prefixes_agree(F.col("shared"), F.col("size")))
         .select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"), "cell")
@@ -213,10 +213,27 @@ def _neighbouring_cells(postings: DataFrame, join: JaccardJoin) -> DataFrame:
     )
 
 
+def _merge_cells(postings: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """The groups' cells and the cells' neighbours, once each has joined its greatest neighbour.
+
+    Copies of copies drift into many small cells. Each would need its own copy of the large ones.
+    """
+    neighbours = stored(_neighbouring_cells(postings, join), "neighbouring-cells")
+    hosts = neighbours.groupBy("cell").agg(F.greatest("cell", F.max("other")).alias("host"))
+    hosts = stored(hosts, "host-cells")
+    homes = postings.select("group", "cell").distinct().join(hosts, "cell", "left")
+    hosted = neighbours.join(hosts, "cell").join(hosts.toDF("other", "other_host"), "other")
+    pairs = hosted.where(F.col("host") != F.col("other_host")).select("host", "other_host")
+    cell = F.coalesce("host", "cell").alias("cell")
+    return homes.select("group", cell), pairs.toDF("cell", "other").distinct()
+
+
 def _place_in_blocks(members: DataFrame, postings: DataFrame, join: JaccardJoin) -> DataFrame:
     """A row for each member and cell that it must meet, with the ``block`` of the member."""
-    housed = members.join(postings.select("group", "cell").distinct(), "group", "left")
-    housed = housed.withColumn("cell", F.coalesce("cell", "group"))
+    homes, neighbours = _merge_cells(postings, join)
+    own_cell = F.struct(F.lit(1).cast("long").alias("count"), F.col("group").alias("shingle"))
+    housed = members.join(homes, "group", "left").withColumn("cell", F.coalesce("cell", own_cell))
+    housed = stored(housed, "housed-members")
     blocks = F.ceil(F.sum(F.col("size") + _MEMBER_WEIGHT) / join.block_shingles)
     cells = housed.groupBy("cell").agg(
         F.least(blocks, F.count("*")).alias("blocks"), F.count("*").alias("members")
@@ -224,8 +241,7 @@ def _place_in_blocks(members: DataFrame, postings: DataFrame, join: JaccardJoin)
     cells = stored(cells, "cells")
     crowded = cells.where(F.col("members") > 1).select("cell", F.col("cell").alias("other"))
     meetings = (
-        _neighbouring_cells(postings, join)
-        .union(crowded)
+        neighbours.union(crowded)
         .join(cells.select("cell", "blocks"), "cell")
         .join(cells.select("cell", "blocks").toDF("other", "other_blocks"), "other")
     )
