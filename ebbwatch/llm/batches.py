@@ -15,11 +15,21 @@ from pyspark.sql.types import StructType
 # Small enough that the arrays derived from a block stay in the processor's cache.
 BLOCK_BYTES = 2**18
 
+# Spark's default is 64 MiB, which the JVM and each Python worker of a task hold several times over.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DEFAULT_ARROW_BATCH_BYTES = 2 * 2**20
+
 
 def map_blocks(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Mapping], schema: str
 ) -> DataFrame:
-    """Apply ``work``, which returns columns by name, to blocks of rows that have a ``text``."""
+    """Apply ``work``, which returns columns by name, to blocks of rows that have a ``text``.
+
+    A session that has not chosen a size for its Arrow batches is given a small one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, _DEFAULT_ARROW_BATCH_BYTES)
     arrow_schema = arrow_schema_of(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
