@@ -54,7 +54,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         rules.select(_key(_reversed("host"), "path"), precedence.alias("value")),
     )
     winners = fitting.groupBy("row.host", "row.path").agg(F.max("value").alias("winner"))
-    return located.join(stored(winners, "url-verdicts"), ["host", "path"], "left").select(
+    # URLs compress so well that their file size would tempt Spark into a large broadcast.
+    winners = stored(winners, "url-verdicts").hint("merge")
+    return located.join(winners, ["host", "path"], "left").select(
         *located.columns,
         "winner.rule",
         F.coalesce("winner.verdict", F.lit(default)).alias("verdict"),
