@@ -9,7 +9,7 @@ that it may repeat. No task needs more than a section, however long a conversati
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import ConfigurationError
 from ebbwatch.llm.batches import arrow_schema_of, broadcast_with_code, offsets_of
-from ebbwatch.llm.chat_template import MARKERS, SYSTEM, Turn, escape, parse, render, unescape
+from ebbwatch.llm.chat_template import MARKERS, SYSTEM, escape, parse, render, unescape
 from ebbwatch.llm.documents import stored, text_or_empty
 from ebbwatch.llm.tokenizer import Tokenizer
 from ebbwatch.operators.bloom import BloomFilter
@@ -30,7 +30,7 @@ _WINDOWS = """conv_id long, first_turn long, n_repeated int, text string,
     loss_spans array<struct<start int, end int>>, n_tokens long, over_budget boolean"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
-_ROWS_AT_ONCE = 128
+_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -65,23 +65,15 @@ def format_conversations(
     """
     shared = broadcast_with_code(turns.sparkSession, tokenizer)
 
-    def count_tokens(said: Sequence[Turn]) -> list[int]:
-        split = shared.value.split
-        pieces = (split(escape(role)) + split(escape(text)) for role, text in said)
-        return [len(MARKERS) + len(ids) for ids in shared.value.encode_pieces(pieces)]
+    def pieces_of(turn: dict) -> list[str]:
+        return shared.value.split(escape(turn["role"])) + shared.value.split(escape(turn["text"]))
 
     def format_sections(sections: Iterable[dict]) -> Iterator[tuple]:
-        for section in sections:
-            said = [(turn["role"], turn["text"]) for turn in section["turns"]]
-            numbers = [turn["turn_no"] for turn in section["turns"]]
-            costs = count_tokens(said)
-            has_system = numbers[0] == 0 and said[0][0] == SYSTEM
-            first_new = numbers.index(section["section_no"] * budget.section_turns)
-            for context, new in choose_windows(costs, first_new, has_system, budget):
-                text, spans = render([said[no] for no in (*context, *new)], len(context))
-                tokens = sum(costs[no] for no in (*context, *new))
-                place = section["conv_id"], numbers[new[0]], len(context)
-                yield *place, text, spans, tokens, tokens > budget.tokens
+        for some in _few_at_a_time(sections):
+            pieces = (pieces_of(turn) for section in some for turn in section["turns"])
+            costs = (len(MARKERS) + len(ids) for ids in shared.value.encode_pieces(pieces))
+            for section in some:
+                yield from _windows_of(section, list(islice(costs, len(section["turns"]))), budget)
 
     return _map_rows(_sections(turns, budget), format_sections, _WINDOWS)
 
@@ -133,6 +125,18 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     return _map_rows(in_order, digest, _DIGESTS)
 
 
+def _windows_of(section: dict, costs: Sequence[int], budget: WindowBudget) -> Iterator[tuple]:
+    said = [(turn["role"], turn["text"]) for turn in section["turns"]]
+    numbers = [turn["turn_no"] for turn in section["turns"]]
+    has_system = numbers[0] == 0 and said[0][0] == SYSTEM
+    first_new = numbers.index(section["section_no"] * budget.section_turns)
+    for context, new in choose_windows(costs, first_new, has_system, budget):
+        text, spans = render([said[no] for no in (*context, *new)], len(context))
+        tokens = sum(costs[no] for no in (*context, *new))
+        place = section["conv_id"], numbers[new[0]], len(context)
+        yield *place, text, spans, tokens, tokens > budget.tokens
+
+
 def _sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Each section's ``turns`` in order, numbered within the conversation."""
     turns = turns.select(
@@ -174,7 +178,9 @@ def _overlapping_sections(turns: DataFrame, order: list[str], budget: WindowBudg
     return placed.groupBy("conv_id", "section_no").agg(in_order.alias("turns"))
 
 
-def _map_rows(rows: DataFrame, work, schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, work: Callable[[Iterable[dict]], Iterator[tuple]], schema: str
+) -> DataFrame:
     """Stream each partition, as dictionaries, through a generator of result tuples."""
     row_type = pa.struct(arrow_schema_of(schema))
 
@@ -185,7 +191,13 @@ def _map_rows(rows: DataFrame, work, schema: str) -> DataFrame:
             for first in range(0, len(batch), _ROWS_AT_ONCE)
             for row in batch.slice(first, _ROWS_AT_ONCE).to_pylist()
         )
-        while some := list(islice(results, _ROWS_AT_ONCE)):
+        for some in _few_at_a_time(results):
             yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return rows.mapInArrow(run, schema)
+
+
+def _few_at_a_time(rows: Iterable) -> Iterator[list]:
+    rows = iter(rows)
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield some
