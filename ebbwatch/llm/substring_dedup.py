@@ -27,11 +27,13 @@ from ebbwatch.llm.batches import BLOCK_BYTES, columns_of, flat_bytes, map_blocks
 from ebbwatch.llm.documents import DOCUMENT_KEY, DOCUMENT_KEY_SCHEMA, doc_id_of, keyed_texts, stored
 from ebbwatch.llm.suffix_arrays import cut_segments, repeated_runs
 from ebbwatch.operators.bloom import BloomFilter
-from ebbwatch.session import union_all
+from ebbwatch.session import shuffle_partitions, union_all
 
 _PLACE = [*DOCUMENT_KEY, "start"]
 _SAME_SEGMENT = ["bucket", "content", "anchor", "length"]
-_SEGMENTS_PER_SORT = 2**14
+# The average number of segments that are sorted together lies between these.
+_FEWEST_PER_SORT = 2**9
+_MOST_PER_SORT = 2**14
 _PIECES_PER_SEGMENT = 6
 
 
@@ -150,14 +152,14 @@ def _repeated_spans(
         pieces = _cut_finer(rivals.where(~fits), fewer, search.min_length)
         yield from _repeated_spans(pieces, lambda rows: rows, fewer, search)
         rivals = rivals.where(fits)
-    yield _match_suffixes(rivals, math.ceil(total / _SEGMENTS_PER_SORT), search)
+    yield _match_suffixes(rivals, total, search)
 
 
 def _crowded_buckets(segments: DataFrame) -> DataFrame:
     return segments.groupBy("bucket").count().where(F.col("count") > 1)
 
 
-def _match_suffixes(segments: DataFrame, sort_count: int, search: RepeatSearch) -> DataFrame:
+def _match_suffixes(segments: DataFrame, segment_count: int, search: RepeatSearch) -> DataFrame:
     """Sort the suffixes of whole buckets, many at a time, and report their repeated windows."""
 
     def match(some: pa.Table) -> pa.Table:
@@ -170,6 +172,8 @@ def _match_suffixes(segments: DataFrame, sort_count: int, search: RepeatSearch)
         spans = {"start": skipped + starts, "end": skipped + ends}
         return pa.table({**columns_of(some, DOCUMENT_KEY, rows), **spans})
 
+    busy_tasks = min(shuffle_partitions(segments.sparkSession), segment_count // _FEWEST_PER_SORT)
+    sort_count = max(busy_tasks, math.ceil(segment_count / _MOST_PER_SORT))
     sort_no = F.pmod("bucket", F.lit(sort_count)).alias("sort_no")
     sorts = segments.select(sort_no, *_PLACE, "content", "anchor").groupBy("sort_no")
     return sorts.applyInArrow(match, f"{DOCUMENT_KEY_SCHEMA}, start long, end long")
