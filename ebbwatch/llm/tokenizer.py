@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterable, Mapping
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import regex
+import tiktoken
 
 from ebbwatch.errors import ConfigurationError, ModelTooLargeError
 from ebbwatch.llm.batches import offsets_of
@@ -23,6 +25,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_VOCABULARY_BYTES = 16 * 2**20
 _REMEMBERED_BYTES = 3 * 2**20
 _SHORT_PIECE_BYTES = 24
+_NEVER_ASSIGNED = "\U0010ffff"
 
 
 class Tokenizer:
@@ -31,7 +34,8 @@ class Tokenizer:
     A pre-token that is no token starts as single bytes, and the leftmost lowest-ranked pair of
     neighbours is joined for as long as there is one.
 
-    The matches of ``pattern`` must cover any text without gaps and must not look behind.
+    The matches of ``pattern`` must cover any text without gaps and must not look behind. Its
+    character classes mean what they mean to tiktoken, whose Unicode version may be an older one.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -43,6 +47,7 @@ class Tokenizer:
             raise ConfigurationError("Ranks must run from 0 without gaps")
         self.tokens = sorted(ranks, key=ranks.get)
         self._pattern = regex.compile(pattern)
+        self._stand_ins = dict.fromkeys(_recent_characters(), _NEVER_ASSIGNED)
         self._ranks = dict(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         pair_ids = {-1: -1} | {
@@ -64,7 +69,10 @@ class Tokenizer:
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text. No token reaches from one into the next."""
-        return self._pattern.findall(text, concurrent=False)
+        if text.isascii() or self._stand_ins.keys().isdisjoint(text):
+            return self._pattern.findall(text, concurrent=False)
+        pieces = self._pattern.findall("".join(map(self._stand_ins.get, text, text)))
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
     def encode_pieces(self, texts: Iterable[list[str]]) -> list[np.ndarray]:
         """The ids of several texts, each given as its pre-tokens."""
@@ -111,6 +119,16 @@ class Tokenizer:
         return np.where(self._pairs[at] == pairs, self._pair_ids[at], len(self.tokens))
 
 
+def _recent_characters() -> set[str]:
+    """The letters, marks and digits that ``regex`` knows, and tiktoken takes for unassigned."""
+    word_character = r"[\p{L}\p{M}\p{N}]"
+    known = regex.findall(word_character, "".join(map(chr, range(sys.maxunicode + 1))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("", pat_str=word_character, mergeable_ranks=ranks, special_tokens={})
+    # What the pattern does not match is left out of the encoding.
+    return set(known).difference(probe.decode(probe.encode_ordinary("".join(known))))
+
+
 def _merge_alone(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one piece. A heap of pairs keeps the time near linear, however long it is."""
     rank_of, size = ranks.get, len(piece)

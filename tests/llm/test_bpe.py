@@ -1,4 +1,5 @@
 import random
+import sys
 
 import pytest
 from hypothesis import given, settings
@@ -11,15 +12,23 @@ from tests.llm.support import ODD_DOCUMENTS, documents_of, in_order, table_of
 from tests.support import rows_of
 
 # What makes the pattern hard to resume: contractions, runs of white space and changes of class.
-FRAGMENTS = [*"'s \né😀\u00a0\x1c", "ll", "'re", "   ", "\r\n", "42", "!?"]
+FRAGMENTS = [*"'s \né😀\u00a0\x1c\u0558\U00011de0", "ll", "'re", "   ", "\r\n", "42", "!?"]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab -=", max_size=300))
+@given(st.text() | st.text("ab -=", max_size=300))
 def test_pieces_merge_as_in_tiktoken(tokenizer, expected_ids, text):
     assert tokenizer.encode_pieces([tokenizer.split(text)])[0].tolist() == expected_ids(text)
 
 
+def test_every_character_is_classed_as_in_tiktoken(tokenizer, expected_ids):
+    # The apostrophe starts a contraction after a letter or digit, and clings to any other sign.
+    code_points = [*range(0xD800), *range(0xE000, 0x40000), sys.maxunicode]
+    text = "".join(f"{chr(code_point)}'s" for code_point in code_points)
+
+    assert tokenizer.encode_pieces([tokenizer.split(text)])[0].tolist() == expected_ids(text)
+
+
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(1, 0), (9, 8), (16, 6), (40, 12)])
 def test_stitched_chunks_give_the_ids_of_the_whole_text(
     spark, tokenizer, expected_ids, chunk_chars, overlap_chars
