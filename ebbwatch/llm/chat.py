@@ -9,6 +9,7 @@ that it may repeat. No task needs more than a section, however long a conversati
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
@@ -26,10 +27,11 @@ from ebbwatch.llm.tokenizer import Tokenizer
 from ebbwatch.operators.bloom import BloomFilter
 from ebbwatch.operators.ordering import row_count, running_in_ranges
 
-_WINDOWS = """conv_id long, first_turn long, n_repeated int, text string,
-    loss_spans array<struct<start int, end int>>, n_tokens long, over_budget boolean"""
+_WINDOWS = """conv_id long, conv_turns long, first_turn long, n_repeated int, n_new int,
+    text string, loss_spans array<struct<start int, end int>>, n_tokens long, over_budget boolean"""
 _DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_windows long"""
+_WINDOWS_OR_DIGESTS = f"conv_id long, window struct<{_WINDOWS}>, digests struct<{_DIGESTS}>"
 _ROWS_AT_ONCE = 64
 
 
@@ -57,8 +59,9 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one row per window.
 
     A window has its ``text``, the character ``loss_spans`` to train on, and ``n_tokens``. Its first
-    ``n_repeated`` turns are context, and the next is number ``first_turn`` of the conversation. A
-    turn that does not fit beside the system turn is not cut; its window is marked ``over_budget``.
+    ``n_repeated`` turns are context. The other ``n_new`` start at number ``first_turn`` of the
+    conversation's ``conv_turns``. A turn that does not fit beside the system turn is not cut; its
+    window is marked ``over_budget``.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
     empty, a repeated row is one more turn, and rows with a null ``conv_id`` form one conversation.
@@ -100,29 +103,44 @@ def digest_windows(windows: DataFrame) -> DataFrame:
 
     Returns ``n_turns``, ``turns_sha256`` (over role, newline, text, newline of each turn),
     ``loss_chars`` and ``loss_sha256`` (over the unescaped text under the loss spans),
-    ``formatted_chars`` and ``n_windows``. A digest is sequential, so a conversation's windows
-    stream through one task, which holds only a few of them at a time.
+    ``formatted_chars`` and ``n_windows``.
+
+    A conversation whose windows lie side by side is read where it is, and only its digests are
+    shuffled. A digest is sequential, so any other conversation streams through one task, which
+    holds only a few of its windows at a time.
     """
 
-    def digest(rows: Iterable[dict]) -> Iterator[tuple]:
-        for conv_id, its_windows in groupby(rows, itemgetter("conv_id")):
-            said, trained = hashlib.sha256(), hashlib.sha256()
-            turn_count = loss_chars = formatted_chars = window_count = 0
-            for window in its_windows:
-                for role, text in parse(window["text"])[window["n_repeated"] :]:
-                    said.update(f"{role}\n{text}\n".encode())
-                    turn_count += 1
-                for span in window["loss_spans"]:
-                    target = unescape(window["text"][span["start"] : span["end"]])
-                    trained.update(target.encode())
-                    loss_chars += len(target)
-                formatted_chars += len(window["text"])
-                window_count += 1
-            digests = said.hexdigest(), loss_chars, trained.hexdigest()
-            yield conv_id, turn_count, *digests, formatted_chars, window_count
-
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_rows(in_order, digest, _DIGESTS)
+    def digest_adjacent(rows: Iterable[dict]) -> Iterator[tuple]:
+        for conv_id, adjacent in groupby(rows, itemgetter("conv_id")):
+            for some in _few_at_a_time(adjacent):
+                if sum(window["n_new"] for window in some) == some[0]["conv_turns"]:
+                    some.sort(key=itemgetter("first_turn"))
+                    yield conv_id, None, _digest(conv_id, some)
+                else:
+                    yield from ((conv_id, window, None) for window in some)
+
+    def digest_gathered(rows: Iterable[dict]) -> Iterator[dict]:
+        for (conv_id, digests), parts in groupby(rows, itemgetter("conv_id", "digests")):
+            yield digests or _digest(conv_id, (part["window"] for part in parts))
+
+    parts = _map_rows(windows, digest_adjacent, _WINDOWS_OR_DIGESTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_rows(in_order, digest_gathered, _DIGESTS)
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
+    said, trained, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+    for window in windows:
+        formatted, spans = window["text"], window["loss_spans"]
+        turns = parse(formatted)[window["n_repeated"] :]
+        targets = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
+        said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        trained.update(targets.encode())
+        counts.update(
+            n_turns=len(turns), loss_chars=len(targets), formatted_chars=len(formatted), n_windows=1
+        )
+    digests = {"turns_sha256": said.hexdigest(), "loss_sha256": trained.hexdigest()}
+    return {"conv_id": conv_id, **counts, **digests}
 
 
 def _windows_of(section: dict, costs: Sequence[int], budget: WindowBudget) -> Iterator[tuple]:
@@ -133,7 +151,7 @@ def _windows_of(section: dict, costs: Sequence[int], budget: WindowBudget) -> It
     for context, new in choose_windows(costs, first_new, has_system, budget):
         text, spans = render([said[no] for no in (*context, *new)], len(context))
         tokens = sum(costs[no] for no in (*context, *new))
-        place = section["conv_id"], numbers[new[0]], len(context)
+        place = section["conv_id"], section["conv_turns"], numbers[new[0]], len(context), len(new)
         yield *place, text, spans, tokens, tokens > budget.tokens
 
 
@@ -163,7 +181,9 @@ def _single_sections(turns: DataFrame, order: list[str]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*order))),
         lambda turn, no: F.struct(no.cast("long").alias("turn_no"), turn["role"], turn["text"]),
     )
-    return turns.groupBy("conv_id").agg(F.lit(0).alias("section_no"), numbered.alias("turns"))
+    return turns.groupBy("conv_id").agg(
+        F.lit(0).alias("section_no"), F.count("*").alias("conv_turns"), numbered.alias("turns")
+    )
 
 
 def _overlapping_sections(turns: DataFrame, order: list[str], budget: WindowBudget) -> DataFrame:
@@ -175,13 +195,15 @@ def _overlapping_sections(turns: DataFrame, order: list[str], budget: WindowBudg
     sections = F.sequence(*(F.floor(no / budget.section_turns) for no in (turn_no, last_use)))
     in_order = F.sort_array(F.collect_list(F.struct(turn_no.alias("turn_no"), "role", "text")))
     placed = numbered.withColumn("section_no", F.explode(sections))
-    return placed.groupBy("conv_id", "section_no").agg(in_order.alias("turns"))
+    return placed.groupBy("conv_id", "section_no").agg(
+        F.max("n_overall").alias("conv_turns"), in_order.alias("turns")
+    )
 
 
 def _map_rows(
-    rows: DataFrame, work: Callable[[Iterable[dict]], Iterator[tuple]], schema: str
+    rows: DataFrame, work: Callable[[Iterable[dict]], Iterator[tuple | dict]], schema: str
 ) -> DataFrame:
-    """Stream each partition, as dictionaries, through a generator of result tuples."""
+    """Stream each partition, as dictionaries, through a generator of result rows."""
     row_type = pa.struct(arrow_schema_of(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

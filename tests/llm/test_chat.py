@@ -108,5 +108,18 @@ def test_odd_rows(spark, tokenizer, section_turns):
     assert rows_of(windows.where("over_budget"), "conv_id") == [(2,)]
 
 
+def test_windows_are_read_back_wherever_they_lie(spark, tokenizer):
+    rows = [
+        (length, no, "assistant", prose(length + no, 8))
+        for length in (1, 5, 150)
+        for no in range(length)
+    ]
+    windows = format_conversations(turns_of(spark, rows), tokenizer, WindowBudget(tokens=60))
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False)
+
+    for laid_out in (windows, backwards, windows.repartition(3, "first_turn")):
+        assert rows_of(digest_windows(laid_out), *READ_BACK) == digests_from_rows(rows)
+
+
 def test_no_turns_give_no_rows(spark, tokenizer):
     assert rows_of(digest_windows(format_conversations(turns_of(spark, []), tokenizer))) == []
