@@ -12,6 +12,11 @@ Thousands of near copies make millions of pairs, so pairs never become rows. Eac
 cells that may hold a pair of groups, cuts large cells into *blocks* of bounded size, and gives each
 pair of blocks to a task. The task takes steps 2 and 3 on matrices, and returns only link counts and
 a spanning forest. Shingles are compared by 64-bit hashes.
+
+The members of a large cell are first compared with its *core*, the shingles that most of them have,
+and sorted into *rings* by their distance from it. Two sets that are both close to the core must be
+similar, so the links between inner rings follow from the rings' sizes, at a linear cost. Only rings
+too far out for that proof meet block by block.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import ConfigurationError
@@ -47,6 +52,10 @@ _PREFIX_EXTENSION = 20
 # What a member weighs in a block beside its shingles. It bounds the members of a block.
 _MEMBER_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
+_RINGS = 4
+# A cell of fewer blocks would make more pairs of rings than it has pairs of blocks.
+_RINGED_BLOCKS = 3
+_CELL = "struct<count long, shingle long>"
 
 
 @dataclass(frozen=True)
@@ -81,6 +90,17 @@ class JaccardJoin:
         """Whether sets of these sizes link with this overlap; for arrays and for columns."""
         return 100 * overlap >= self.min_percent * (size + other_size - overlap)
 
+    def ring_no(self, shingles: np.ndarray, core: np.ndarray) -> int:
+        """A set's ring around a core, from 1. Sets whose rings add up to ``_RINGS`` at most link.
+
+        Their overlap is at least the core without what either lacks, and their union at most the
+        core with what either adds. A ring is the share of the resulting slack that one set uses up.
+        """
+        shared = len(np.intersect1d(shingles, core, assume_unique=True))
+        used = 100 * (len(core) - shared) + self.min_percent * (len(shingles) - shared)
+        slack = (100 - self.min_percent) * len(core)
+        return next((no for no in range(1, _RINGS) if used * _RINGS <= no * slack), _RINGS)
+
 
 def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``is_first``.
@@ -101,8 +121,14 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
         "members",
     )
     postings = stored(_shared_postings(profiles, join), "postings")
-    placements = stored(_place_in_blocks(members, postings, join), "placements")
-    forest = stored(_verify(texts, placements, join, commonness), "forest")
+    homes, neighbours = _merge_cells(postings, join)
+    housed = stored(_house(members, homes), "housed-members")
+    ringed = _assign_rings(texts, housed, join, commonness)
+    visits = ringed.join(stored(_meetings(ringed, neighbours, join), "meetings"), "ring")
+    visits = visits.select("node.*", "copies", "ring", _block_no(), "other", "is_sure")
+    visits, is_sure = stored(visits, "visits"), F.col("is_sure")
+    verified = _verify(_with_sets(texts, visits.where(~is_sure), join, commonness), join)
+    forest = stored(verified.union(_sure_links(visits.where(is_sure))), "forest")
 
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     connected = links.join(connected_components(forest), "node")
@@ -228,40 +254,110 @@ def _merge_cells(postings: DataFrame, join: JaccardJoin) -> tuple[DataFrame, Dat
     return homes.select("group", cell), pairs.toDF("cell", "other").distinct()
 
 
-def _place_in_blocks(members: DataFrame, postings: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A row for each member and cell that it must meet, with the ``block`` of the member."""
-    homes, neighbours = _merge_cells(postings, join)
+def _house(members: DataFrame, homes: DataFrame) -> DataFrame:
+    """The members with their ``cell``. A group without a home is a cell of its own."""
     own_cell = F.struct(F.lit(1).cast("long").alias("count"), F.col("group").alias("shingle"))
-    housed = members.join(homes, "group", "left").withColumn("cell", F.coalesce("cell", own_cell))
-    housed = stored(housed, "housed-members")
+    return members.join(homes, "group", "left").withColumn("cell", F.coalesce("cell", own_cell))
+
+
+def _block_count(join: JaccardJoin) -> Column:
+    """The aggregate that says into how many ``blocks`` some members are cut."""
     blocks = F.ceil(F.sum(F.col("size") + _MEMBER_WEIGHT) / join.block_shingles)
-    cells = housed.groupBy("cell").agg(
-        F.least(blocks, F.count("*")).alias("blocks"), F.count("*").alias("members")
-    )
-    cells = stored(cells, "cells")
-    crowded = cells.where(F.col("members") > 1).select("cell", F.col("cell").alias("other"))
-    meetings = (
-        neighbours.union(crowded)
-        .join(cells.select("cell", "blocks"), "cell")
-        .join(cells.select("cell", "blocks").toDF("other", "other_blocks"), "other")
+    return F.least(blocks, F.count("*")).alias("blocks")
+
+
+def _block_no() -> Column:
+    return F.pmod(F.xxhash64("digest"), F.col("blocks")).alias("block_no")
+
+
+def _assign_rings(
+    texts: DataFrame, housed: DataFrame, join: JaccardJoin, commonness: Broadcast
+) -> DataFrame:
+    """The members with their ``ring``. Those of small cells all lie in the outermost one.
+
+    A cell's core is what most members of its first block have. Any other would give the same links.
+    """
+
+    def find_core(members: pa.Table) -> pa.Table:
+        sets = _unpack(members["shingles"])
+        shingles, owners = np.unique(np.concatenate(sets), return_counts=True)
+        core = shingles[2 * owners > len(sets)].tobytes()
+        return pa.table({**columns_of(members, ["cell", "blocks"], [0]), "core": [core]})
+
+    @F.arrow_udf("int")
+    def ring_no(sets: pa.Array, cores: pa.Array) -> pa.Array:
+        return pa.array(map(join.ring_no, _unpack(sets), _unpack(cores)), pa.int32())
+
+    def ring(number: Column) -> Column:
+        return F.struct("cell", number.alias("ring_no"))
+
+    large = housed.groupBy("cell").agg(_block_count(join)).where(F.col("blocks") >= _RINGED_BLOCKS)
+    large = stored(large, "large-cells")
+    if large.isEmpty():
+        return housed.withColumn("ring", ring(F.lit(_RINGS)))
+
+    crowds = housed.join(large, "cell").select("node.*", "cell", "blocks", _block_no())
+    sets = stored(_with_sets(texts, crowds, join, commonness), "crowded-sets")
+    first_blocks = sets.where(F.col("block_no") == 0).groupBy("cell")
+    cores = first_blocks.applyInArrow(find_core, f"cell {_CELL}, blocks long, core binary")
+    block_nos = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_no")
+    measured = sets.join(cores.select("cell", block_nos, "core"), ["cell", "block_no"]).select(
+        F.struct(*DOCUMENT_KEY).alias("node"), ring_no("shingles", "core").alias("ring_no")
     )
-    block = F.struct("cell", F.pmod(F.xxhash64("digest"), F.col("blocks")).alias("block_no"))
-    return housed.join(meetings, "cell").select(
-        "node.*", "copies", block.alias("block"), "other", "other_blocks"
+    ringed = housed.join(stored(measured, "ring-numbers"), "node", "left")
+    return ringed.withColumn("ring", ring(F.coalesce("ring_no", F.lit(_RINGS))))
+
+
+def _meetings(ringed: DataFrame, neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``ring`` and ``other`` ring of its own or a neighbouring cell that may hold a link.
+
+    ``is_sure`` marks those in which every member of one links with every member of the other.
+    """
+    sizes = _block_count(join), F.count("*").alias("members"), F.sum("copies").alias("rows")
+    rings = stored(ringed.groupBy("ring").agg(*sizes, F.min("node").alias("first")), "rings")
+    own = rings.select("ring.cell", "ring", "blocks")
+    others = rings.select(F.col("ring.cell").alias("other_cell"), F.struct("*").alias("other"))
+    shared = rings.where((F.col("members") > 1) | (F.col("ring.ring_no") < _RINGS))
+    cells = neighbours.union(shared.select("ring.cell", "ring.cell")).toDF("cell", "other_cell")
+    are_close = F.col("ring.ring_no") + F.col("other.ring.ring_no") <= _RINGS
+    is_sure = (F.col("cell") == F.col("other_cell")) & are_close
+    meetings = cells.distinct().join(own, "cell").join(others, "other_cell")
+    return meetings.select("ring", "blocks", "other", is_sure.alias("is_sure"))
+
+
+def _sure_links(visits: DataFrame) -> DataFrame:
+    """What :func:`_verify` would find for members who link with the whole of a ring."""
+    own_rows = F.when(F.col("ring") == F.col("other.ring"), F.col("copies")).otherwise(0)
+    return visits.select(
+        F.struct(*DOCUMENT_KEY).alias("node"),
+        F.col("other.first").alias("other"),
+        (F.col("other.rows") - own_rows).alias("links"),
     )
 
 
-def _verify(
-    texts: DataFrame, placements: DataFrame, join: JaccardJoin, commonness: Broadcast
+def _with_sets(
+    texts: DataFrame, rows: DataFrame, join: JaccardJoin, commonness: Broadcast
 ) -> DataFrame:
-    """For each pair of blocks, each linked member as ``node``, a root ``other`` and ``links``."""
+    """Add the packed, ordered ``shingles`` of their document to rows that have its key."""
 
-    def with_sets(block: pa.RecordBatch) -> dict:
+    def pack(block: pa.RecordBatch) -> dict:
         sets = _ordered_sets(block["text"], join, commonness.value)
         return {**columns_of(block, DOCUMENT_KEY), "shingles": [each.tobytes() for each in sets]}
 
+    wanted = texts.where(BloomFilter(rows, "doc_no").might_contain(F.col("doc_no")))
+    sets = map_blocks(wanted, pack, f"{DOCUMENT_KEY_SCHEMA}, shingles binary")
+    return sets.dropDuplicates(DOCUMENT_KEY).join(rows, DOCUMENT_KEY)
+
+
+def _unpack(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(shingles.as_buffer(), np.int64) for shingles in packed]
+
+
+def _verify(visits: DataFrame, join: JaccardJoin) -> DataFrame:
+    """For each pair of blocks, each linked member as ``node``, a root ``other`` and ``links``."""
+
     def compare(members: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(packed.as_buffer(), np.int64) for packed in members["shingles"]]
+        sets = _unpack(members["shingles"])
         sides = (np.flatnonzero(members[side].to_numpy()) for side in ("is_left", "is_right"))
         left, right = _find_links(sets, *sides, join)
         copies, links = members["copies"].to_numpy(), np.zeros(len(sets), np.int64)
@@ -270,14 +366,11 @@ def _verify(
         roots = members["node"].take(_roots(len(sets), left, right))
         return pa.table({"node": members["node"], "other": roots, "links": links}).filter(links > 0)
 
-    wanted = texts.where(BloomFilter(placements, "doc_no").might_contain(F.col("doc_no")))
-    sets = map_blocks(wanted, with_sets, f"{DOCUMENT_KEY_SCHEMA}, shingles binary")
-    other_block = F.struct(F.col("other").alias("cell"), "block_no")
+    other_block = F.struct("other.ring", "block_no")
     node = f"struct<{DOCUMENT_KEY_SCHEMA}>"
     return (
-        sets.dropDuplicates(DOCUMENT_KEY)
-        .join(placements, DOCUMENT_KEY)
-        .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        visits.withColumn("block", F.struct("ring", "block_no"))
+        .withColumn("block_no", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
         .select(
             F.least("block", other_block).alias("left_block"),
             F.greatest("block", other_block).alias("right_block"),

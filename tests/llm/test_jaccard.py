@@ -1,11 +1,14 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ebbwatch.llm import jaccard
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.jaccard import JaccardJoin, drop_near_copies, link_near_copies
 from ebbwatch.llm.words import ngrams, split_words
@@ -13,6 +16,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents_of, edited, in_order, pro
 from tests.support import rows_of
 
 OUTCOME = "doc_id", "n_shingles", "component_id", "n_links"
+CHANGES = st.sets(st.integers(0, 60), max_size=9)
 
 
 def shingles_of(text: str | None, n: int) -> list[tuple]:
@@ -72,6 +76,38 @@ def test_links_and_components_are_those_of_all_pairs(spark, join):
     assert rows_of(linked, *OUTCOME) == link_all_pairs(rows, join)
 
 
+@given(st.tuples(CHANGES, CHANGES), st.integers(1, 100))
+def test_sets_in_close_rings_always_link(changes, min_percent):
+    join, core = JaccardJoin(min_percent=min_percent), np.arange(40)
+    one, other = (np.setxor1d(core, list(changed)) for changed in changes)
+
+    if join.ring_no(one, core) + join.ring_no(other, core) <= jaccard._RINGS:
+        assert join.is_enough(len(np.intersect1d(one, other)), len(one), len(other))
+
+
+def test_a_crowd_at_all_distances_from_its_core_has_the_links_of_all_pairs(spark):
+    draw, join = random.Random(0), JaccardJoin(block_shingles=20_000)
+    places = (draw.sample(range(200), draw.randint(0, 6)) for _ in range(300))
+    texts = [edited(prose(1, 200), some, draw.choice("xyz")) for some in places]
+    rows = list(enumerate(texts + texts[:40]))
+
+    linked = link_near_copies(documents_of(spark, rows), join)
+
+    assert rows_of(linked, *OUTCOME) == link_all_pairs(rows, join)
+
+
+def test_a_crowd_close_to_its_core_is_linked_without_comparing_pairs(spark, monkeypatch):
+    verify = Mock(side_effect=jaccard._verify)
+    monkeypatch.setattr(jaccard, "_verify", verify)
+    original = prose(1, 150)
+    rows = [(no, edited(original, [no % 150], f"word{no}")) for no in range(3000)]
+
+    linked = link_near_copies(documents_of(spark, rows))
+
+    assert rows_of(linked, *OUTCOME) == [(no, 146, 0, 2999) for no in range(3000)]
+    assert verify.call_args.args[0].isEmpty()
+
+
 def test_odd_rows_and_pairs_on_the_threshold(spark):
     words = prose(1, 14).split()
     on_threshold = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:]))]
