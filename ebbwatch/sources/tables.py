@@ -96,6 +96,16 @@ class VersionedTable:
         """The table as it is now, or as it was before the given version."""
         return self._rows_of(self.versions(before))
 
+    def read_beside(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The partitions in which some rows belong. No file of another partition is opened.
+
+        The table must be partitioned by one column, which is never null.
+        """
+        (partition,) = self.partition_by
+        versions = self.versions(before)
+        touched = rows.select(partition).distinct().collect() if versions else []
+        return self._rows_of(versions).where(F.col(partition).isin([row[0] for row in touched]))
+
     def written_in(self, number: int) -> DataFrame:
         """The rows of one version."""
         wanted = (version for version in self._listed() if version.number == number)
@@ -116,13 +126,10 @@ class VersionedTable:
         """
         if self.has_reached(number):
             return
-        (partition,) = self.partition_by
         if self.versions():
-            touched = [value for (value,) in rows.select(partition).distinct().collect()]
-            stored = self.read().where(F.col(partition).isin(touched))
             # With the partition as a key, the join reuses the shuffle that made the rows distinct.
-            rows = rows.join(stored, [*key, partition], "left_anti")
-        self.append(rows.hint("rebalance", partition), number)
+            rows = rows.join(self.read_beside(rows), [*key, *self.partition_by], "left_anti")
+        self.append(rows.hint("rebalance", *self.partition_by), number)
 
     def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Make ``rows`` the whole table. Readers see the earlier state until that is done."""
@@ -195,8 +202,11 @@ class KeyedTable(VersionedTable):
         schema: StructType,
         key: Sequence[str],
         compact_every: int = LIVE_VERSIONS,
+        partition_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, compact_every=compact_every)
+        super().__init__(
+            spark, path, schema, partition_by=partition_by, compact_every=compact_every
+        )
         self.key = list(key)
 
     def read_for(self, users: UserLookup) -> DataFrame:

@@ -31,7 +31,9 @@ class LabelStream(StreamJob):
     ):
         super().__init__(spark, path)
         self.label_days = label_days
-        self.labels = KeyedTable(spark, f"{self.path}/labels", _LABELS, ["user_id"])
+        self.labels = KeyedTable(
+            spark, f"{self.path}/labels", _LABELS, ["user_id"], partition_by=["status"]
+        )
 
     def merge(self, batch: DataFrame, number: int) -> None:
         latest_arrival = batch.agg(F.max("d")).first()[0]

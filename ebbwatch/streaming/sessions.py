@@ -1,6 +1,7 @@
 """A stream that keeps every session's summary current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import week_of
 from ebbwatch.operators.cleaning import valid_events
@@ -11,16 +12,20 @@ from ebbwatch.sources.tables import KeyedTable, VersionedTable
 from ebbwatch.streaming.job import StreamJob
 
 _SESSION = schema_of(user_id=TEXT, session_id=LONG, session_start=TIME, session_end=TIME)
-_SPANS = schema_of(_SESSION, event_type=TEXT, event_count=LONG)
+_SPANS = schema_of(_SESSION, event_type=TEXT, event_count=LONG, id_week=LONG)
 _SUMMARIES = schema_of(_SESSION, duration_min=DOUBLE, event_count=LONG, distinct_event_types=LONG)
 
+_MILLIS_PER_WEEK = 7 * 24 * 60 * 60 * 1000
+_ID_WEEKS = 256
+
 
 class SessionStream(StreamJob):
     """Upserts the sessions that each batch adds to. A session never closes.
 
     A repeat can come at any time, so the events seen so far are a table and not executor state.
     New events are reduced to one span per session and type, and a summary is rebuilt from those
-    spans; even a session of a billion events is never read again event by event.
+    spans; even a session of a billion events is never read again event by event. Spans are
+    filed by the week that the session id spells, and a batch opens only its own sessions' weeks.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,21 +36,31 @@ class SessionStream(StreamJob):
             schema_of(CLEAN_EVENTS, event_week=DATE),
             partition_by=["event_week"],
         )
-        self.spans = VersionedTable(spark, f"{self.path}/spans", _SPANS)
+        self.spans = VersionedTable(spark, f"{self.path}/spans", _SPANS, partition_by=["id_week"])
         self.sessions = KeyedTable(spark, f"{self.path}/sessions", _SUMMARIES, SESSION_KEY)
 
     def merge(self, batch: DataFrame, number: int) -> None:
         arrived = valid_events(batch).withColumn("event_week", week_of("event_time"))
         distinct = arrived.select(*self.seen.schema.names).distinct()
         self.seen.append_unseen(distinct, EVENT_COLUMNS, number)
-        self.spans.append(spans_by_type(event_spans(self.seen.written_in(number))), number)
+        new = spans_by_type(event_spans(self.seen.written_in(number)))
+        filed = new.withColumn("id_week", _id_week()).hint("rebalance", "id_week")
+        self.spans.append(filed, number)
 
         added = self.spans.written_in(number)
         touched = added.select(*SESSION_KEY).distinct()
-        of_users = UserLookup.of_users_in(added).narrow(self.spans.read(before=number))
+        of_users = UserLookup.of_users_in(added).narrow(self.spans.read_beside(added, number))
         earlier = of_users.join(touched, list(SESSION_KEY), "left_semi")
         spans = added.unionByName(earlier).repartition(*SESSION_KEY)
         self.sessions.upsert(sessions_from_types(spans_by_type(spans)), number)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
+
+
+def _id_week() -> Column:
+    """The week of an id that is a start in epoch milliseconds; all counters share week 0.
+
+    The weeks wrap around, so even random ids make a bounded number of folders.
+    """
+    return F.pmod(F.floor(F.col("session_id") / _MILLIS_PER_WEEK), F.lit(_ID_WEEKS))
