@@ -8,7 +8,6 @@ spacing are ignored. Neither table is broadcast: only a Bloom filter of the item
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -216,13 +215,19 @@ def _align_block(block: pa.RecordBatch, search: LeakSearch) -> Iterator[tuple]:
     texts = _normalise(block["text"])
     words = split_words(texts, _SEPARATORS)
     for row, items in enumerate(block["items"].to_pylist()):
+        spans = None
         for item in items:
             length = len(item["words"])
             best = _best_alignment(np.array(item["words"]), words.of_text(row), item["places"])
             if best.score >= search.needed_score(length):
-                aligned = list(islice(_WORD.finditer(texts[row].as_py()), best.start, best.end))
+                spans = _word_spans(texts[row].as_py()) if spans is None else spans
                 similarity = best.score / (MATCH_SCORE * length)
-                yield row, item["item_no"], similarity, aligned[0].start(), aligned[-1].end()
+                yield row, item["item_no"], similarity, spans[best.start, 0], spans[best.end - 1, 1]
+
+
+def _word_spans(text: str) -> np.ndarray:
+    """The start and end of each word, in characters."""
+    return np.fromiter((word.span() for word in _WORD.finditer(text)), np.dtype((np.int64, 2)))
 
 
 def _best_alignment(item: np.ndarray, document: np.ndarray, places: list[int]) -> Alignment:

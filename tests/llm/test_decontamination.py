@@ -81,6 +81,16 @@ def test_a_short_excerpt_is_found_wherever_it_lies_in_a_long_item(spark):
     assert rows_of(leaks, "doc_id", "item_id") == [(start, start) for start, _ in items]
 
 
+def test_every_item_is_located_in_a_document_that_mirrors_the_benchmark(spark):
+    items = [(no, prose(no, 20)) for no in range(2000)]
+    mirror = "\n".join(text for _, text in items)
+
+    leaks = find_leaks(documents_of(spark, [(1, mirror)]), benchmark_of(spark, items))
+
+    located = rows_of(leaks, "item_id", "start", "end")
+    assert [(item_id, mirror[start:end]) for item_id, start, end in located] == items
+
+
 def test_odd_rows_on_both_sides(spark):
     texts = [text for _, text in ODD_DOCUMENTS]
     end_of_long = " ".join(texts[8].split()[-20:])
