@@ -1,6 +1,6 @@
 """Telling documents apart, keeping working tables about them, and applying verdicts to them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.bloom import BloomFilter
@@ -46,24 +46,27 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame, prefilter: bool = True) -> DataFrame:
     """Filter ``docs``, with all their columns, by a table of ``DOCUMENT_KEY`` and ``kept``.
 
     A document without a verdict stays as it is. One with verdicts stays, as a single row, if any of
-    them keeps it. A Bloom filter spares most documents of the first kind the shuffle.
+    them keeps it; its repeats collapse where they lie. With ``prefilter``, a Bloom filter spares
+    most documents of the first kind the joins.
     """
     verdicts = stored(verdicts.groupBy(DOCUMENT_KEY).agg(F.max("kept").alias("kept")), "verdicts")
-    doc_no, text_hash = _document_key()
-    may_have_verdict = BloomFilter(verdicts, "doc_no").might_contain(doc_no)
-
-    copy_no = F.row_number().over(Window.partitionBy(DOCUMENT_KEY).orderBy("doc_no"))
-    judged = (
-        docs.where(may_have_verdict)
-        .select(doc_no, text_hash, F.struct("*").alias("document"))
-        .join(verdicts, DOCUMENT_KEY, "left")
-        .withColumn("stays", F.col("kept").isNull() | (F.col("kept") & (copy_no == 1)))
-    )
-    return docs.where(~may_have_verdict).union(judged.where("stays").select("document.*"))
+    # Stored apart, a few keepers are seen to be few, and no text is shuffled to meet them.
+    keepers = stored(verdicts.where("kept"), "kept-documents")
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        keyed = rows.select(*_document_key(), F.struct("*").alias("document"))
+        unjudged = keyed.join(verdicts, DOCUMENT_KEY, "left_anti")
+        kept = keyed.join(keepers, DOCUMENT_KEY, "left_semi")
+        return unjudged.union(kept.dropDuplicates(DOCUMENT_KEY)).select("document.*")
+
+    if not prefilter:
+        return survivors(docs)
+    may_have_verdict = BloomFilter(verdicts, "doc_no").might_contain(_document_key()[0])
+    return docs.where(~may_have_verdict).union(survivors(docs.where(may_have_verdict)))
 
 
 def _document_key() -> tuple[Column, Column]:

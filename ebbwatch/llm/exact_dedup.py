@@ -89,4 +89,7 @@ class DigestIndex:
 
 def drop_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index and return the rows that stay, with all their columns."""
-    return apply_verdicts(docs, index.add(docs).where((F.col("group_size") > 1) | ~F.col("kept")))
+    copies = index.add(docs).where((F.col("group_size") > 1) | ~F.col("kept"))
+    outcome = F.max("kept").alias("kept"), F.min("kept").alias("is_untouched")
+    verdicts = copies.groupBy(DOCUMENT_KEY).agg(*outcome).where(~F.col("is_untouched"))
+    return apply_verdicts(docs, verdicts, prefilter=False)
