@@ -13,10 +13,11 @@ cells that may hold a pair of groups, cuts large cells into *blocks* of bounded
 pair of blocks to a task. The task takes steps 2 and 3 on matrices, and returns only link counts and
 a spanning forest. Shingles are compared by 64-bit hashes.
 
-The members of a large cell are first compared with its *core*, the shingles that most of them have,
-and sorted into *rings* by their distance from it. Two sets that are both close to the core must be
-similar, so the links between inner rings follow from the rings' sizes, at a linear cost. Only rings
-too far out for that proof meet block by block.
+Two sets link if their *margins* add up to zero or more, and each set's margin has bounds that hold
+whatever its partner is. The rare shingles that no other set has bound it from above. In a large
+cell, its share of the *core*, the shingles that most members have, bounds it from below. Members
+with like bounds form a *ring*. Near copies of one text are thus linked, and pages that merely share
+a template are told apart, ring by ring. Only rings that the bounds leave open meet block by block.
 """
 
 from collections.abc import Iterator, Sequence
@@ -52,9 +53,12 @@ _PREFIX_EXTENSION = 20
 # What a member weighs in a block beside its shingles. It bounds the members of a block.
 _MEMBER_WEIGHT = 256
 _MATRIX_COLUMNS = 4096
-_RINGS = 4
 # A cell of fewer blocks would make more pairs of rings than it has pairs of blocks.
 _RINGED_BLOCKS = 3
+# Bounds are graded in steps on either side of zero. With n steps a cell has some 2n² rings at most,
+# so it gets as many as leave each ring four blocks.
+_BLOCKS_PER_SQUARED_STEP = 8
+_MOST_STEPS = 32
 _CELL = "struct<count long, shingle long>"
 
 
@@ -90,16 +94,14 @@ class JaccardJoin:
         """Whether sets of these sizes link with this overlap; for arrays and for columns."""
         return 100 * overlap >= self.min_percent * (size + other_size - overlap)
 
-    def ring_no(self, shingles: np.ndarray, core: np.ndarray) -> int:
-        """A set's ring around a core, from 1. Sets whose rings add up to ``_RINGS`` at most link.
+    def margin(self, overlap, size):
+        """One set's part of what a pair with this overlap has to spare; for numbers and columns."""
+        return (100 + self.min_percent) * overlap - 2 * self.min_percent * size
 
-        Their overlap is at least the core without what either lacks, and their union at most the
-        core with what either adds. A ring is the share of the resulting slack that one set uses up.
-        """
-        shared = len(np.intersect1d(shingles, core, assume_unique=True))
-        used = 100 * (len(core) - shared) + self.min_percent * (len(shingles) - shared)
-        slack = (100 - self.min_percent) * len(core)
-        return next((no for no in range(1, _RINGS) if used * _RINGS <= no * slack), _RINGS)
+    def least_margin(self, shingles: np.ndarray, core: np.ndarray) -> int:
+        """A set's lower bound: two sets overlap at least in a core without what either lacks."""
+        lacking = len(core) - len(np.intersect1d(shingles, core, assume_unique=True))
+        return self.margin(len(core) - 2 * lacking, len(shingles))
 
 
 def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -122,13 +124,13 @@ def link_near_copies(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Data
     )
     postings = stored(_shared_postings(profiles, join), "postings")
     homes, neighbours = _merge_cells(postings, join)
-    housed = stored(_house(members, homes), "housed-members")
+    housed = stored(_house(members, homes, join), "housed-members")
     ringed = _assign_rings(texts, housed, join, commonness)
-    visits = ringed.join(stored(_meetings(ringed, neighbours, join), "meetings"), "ring")
-    visits = visits.select("node.*", "copies", "ring", _block_no(), "other", "is_sure")
-    visits, is_sure = stored(visits, "visits"), F.col("is_sure")
-    verified = _verify(_with_sets(texts, visits.where(~is_sure), join, commonness), join)
-    forest = stored(verified.union(_sure_links(visits.where(is_sure))), "forest")
+    meetings, is_sure = stored(_meetings(ringed, neighbours, join), "meetings"), F.col("is_sure")
+    visits = ringed.join(meetings.where(~is_sure), "ring")
+    visits = stored(visits.select("node.*", "copies", "ring", _block_no(), "other"), "visits")
+    verified = _verify(_with_sets(texts, visits, join, commonness), join)
+    forest = stored(verified.union(_sure_links(ringed, meetings.where(is_sure))), "forest")
 
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     connected = links.join(connected_components(forest), "node")
@@ -206,11 +208,13 @@ def _profiles(texts: DataFrame, join: JaccardJoin, commonness: Broadcast) -> Dat
 def _shared_postings(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
     """A row for each group and prefix shingle that another group has too, with the group's cell.
 
-    ``rest`` is the greatest overlap that the group can have with one it first meets there. Groups
-    that share too little to link with any other are left out.
+    ``rest`` is the greatest overlap that the group can have with one it first meets there, and
+    ``is_single`` says that it has one member. Groups that share too little to link with any other
+    are left out.
     """
-    groups = profiles.select("group", "size", "prefix").distinct()
-    postings = groups.select("group", "size", F.posexplode("prefix").alias("place", "shingle"))
+    is_single = F.min(F.xxhash64("digest")) == F.max(F.xxhash64("digest"))
+    groups = profiles.groupBy("group", "size", "prefix").agg(is_single.alias("is_single"))
+    postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
     group = Window.partitionBy("group")
     return (
@@ -218,7 +222,8 @@ def _shared_postings(profiles: DataFrame, join: JaccardJoin) -> DataFrame:
         .withColumn("cell", F.max(F.struct("count", "shingle")).over(group))
         .withColumn("shared", F.count("*").over(group))
         .where(join.prefixes_agree(F.col("shared"), F.col("size")))
-        .select("shingle", "group", "size", (F.col("size") - F.col("place")).alias("rest"), "cell")
+        .withColumn("rest", F.col("size") - F.col("place"))
+        .select("shingle", "group", "size", "is_single", "rest", "cell")
     )
 
 
@@ -247,17 +252,22 @@ def _merge_cells(postings: DataFrame, join: JaccardJoin) -> tuple[DataFrame, Dat
     neighbours = stored(_neighbouring_cells(postings, join), "neighbouring-cells")
     hosts = neighbours.groupBy("cell").agg(F.greatest("cell", F.max("other")).alias("host"))
     hosts = stored(hosts, "host-cells")
-    homes = postings.select("group", "cell").distinct().join(hosts, "cell", "left")
+    most_overlap = F.max(F.when(F.col("is_single"), F.col("rest"))).alias("most_overlap")
+    homes = postings.groupBy("group", "cell").agg(most_overlap).join(hosts, "cell", "left")
     hosted = neighbours.join(hosts, "cell").join(hosts.toDF("other", "other_host"), "other")
     pairs = hosted.where(F.col("host") != F.col("other_host")).select("host", "other_host")
     cell = F.coalesce("host", "cell").alias("cell")
-    return homes.select("group", cell), pairs.toDF("cell", "other").distinct()
+    return homes.select("group", cell, "most_overlap"), pairs.toDF("cell", "other").distinct()
 
 
-def _house(members: DataFrame, homes: DataFrame) -> DataFrame:
-    """The members with their ``cell``. A group without a home is a cell of its own."""
+def _house(members: DataFrame, homes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The members with their ``cell`` and ``most_margin``. A homeless group is its own cell."""
     own_cell = F.struct(F.lit(1).cast("long").alias("count"), F.col("group").alias("shingle"))
-    return members.join(homes, "group", "left").withColumn("cell", F.coalesce("cell", own_cell))
+    return members.join(homes, "group", "left").select(
+        *members.columns,
+        F.coalesce("cell", own_cell).alias("cell"),
+        join.margin(F.coalesce("most_overlap", "size"), F.col("size")).alias("most_margin"),
+    )
 
 
 def _block_count(join: JaccardJoin) -> Column:
@@ -273,7 +283,7 @@ def _block_no() -> Column:
 def _assign_rings(
     texts: DataFrame, housed: DataFrame, join: JaccardJoin, commonness: Broadcast
 ) -> DataFrame:
-    """The members with their ``ring``. Those of small cells all lie in the outermost one.
+    """The members with their ``ring`` and ``least_margin``. A small cell is one ring, without it.
 
     A cell's core is what most members of its first block have. Any other would give the same links.
     """
@@ -284,17 +294,15 @@ def _assign_rings(
         core = shingles[2 * owners > len(sets)].tobytes()
         return pa.table({**columns_of(members, ["cell", "blocks"], [0]), "core": [core]})
 
-    @F.arrow_udf("int")
-    def ring_no(sets: pa.Array, cores: pa.Array) -> pa.Array:
-        return pa.array(map(join.ring_no, _unpack(sets), _unpack(cores)), pa.int32())
-
-    def ring(number: Column) -> Column:
-        return F.struct("cell", number.alias("ring_no"))
+    @F.arrow_udf("long")
+    def least_margin(sets: pa.Array, cores: pa.Array) -> pa.Array:
+        return pa.array(map(join.least_margin, _unpack(sets), _unpack(cores)), pa.int64())
 
     large = housed.groupBy("cell").agg(_block_count(join)).where(F.col("blocks") >= _RINGED_BLOCKS)
     large = stored(large, "large-cells")
     if large.isEmpty():
-        return housed.withColumn("ring", ring(F.lit(_RINGS)))
+        unknown = F.lit(None).cast("long")
+        return housed.withColumns({"ring": F.struct("cell"), "least_margin": unknown})
 
     crowds = housed.join(large, "cell").select("node.*", "cell", "blocks", _block_no())
     sets = stored(_with_sets(texts, crowds, join, commonness), "crowded-sets")
@@ -302,10 +310,25 @@ def _assign_rings(
     cores = first_blocks.applyInArrow(find_core, f"cell {_CELL}, blocks long, core binary")
     block_nos = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block_no")
     measured = sets.join(cores.select("cell", block_nos, "core"), ["cell", "block_no"]).select(
-        F.struct(*DOCUMENT_KEY).alias("node"), ring_no("shingles", "core").alias("ring_no")
+        F.struct(*DOCUMENT_KEY).alias("node"),
+        least_margin("shingles", "core").alias("least_margin"),
+        (F.length("core") / np.int64().itemsize).alias("core_size"),
+        F.floor(F.sqrt(F.col("blocks") / _BLOCKS_PER_SQUARED_STEP)).alias("steps"),
     )
-    ringed = housed.join(stored(measured, "ring-numbers"), "node", "left")
-    return ringed.withColumn("ring", ring(F.coalesce("ring_no", F.lit(_RINGS))))
+    return housed.join(stored(measured, "margins"), "node", "left").withColumn("ring", _ring(join))
+
+
+def _ring(join: JaccardJoin) -> Column:
+    """A member's cell and the grades of its bounds, in steps of the core's own margin."""
+    scale = join.margin(F.col("core_size"), F.col("core_size")) + 1
+
+    def grade(margin: str, steps: Column) -> Column:
+        within = F.greatest(F.least(F.floor(F.col(margin) * steps / scale), steps - 1), -steps)
+        return F.when(scale.isNull(), 0).otherwise(within).alias(f"{margin}_grade")
+
+    steps = F.least("steps", F.lit(_MOST_STEPS))
+    lower = grade("least_margin", F.greatest(steps, F.lit(2)))
+    return F.struct("cell", lower, grade("most_margin", steps))
 
 
 def _meetings(ringed: DataFrame, neighbours: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -313,26 +336,45 @@ def _meetings(ringed: DataFrame, neighbours: DataFrame, join: JaccardJoin) -> Da
 
     ``is_sure`` marks those in which every member of one links with every member of the other.
     """
-    sizes = _block_count(join), F.count("*").alias("members"), F.sum("copies").alias("rows")
-    rings = stored(ringed.groupBy("ring").agg(*sizes, F.min("node").alias("first")), "rings")
-    own = rings.select("ring.cell", "ring", "blocks")
+
+    def suffice(margin: str) -> Column:
+        return (F.col(margin) + F.col("other")[margin] >= 0).eqNullSafe(True)
+
+    rings = ringed.groupBy("ring").agg(
+        _block_count(join),
+        F.count("*").alias("members"),
+        F.sum("copies").alias("rows"),
+        F.min("node").alias("first"),
+        F.min("least_margin").alias("least_margin"),
+        F.max("most_margin").alias("most_margin"),
+    )
+    rings = stored(rings, "rings")
     others = rings.select(F.col("ring.cell").alias("other_cell"), F.struct("*").alias("other"))
-    shared = rings.where((F.col("members") > 1) | (F.col("ring.ring_no") < _RINGS))
+    shared = rings.where((F.col("members") > 1) | F.col("least_margin").isNotNull())
     cells = neighbours.union(shared.select("ring.cell", "ring.cell")).toDF("cell", "other_cell")
-    are_close = F.col("ring.ring_no") + F.col("other.ring.ring_no") <= _RINGS
-    is_sure = (F.col("cell") == F.col("other_cell")) & are_close
-    meetings = cells.distinct().join(own, "cell").join(others, "other_cell")
-    return meetings.select("ring", "blocks", "other", is_sure.alias("is_sure"))
+    is_sure = (F.col("cell") == F.col("other_cell")) & suffice("least_margin")
+    return (
+        cells.distinct()
+        .join(rings.select("ring.cell", "*"), "cell")
+        .join(others, "other_cell")
+        .where(suffice("most_margin"))
+        .select("ring", "blocks", "first", "other", is_sure.alias("is_sure"))
+    )
 
 
-def _sure_links(visits: DataFrame) -> DataFrame:
-    """What :func:`_verify` would find for members who link with the whole of a ring."""
-    own_rows = F.when(F.col("ring") == F.col("other.ring"), F.col("copies")).otherwise(0)
-    return visits.select(
-        F.struct(*DOCUMENT_KEY).alias("node"),
-        F.col("other.first").alias("other"),
-        (F.col("other.rows") - own_rows).alias("links"),
+def _sure_links(ringed: DataFrame, meetings: DataFrame) -> DataFrame:
+    """What :func:`_verify` would find between rings that link wholly, in one row for a member.
+
+    Each member is tied to the first of one such ring, and the firsts are tied to each other.
+    """
+    partners = meetings.groupBy("ring").agg(
+        F.min("other.first").alias("partner"),
+        F.sum("other.rows").alias("rows"),
+        F.bool_or(F.col("ring") == F.col("other.ring")).alias("counts_itself"),
     )
+    links = F.col("rows") - F.when(F.col("counts_itself"), F.col("copies")).otherwise(0)
+    members = ringed.join(partners, "ring").select("node", "partner", links)
+    return members.union(meetings.select("first", "other.first", F.lit(0)))
 
 
 def _with_sets(

@@ -77,12 +77,15 @@ def test_links_and_components_are_those_of_all_pairs(spark, join):
 
 
 @given(st.tuples(CHANGES, CHANGES), st.integers(1, 100))
-def test_sets_in_close_rings_always_link(changes, min_percent):
+def test_margins_decide_a_link_and_a_core_bounds_them(changes, min_percent):
     join, core = JaccardJoin(min_percent=min_percent), np.arange(40)
     one, other = (np.setxor1d(core, list(changed)) for changed in changes)
+    overlap = len(np.intersect1d(one, other))
 
-    if join.ring_no(one, core) + join.ring_no(other, core) <= jaccard._RINGS:
-        assert join.is_enough(len(np.intersect1d(one, other)), len(one), len(other))
+    spare = join.margin(overlap, len(one)) + join.margin(overlap, len(other))
+
+    assert (spare >= 0) == join.is_enough(overlap, len(one), len(other))
+    assert join.least_margin(one, core) + join.least_margin(other, core) <= spare
 
 
 def test_a_crowd_at_all_distances_from_its_core_has_the_links_of_all_pairs(spark):
@@ -96,9 +99,14 @@ def test_a_crowd_at_all_distances_from_its_core_has_the_links_of_all_pairs(spark
     assert rows_of(linked, *OUTCOME) == link_all_pairs(rows, join)
 
 
-def test_a_crowd_close_to_its_core_is_linked_without_comparing_pairs(spark, monkeypatch):
-    verify = Mock(side_effect=jaccard._verify)
-    monkeypatch.setattr(jaccard, "_verify", verify)
+@pytest.fixture
+def verify(monkeypatch) -> Mock:
+    """Records which members are sent to be compared with which rings."""
+    monkeypatch.setattr(jaccard, "_verify", Mock(side_effect=jaccard._verify))
+    return jaccard._verify
+
+
+def test_a_crowd_close_to_its_core_is_linked_without_comparing_pairs(spark, verify):
     original = prose(1, 150)
     rows = [(no, edited(original, [no % 150], f"word{no}")) for no in range(3000)]
 
@@ -108,6 +116,27 @@ def test_a_crowd_close_to_its_core_is_linked_without_comparing_pairs(spark, monk
     assert verify.call_args.args[0].isEmpty()
 
 
+def test_pages_that_only_share_a_template_meet_just_the_near_copies_among_them(spark, verify):
+    rows = [(no, f"{prose(0, 100)} page{no} {prose(no, 15)}") for no in range(1, 601)]
+    rows.append((601, f"{rows[0][1]} more"))
+
+    linked = link_near_copies(documents_of(spark, rows), JaccardJoin(block_shingles=20_000))
+
+    assert rows_of(linked.where("n_links > 0"), *OUTCOME) == [(1, 112, 1, 1), (601, 113, 1, 1)]
+    assert verify.call_args.args[0].selectExpr("sum(other.members)").first()[0] <= 4 * len(rows)
+
+
+def test_pages_of_a_template_on_both_sides_of_the_threshold_have_the_links_of_all_pairs(spark):
+    draw, join = random.Random(0), JaccardJoin(block_shingles=1500)
+    texts = [f"{prose(0, 100)} {prose(no, draw.randint(0, 24))}" for no in range(1, 260)]
+    texts += [edited(text, [draw.randrange(100)]) for text in texts[:40]] + texts[30:50]
+    rows = list(enumerate(texts))
+
+    linked = link_near_copies(documents_of(spark, rows), join)
+
+    assert rows_of(linked, *OUTCOME) == link_all_pairs(rows, join)
+
+
 def test_odd_rows_and_pairs_on_the_threshold(spark):
     words = prose(1, 14).split()
     on_threshold = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:]))]
