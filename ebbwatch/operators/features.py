@@ -31,7 +31,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.scores import share_or_zero, total_if
+from ebbwatch.functions.scores import share_or_zero, total, total_if
 from ebbwatch.functions.times import (
     MICROS_PER_MINUTE,
     date_of,
@@ -41,7 +41,7 @@ from ebbwatch.functions.times import (
 )
 from ebbwatch.operators.cleaning import valid_events
 from ebbwatch.operators.labels import is_return
-from ebbwatch.operators.skew import UserLookup, Users, heavy_users, per_user
+from ebbwatch.operators.skew import UserLookup, Users, fewest_heavy_rows, per_user
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
 from ebbwatch.schemas import CATEGORY_COLUMNS, EVENT_COLUMNS, FEATURES
 
@@ -93,7 +93,8 @@ def first_week_features(
         found = found.withColumn("install_time", F.col("first_start"))
     else:
         found = found.join(installs.select(*keys, "install_time"), keys)
-    starts = UserLookup(found if only is None else found.where(only))
+    wanted = found if only is None else found.where(only)
+    starts = UserLookup(wanted, events=total("row_count"), busiest=F.max("row_count"))
 
     def totals_of(raw: DataFrame, users: Users) -> DataFrame:
         user = [*keys, "install_time", "first_start"]
@@ -103,8 +104,7 @@ def first_week_features(
             rows = rows.where(is_observed(rules) | (is_return(rules.label_days) & F.lit(labelled)))
         return _user_totals(_facets(users.gather(rows).distinct(), user, rules), user, rules)
 
-    heavy = heavy_users(starts.users, F.col("row_count"))
-    totals = per_user(events, totals_of, keys, heavy).where(F.col("events") > 0)
+    totals = per_user(events, totals_of, keys, _heavy_among(starts)).where(F.col("events") > 0)
     return totals.select(*keys, "install_time", *_feature_columns(), *categories, *label, *count)
 
 
@@ -113,6 +113,15 @@ def is_observed(rules: FeatureRules = DEFAULT_RULES) -> Column:
     return through_day(F.col("install_time"), F.col("event_time"), rules.last_observed_day)
 
 
+def _heavy_among(starts: UserLookup) -> set[str]:
+    """The heavy users, from the first pass's counts: no shuffle, and no job if there are none."""
+    fewest = fewest_heavy_rows(starts.users.sparkSession, starts.metrics["events"])
+    if (starts.metrics["busiest"] or 0) < fewest:
+        return set()
+    heavy = starts.users.where(F.col("row_count") >= fewest).select("user_id")
+    return {user_id for (user_id,) in heavy.collect()}
+
+
 def _facets(clean: DataFrame, user: Sequence[str], rules: FeatureRules) -> DataFrame:
     """One row for each session, event type, pair of both and date in every user's first week.
 

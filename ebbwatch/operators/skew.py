@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import total
@@ -29,28 +29,33 @@ _DEFAULT_BROADCAST_MAX_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 96
 
 
-def heavy_users(events: DataFrame, weight: Column | None = None) -> dict[str, float]:
+def fewest_heavy_rows(spark: SparkSession, all_rows: int = 0) -> int:
+    """From how many rows a user is heavy, in a table of ``all_rows``."""
+    min_rows = int(spark.conf.get(HEAVY_USER_MIN_ROWS, str(_DEFAULT_HEAVY_USER_MIN_ROWS)))
+    return max(min_rows, all_rows // (2 * shuffle_partitions(spark)) + 1)
+
+
+def heavy_users(events: DataFrame) -> dict[str, float]:
     """The users who would fill over half of an even shuffle partition, with their share of rows.
 
     There can only be twice as many of them as there are shuffle partitions, so the result is small
-    whatever the size of the input. A row stands for ``weight`` events, by default for one.
+    whatever the size of the input.
     """
     spark = events.sparkSession
-    min_rows = int(spark.conf.get(HEAVY_USER_MIN_ROWS, str(_DEFAULT_HEAVY_USER_MIN_ROWS)))
-    most = 2 * shuffle_partitions(spark)
     everyone = Observation()
     largest = (
         events.groupBy("user_id")
-        .agg(F.sum(F.lit(1) if weight is None else weight).alias("count"))
+        .count()
         .observe(everyone, F.sum("count").alias("rows"))
-        .where(F.col("user_id").isNotNull() & (F.col("count") >= min_rows))
+        .where(F.col("user_id").isNotNull() & (F.col("count") >= fewest_heavy_rows(spark)))
         .orderBy(F.desc("count"))
-        .take(most)
+        .take(2 * shuffle_partitions(spark))
     )
     if not largest:
         return {}
     all_rows = everyone.get["rows"]
-    return {user: rows / all_rows for user, rows in largest if rows * most > all_rows}
+    fewest = fewest_heavy_rows(spark, all_rows)
+    return {user: rows / all_rows for user, rows in largest if rows >= fewest}
 
 
 @dataclass(frozen=True)
