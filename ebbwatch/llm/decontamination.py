@@ -1,6 +1,6 @@
 """Finding benchmark items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of each item are its *seeds*. They join the item to the passages that share two of
+The word n-grams of each item are its *seeds*. They join the item to the passages that share two of
 them, and Smith-Waterman alignment of the words then scores each such passage. Case, punctuation and
 spacing are ignored. Neither table is broadcast: only a Bloom filter of the items' n-grams is.
 """
@@ -36,17 +36,15 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 _WORD = re.compile(f"[^{re.escape(_SEPARATORS.decode())}]+")
 _START_BITS = 32
-_STRETCH_GRAMS = 20
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What makes a seed, and how well a passage must align.
 
-    An item's n-grams of ``seed_words`` words are seeds, with two exceptions. Those in more than
-    ``template_items`` items are a shared template, unless the item has no others. Of the rest, each
-    stretch of the item loses the ``common_share`` that the corpus has most often. Rarity is thus
-    relative, and every part of an item stays findable however often it has leaked.
+    An item's n-grams of ``seed_words`` words are seeds, with one exception. Those in more than
+    ``template_items`` items are a shared template, unless the item has no others. How often the
+    corpus has an n-gram plays no part, since leaks are what makes an item's n-grams frequent.
 
     A passage is a leak if its score is worth ``min_share`` of the item's words, but at least
     ``min_words`` (or the whole of a shorter item). ``excerpt_words`` suffice for any item.
@@ -54,7 +52,6 @@ class LeakSearch:
 
     seed_words: int = 3
     template_items: int = 8
-    common_share: float = 0.2
     min_share: float = 0.5
     min_words: int = 8
     excerpt_words: int = 13
@@ -82,9 +79,9 @@ def find_leaks(
     """
     texts = keyed_texts(docs)
     items = stored(_item_words(benchmark, search), "items")
-    item_grams = items.select("item", F.posexplode(F.array_distinct("grams")).alias("at", "gram"))
+    item_grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
     hits = stored(_gram_hits(texts, BloomFilter(item_grams, "gram"), search), "gram-hits")
-    seeds = stored(_choose_seeds(item_grams, hits, search), "seeds")
+    seeds = stored(_choose_seeds(item_grams, search), "seeds")
     suspects = stored(_suspects(hits, seeds, items), "suspects")
 
     def align(block: pa.RecordBatch) -> dict:
@@ -173,18 +170,13 @@ def _gram_hits(texts: DataFrame, item_grams: BloomFilter, search: LeakSearch) ->
     return places.where(item_grams.might_contain(F.col("gram")))
 
 
-def _choose_seeds(item_grams: DataFrame, hits: DataFrame, search: LeakSearch) -> DataFrame:
+def _choose_seeds(item_grams: DataFrame, search: LeakSearch) -> DataFrame:
     item = Window.partitionBy("item")
-    stretch = Window.partitionBy("item", F.floor(F.col("at") / _STRETCH_GRAMS))
     most_items = F.greatest(F.min("in_items").over(item), F.lit(search.template_items))
-    commonness_rank = F.row_number().over(stretch.orderBy(F.desc_nulls_last("in_corpus"), "gram"))
     return (
         item_grams.join(item_grams.groupBy("gram").agg(F.count("*").alias("in_items")), "gram")
-        .join(hits.groupBy("gram").agg(F.count("*").alias("in_corpus")), "gram", "left")
         .withColumn("is_own", F.col("in_items") <= most_items)
         .where("is_own")
-        .withColumn("is_rare", commonness_rank > search.common_share * F.count("*").over(stretch))
-        .where("is_rare")
         .select("item", "gram", (F.count("*").over(item) == 1).alias("is_only_seed"))
     )
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -61,6 +62,24 @@ def test_verbatim_reformatted_edited_and_partial_copies_are_found(spark):
     assert (found[1].start, found[1].end) == (len(before) + 1, len(before) + 1 + len(item))
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_an_item_with_every_fourth_word_edited_is_found_however_often_it_is_copied(spark, copies):
+    # Made-up items, each corrupted on purpose and then set in texts that differ around it.
+    shapes = [(words, first) for words in range(15, 33) for first in range(4)]
+    items = [(no, prose(no, words)) for no, (words, _) in enumerate(shapes)]
+    docs = [
+        (no * copies + copy, f"{prose(1000 + copy, 30)} {edited(text, range(first, words, 4))}")
+        for (no, text), (words, first) in zip(items, shapes)
+        for copy in range(copies)
+    ]
+
+    leaks = find_leaks(documents_of(spark, docs), benchmark_of(spark, items))
+
+    found = rows_of(leaks, "doc_id", "item_id")
+    assert len(found) == len(docs)
+    assert found == [(doc_id, doc_id // copies) for doc_id, _ in docs]
+
+
 def test_a_widely_leaked_item_is_found_but_a_shared_template_is_no_leak(spark):
     template = prose(5, 16)
     items = [(no, f"{template} {prose(100 + no, 20)}") for no in range(12)]
