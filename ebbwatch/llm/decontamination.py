@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.batches import columns_of, map_blocks
@@ -42,12 +42,13 @@ _START_BITS = 32
 class LeakSearch:
     """What makes a seed, and how well a passage must align.
 
-    An item's n-grams of ``seed_words`` words are seeds, with one exception. Those in more than
-    ``template_items`` items are a shared template, unless the item has no others. How often the
-    corpus has an n-gram plays no part, since leaks are what makes an item's n-grams frequent.
+    All of an item's n-grams of ``seed_words`` words are seeds. How often the corpus has one plays
+    no part, since leaks are what makes an item's n-grams frequent.
 
     A passage is a leak if its score is worth ``min_share`` of the item's words, but at least
-    ``min_words`` (or the whole of a shorter item). ``excerpt_words`` suffice for any item.
+    ``min_words`` (or the whole of a shorter item). ``excerpt_words`` suffice for any item, around
+    seeds that are no template. A template is text that more than ``template_items`` items share and
+    that makes up less than ``min_share`` of the item: an instruction, but not a long reading text.
     """
 
     seed_words: int = 3
@@ -56,8 +57,9 @@ class LeakSearch:
     min_words: int = 8
     excerpt_words: int = 13
 
-    def needed_score(self, item_words: int) -> float:
-        words = max(self.min_words, min(self.min_share * item_words, self.excerpt_words))
+    def needed_score(self, item_words: int, excerpt: bool = True) -> float:
+        enough = self.excerpt_words if excerpt else item_words
+        words = max(self.min_words, min(self.min_share * item_words, enough))
         return MATCH_SCORE * min(words, item_words)
 
 
@@ -79,7 +81,7 @@ def find_leaks(
     """
     texts = keyed_texts(docs)
     items = stored(_item_words(benchmark, search), "items")
-    item_grams = items.select("item", F.explode(F.array_distinct("grams")).alias("gram"))
+    item_grams = items.select("item", F.posexplode("grams").alias("at", "gram"))
     hits = stored(_gram_hits(texts, BloomFilter(item_grams, "gram"), search), "gram-hits")
     seeds = stored(_choose_seeds(item_grams, search), "seeds")
     suspects = stored(_suspects(hits, seeds, items), "suspects")
@@ -171,35 +173,63 @@ def _gram_hits(texts: DataFrame, item_grams: BloomFilter, search: LeakSearch) ->
 
 
 def _choose_seeds(item_grams: DataFrame, search: LeakSearch) -> DataFrame:
-    item = Window.partitionBy("item")
-    most_items = F.greatest(F.min("in_items").over(item), F.lit(search.template_items))
+    """Every n-gram of every item. Those with the same role in the same items form a ``family``."""
+    counts = item_grams.groupBy("gram").agg(F.count_distinct("item").alias("in_items"))
+    counted = item_grams.join(counts, "gram")
+    word_nos = F.sequence("at", F.col("at") + (search.seed_words - 1))
+    widest_first = F.sort_array(F.collect_list("in_items"), asc=False)
+    # The most items with which an item shares as much as ``min_share`` of its words.
+    body_items = F.get(widest_first, (F.ceil(search.min_share * F.count("*")) - 1).cast("int"))
+    bodies = (
+        counted.select("item", "in_items", F.explode(word_nos).alias("word_no"))
+        .groupBy("item", "word_no")
+        .agg(F.max("in_items").alias("in_items"))
+        .groupBy("item")
+        .agg(body_items.alias("body_items"))
+    )
+    is_template = F.col("in_items") > F.greatest("body_items", F.lit(search.template_items))
+    family = F.bit_xor(F.xxhash64("item", "is_template")).over(Window.partitionBy("gram"))
     return (
-        item_grams.join(item_grams.groupBy("gram").agg(F.count("*").alias("in_items")), "gram")
-        .withColumn("is_own", F.col("in_items") <= most_items)
-        .where("is_own")
-        .select("item", "gram", (F.count("*").over(item) == 1).alias("is_only_seed"))
+        counted.join(bodies, "item")
+        .select("item", "gram", is_template.alias("is_template"))
+        .distinct()
+        .withColumn("is_only_seed", F.count("*").over(Window.partitionBy("item")) == 1)
+        .withColumn("family", family)
     )
 
 
 def _suspects(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """For each document, the items with seeds in it no further apart than the item is long."""
-    places, reach = F.col("places"), F.size("words")
+    """For each document, the items with seeds in it no further apart than the item is long.
+
+    ``places`` are those of all such seeds, and ``own_places`` what is left without the template.
+    Hits are gathered by family first, so a shared passage meets each of its items as one row.
+    """
+
+    def with_neighbours(places: str) -> Column:
+        def has_neighbour(place, index):
+            nearest = F.least(place - F.get(places, index - 1), F.get(places, index + 1) - place)
+            return F.col("is_only_seed") | (nearest <= F.size("words"))
+
+        return F.filter(places, has_neighbour)
 
-    def has_neighbour(place, index):
-        nearest = F.least(place - F.get(places, index - 1), F.get(places, index + 1) - place)
-        return F.col("is_only_seed") | (nearest <= reach)
+    def merged(places: Column) -> Column:
+        return F.sort_array(F.flatten(F.collect_list(places)))
 
+    own_places = F.when(~F.col("is_template"), F.col("places"))
     return (
-        hits.join(seeds, "gram")
+        hits.join(seeds.select("gram", "family").distinct(), "gram")
+        .groupBy(*DOCUMENT_KEY, "family")
+        .agg(F.collect_set("place").alias("places"))
+        .join(seeds.drop("gram").distinct(), "family")
         .groupBy(*DOCUMENT_KEY, "item", "is_only_seed")
-        .agg(F.sort_array(F.collect_set("place")).alias("places"))
-        .where(F.col("is_only_seed") | (F.size(places) > 1))
+        .agg(merged(F.col("places")).alias("places"), merged(own_places).alias("own_places"))
+        .where(F.col("is_only_seed") | (F.size("places") > 1))
         .join(items, "item")
-        .withColumn("places", F.filter(places, has_neighbour))
-        .where(F.size(places) > 0)
+        .withColumns({name: with_neighbours(name) for name in ("places", "own_places")})
+        .where(F.size("places") > 0)
         .withColumn("item_no", F.col("item.doc_no"))
         .groupBy(DOCUMENT_KEY)
-        .agg(F.collect_list(F.struct("item_no", "words", "places")).alias("items"))
+        .agg(F.collect_list(F.struct("item_no", "words", "places", "own_places")).alias("items"))
     )
 
 
@@ -209,11 +239,10 @@ def _align_block(block: pa.RecordBatch, search: LeakSearch) -> Iterator[tuple]:
     for row, items in enumerate(block["items"].to_pylist()):
         spans = None
         for item in items:
-            length = len(item["words"])
-            best = _best_alignment(np.array(item["words"]), words.of_text(row), item["places"])
-            if best.score >= search.needed_score(length):
+            best = _leaked_passage(item, words.of_text(row), search)
+            if best:
                 spans = _word_spans(texts[row].as_py()) if spans is None else spans
-                similarity = best.score / (MATCH_SCORE * length)
+                similarity = best.score / (MATCH_SCORE * len(item["words"]))
                 yield row, item["item_no"], similarity, spans[best.start, 0], spans[best.end - 1, 1]
 
 
@@ -222,16 +251,37 @@ def _word_spans(text: str) -> np.ndarray:
     return np.fromiter((word.span() for word in _WORD.finditer(text)), np.dtype((np.int64, 2)))
 
 
-def _best_alignment(item: np.ndarray, document: np.ndarray, places: list[int]) -> Alignment:
-    """Align the item around each cluster of seeds, as far out as an alignment could reach."""
+def _leaked_passage(item: dict, document: np.ndarray, search: LeakSearch) -> Alignment | None:
+    """The best passage that leaks the item, if any. A template alone does not make an excerpt."""
+    words = np.array(item["words"])
+    for_excerpt = search.needed_score(len(words))
+    if item["own_places"] != item["places"]:
+        for_item = search.needed_score(len(words), excerpt=False)
+        if best := _best_alignment(words, document, item["places"], for_item):
+            return best
+    return _best_alignment(words, document, item["own_places"], for_excerpt)
+
+
+def _best_alignment(
+    item: np.ndarray, document: np.ndarray, places: list[int], needed: float
+) -> Alignment | None:
+    """Align the item around each cluster of seeds, as far out as an alignment could reach.
+
+    Only scores of ``needed`` or more count, and none can exceed what the common words are worth.
+    """
+    if not places:
+        return None
     reach = len(item) * (MATCH_SCORE + EDIT_COST) // EDIT_COST
     best = Alignment(0, 0, 0)
     for cluster in np.split(places, np.flatnonzero(np.diff(places) > 2 * reach) + 1):
         first = max(int(cluster[0]) - reach, 0)
-        score, start, end = smith_waterman(item, document[first : cluster[-1] + reach])
+        passage = document[first : cluster[-1] + reach]
+        if MATCH_SCORE * np.isin(item, passage, kind="sort").sum() < needed:
+            continue
+        score, start, end = smith_waterman(item, passage)
         if score > best.score:
             best = Alignment(score, first + start, first + end)
-    return best
+    return best if best.score >= needed else None
 
 
 def _words(texts: pa.Array) -> Words:

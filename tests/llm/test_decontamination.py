@@ -91,6 +91,34 @@ def test_a_widely_leaked_item_is_found_but_a_shared_template_is_no_leak(spark):
     assert rows_of(kept, "doc_id", "text") == innocent
 
 
+@pytest.mark.parametrize("family", [8, 9, 50])
+def test_a_shared_passage_leaks_all_its_items_however_many_they_are(spark, family):
+    # Made-up questions on one reading text. The second document corrupts one on purpose.
+    passage = prose(6, 100)
+    items = [(no, f"{passage} {prose(100 + no, 10)}") for no in range(family)]
+    texts = [passage, edited(items[5][1], range(100, 110, 2)), " ".join(passage.split()[:7])]
+
+    flagged = flag_contaminated(documents_of(spark, enumerate(texts)), benchmark_of(spark, items))
+
+    assert rows_of(flagged) == [
+        (0, True, family, 0, 200 / 220),
+        (1, True, family, 5, 205 / 220),
+        (2, False, 0, None, 0.0),
+    ]
+
+
+def test_a_template_helps_to_find_an_edited_item_but_is_no_leak_alone(spark):
+    # Made-up items under one instruction. The third document corrupts an item's own words.
+    template, passage = prose(5, 16), prose(6, 100)
+    items = [(no, f"{template} {passage} {prose(100 + no, 10)}") for no in range(9)]
+    items += [(no, f"{template} {prose(100 + no, 20)}") for no in range(9, 20)]
+    texts = [f"{template} {prose(7, 30)}", passage, edited(items[12][1], range(16, 36, 3))]
+
+    leaks = find_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, items))
+
+    assert rows_of(leaks, "doc_id", "item_id") == [*((1, no) for no in range(9)), (2, 12)]
+
+
 def test_a_short_excerpt_is_found_wherever_it_lies_in_a_long_item(spark):
     items = [(start, prose(start, 300)) for start in range(0, 288, 7)]
     excerpts = [(start, " ".join(text.split()[start : start + 13])) for start, text in items]
