@@ -312,3 +312,19 @@ def test_a_model_takes_any_number_of_category_values(spark, tmp_path):
 )
 def test_the_number_of_training_tasks_follows_the_session(cores, rows, tasks):
     assert training_partitions(Mock(sparkContext=Mock(defaultParallelism=cores)), rows) == tasks
+
+
+def test_the_fits_of_a_search_share_the_cores_between_them(spark, split, monkeypatch):
+    tasks = []
+
+    def counted(data: TrainingData, _: BoostingSettings) -> boosting.Boosted:
+        tasks.append(data.train.rdd.getNumPartitions())
+        return boosting.Boosted(None, 1, 0.5)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 36)
+    monkeypatch.setattr(boosting, "_FEWEST_TASK_ROWS", 1)
+    monkeypatch.setattr(validation, "boost", counted)
+
+    cross_validate(split, DEFAULT_CANDIDATES, folds=3)
+
+    assert tasks == [3] * 12
