@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.scores import probability
 from ebbwatch.functions.times import week_of
 from ebbwatch.model.ensemble import ChurnModel
-from ebbwatch.model.scaling import feature_values
 from ebbwatch.model.scoring import score, score_side_by_side
 from ebbwatch.operators.cleaning import category_or_unknown, parse_event_time
 from ebbwatch.operators.cohorts import install_date, merged_horizons, scan_bounds, training_cohort
@@ -69,10 +68,7 @@ def serving_skew(
     measures = (*FEATURE_COLUMNS, "churn_probability", "churn_label")
     difference = F.abs(F.col("training") - F.col("serving"))
     compared = (
-        feature_values(score(users, model), "user_id", "view", features=measures)
-        .groupBy("user_id", "feature_no")
-        .agg(*(F.max(F.when(F.col("view") == view, F.col("value"))).alias(view) for view in _VIEWS))
-        .dropna()
+        _paired_views(score(users, model), measures)
         .groupBy("feature_no")
         .agg(
             F.count("*").alias("user_count"),
@@ -86,6 +82,25 @@ def serving_skew(
     return report.fillna(0, ["user_count", "changed_users"])
 
 
+def _paired_views(users: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """For users with both views, a row per measure: its ``feature_no`` and its value in each view.
+
+    The views meet before the measures part, so the shuffle has a row per user and not per value.
+    """
+
+    def value_in(view: str, measure: str) -> Column:
+        return F.max(F.when(F.col("view") == view, F.col(measure).cast("double"))).alias(view)
+
+    pairs = F.array(*(F.struct(*(value_in(view, name) for view in _VIEWS)) for name in measures))
+    return (
+        users.groupBy("user_id")
+        .agg(pairs.alias("pairs"))
+        .select(F.posexplode("pairs").alias("feature_no", "pair"))
+        .select("feature_no", "pair.*")
+        .dropna()
+    )
+
+
 def compare_flags(
     runs: DataFrame, models: Sequence[ChurnModel], threshold: float = SCORING_THRESHOLD
 ) -> DataFrame:

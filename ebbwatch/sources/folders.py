@@ -39,6 +39,11 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path, which is read as a glob pattern."""
+        matches = self._file_system.globStatus(self._hadoop_path) or []
+        return sum(self._file_system.getContentSummary(at.getPath()).getLength() for at in matches)
+
     def move_to(self, target: Folder) -> None:
         """Give this folder a path that is not yet taken."""
         self._file_system.mkdirs(target._hadoop_path.getParent())

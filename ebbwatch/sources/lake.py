@@ -17,6 +17,7 @@ from ebbwatch.schemas import FLAG, LAKE_EVENTS, TEXT, TIME, require_columns, sch
 from ebbwatch.session import small_table, union_all
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.parquet_files import ParquetFiles
+from ebbwatch.sources.sizing import size_tasks_for
 
 log = logging.getLogger(__name__)
 
@@ -97,9 +98,10 @@ class EventLake:
 
     def _files(self, first: date | None, last: date | None) -> ParquetFiles | None:
         partitions = self._partitions()
+        paths = _paths_between(partitions, first, last) if partitions else [self.root.path]
+        size_tasks_for(self.spark, paths)
         if not partitions:
-            return ParquetFiles(self.spark, [self.root.path], self.schema)
-        paths = _paths_between(partitions, first, last)
+            return ParquetFiles(self.spark, paths, self.schema)
         return ParquetFiles(self.spark, paths, self.schema, self.root.path) if paths else None
 
     def _as_declared(
