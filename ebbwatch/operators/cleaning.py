@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import time_literal, to_utc_time
+from ebbwatch.functions.times import date_of, time_literal, to_utc_time
 from ebbwatch.rules import EARLIEST_EVENT_TIME, LATEST_EVENT_TIME, NO_SESSION, UNKNOWN
 from ebbwatch.schemas import (
     CATEGORY_COLUMNS,
@@ -51,6 +51,11 @@ def category_or_unknown(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN))
 
 
+def burst_hash() -> Column:
+    """A number that a user's events of one hour share. Even the busiest id has many of them."""
+    return F.xxhash64("user_id", date_of("event_time"), F.hour("event_time"))
+
+
 def parse_event_time(events: DataFrame) -> DataFrame:
     """Replace ``event_time`` with a UTC timestamp, or null where it cannot be read."""
     data_type = events.schema["event_time"].dataType

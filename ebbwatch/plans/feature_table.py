@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.times import dates_between, start_of_day, through_day, week_of
 from ebbwatch.model.ensemble import ChurnModel
 from ebbwatch.model.scoring import score
-from ebbwatch.operators.cleaning import valid_events
+from ebbwatch.operators.cleaning import burst_hash, valid_events
 from ebbwatch.operators.features import first_week_features, is_observed
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.rules import DEFAULT_RULES, FeatureRules
@@ -72,7 +72,10 @@ class FeatureTable:
         observed = valid_events(affected.join(events)).where(is_observed(self.rules))
         version = self.events.next_number()
         weekly = observed.select(*EVENT_COLUMNS, week_of("event_time").alias("event_week"))
-        self.events.append_unseen(weekly.distinct(), EVENT_COLUMNS, version)
+        if version > 0:
+            # Looking for repeats reads the rows several times, and each time would join them anew.
+            weekly = checkpointed(weekly)
+        self.events.append_unseen(weekly, EVENT_COLUMNS, version, burst_hash())
 
         first_weeks = self.events.written_in(version)
         if version > 0:

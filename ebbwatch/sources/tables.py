@@ -5,15 +5,19 @@ as its change. Readers scan the last whole version and everything after it, or t
 versions that stand in for those. A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.operators.bloom import BloomFilter
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.schemas import TEXT, schema_of
 from ebbwatch.session import small_table
@@ -25,6 +29,12 @@ _VERSION = re.compile(r"version=(\d+)_(whole|added|since\d+)_([0-9A-Za-z-]*)_[0-
 # The most folders that a reader of a compacted table opens.
 LIVE_VERSIONS = 12
 
+# Writer options for tables that grow with the events.
+COMPACT_FILES = {"compression": "zstd"}
+
+_LATE_SHARE = 0.1
+_BUNDLE_ROWS = 50_000
+
 
 class Version(NamedTuple):
     """The steps from ``first`` to ``number``. The label is the writer's note, like a date."""
@@ -45,6 +55,25 @@ def version_label() -> Column:
     return F.split_part("version", F.lit("_"), F.lit(3))
 
 
+def partition_sizes(rows: DataFrame, partition: str) -> Counter:
+    """The number of rows for each value of a column by which a table is partitioned."""
+    return Counter(dict(rows.groupBy(partition).count().collect()))
+
+
+def bundled(rows: DataFrame, partition: str, sizes: Counter, together: Column) -> DataFrame:
+    """Shuffle rows so that a task holds few partitions, and only a bounded ``bundle`` of each.
+
+    Rows with the same number in ``together`` share a bundle, where similar ones compress well. An
+    aggregation by partition, bundle and further keys needs no other shuffle, nor does its write.
+    """
+    counts = {value: math.ceil(n / _BUNDLE_ROWS) for value, n in sizes.items() if n > _BUNDLE_ROWS}
+    count = F.lit(1)
+    if counts:
+        by_partition = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+        count = F.coalesce(by_partition[F.col(partition)], count)
+    return rows.withColumn("bundle", F.pmod(together, count)).repartition(partition, "bundle")
+
+
 class VersionedTable:
     """A table that is appended to or replaced, one atomic version at a time.
 
@@ -118,24 +147,64 @@ class VersionedTable:
             self._compact()
             self._write(rows, "added", number, label)
 
-    def append_unseen(self, rows: DataFrame, key: Sequence[str], number: int) -> None:
-        """Append those of some rows, distinct by ``key``, whose key the table does not hold yet.
+    def append_unseen(
+        self, rows: DataFrame, key: Sequence[str], number: int, together: Column | None = None
+    ) -> None:
+        """Append one row for each ``key`` among some rows that the table does not hold yet.
 
-        The table must be partitioned by one column that the key determines. Only the partitions
-        that occur among the new rows are read, however long the history is.
+        Rows may repeat; any other column takes its smallest value. The table must be partitioned by
+        one column that the key determines. Only the partitions that occur among the new rows are
+        read, however long the history is.
+
+        A single shuffle finds both kinds of repeat and lays out the files; see :func:`bundled` for
+        ``together``, which the key must determine too.
         """
         if self.has_reached(number):
             return
+        (partition,) = self.partition_by
+        others = [name for name in self.schema.names if name not in (partition, *key)]
+        both = rows.select(partition, *key, *others, F.lit(True).alias("is_unseen"))
+        sizes = partition_sizes(rows, partition)
         if self.versions():
-            # With the partition as a key, the join reuses the shuffle that made the rows distinct.
-            rows = rows.join(self.read_beside(rows), [*key, *self.partition_by], "left_anti")
-        self.append(rows.hint("rebalance", *self.partition_by), number)
+            seen, seen_sizes = self._possible_repeats(rows, key, sizes)
+            seen = seen.select(partition, *key, F.lit(False).alias("is_unseen"))
+            both, sizes = both.unionByName(seen, allowMissingColumns=True), sizes + seen_sizes
+        unseen = (
+            bundled(both, partition, sizes, F.xxhash64(*key) if together is None else together)
+            .groupBy(partition, "bundle", *key)
+            .agg(*(F.min(name).alias(name) for name in [*others, "is_unseen"]))
+            .where("is_unseen")
+        )
+        self.append(unseen, number)
 
     def replace(self, rows: DataFrame, number: int | None = None, label: str = "") -> None:
         """Make ``rows`` the whole table. Readers see the earlier state until that is done."""
         if (number := self._unwritten(number)) is not None:
             self._write(rows, "whole", number, label)
 
+    def _possible_repeats(
+        self, rows: DataFrame, key: Sequence[str], sizes: Counter
+    ) -> tuple[DataFrame, Counter]:
+        """The stored rows that may share a key with some rows, and the sizes of whole partitions.
+
+        A few late rows touch most of the history. So partitions that gain only a small share of the
+        rows are not taken whole, but thinned out by a Bloom filter of those rows.
+        """
+        (partition,) = self.partition_by
+        stored = self.read().where(F.col(partition).isin(list(sizes)))
+        smallest_first = sorted(sizes, key=sizes.get)
+        most_late_rows = _LATE_SHARE * sizes.total()
+        totals = [n for n in accumulate(map(sizes.get, smallest_first)) if n <= most_late_rows]
+        is_whole = F.col(partition).isin(smallest_first[len(totals) :])
+        whole_sizes = partition_sizes(stored.where(is_whole), partition)
+        if not totals:
+            return stored, whole_sizes
+        digest = F.xxhash64(*key)
+        late = BloomFilter(rows.where(~is_whole).select(digest.alias("key")), "key", totals[-1])
+        # A generator keeps Catalyst from hashing a row again for every bit that the filter tests.
+        hashed = stored.withColumn("digest", F.explode(F.array(digest)))
+        return hashed.where(is_whole | late.might_contain(F.col("digest"))), whole_sizes
+
     def _unwritten(self, number: int | None) -> int | None:
         """The number under which to write a step, unless it has been written."""
         lowest = self.next_number()

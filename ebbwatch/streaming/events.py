@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbwatch.functions.times import date_of
-from ebbwatch.operators.cleaning import valid_events
+from ebbwatch.operators.cleaning import burst_hash, valid_events
 from ebbwatch.operators.cohorts import horizon_events, horizons, install_date
 from ebbwatch.operators.installs import registered_installs
 from ebbwatch.operators.skew import UserLookup
@@ -35,10 +35,9 @@ class CleanEventStream(StreamJob):
             valid_events(batch)
             .withColumn("event_date", date_of("event_time"))
             .where(F.datediff("d", "event_date") <= self.max_days_late)
-            .groupBy(*EVENT_COLUMNS, "event_date")
-            .agg(F.min("d").alias("first_d"))
+            .withColumn("first_d", F.col("d"))
         )
-        self.events.append_unseen(arrived, EVENT_COLUMNS, number)
+        self.events.append_unseen(arrived, EVENT_COLUMNS, number, burst_hash())
 
     def read(self) -> DataFrame:
         return self.events.read().drop("event_date")

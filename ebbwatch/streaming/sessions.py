@@ -3,12 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import week_of
-from ebbwatch.operators.cleaning import valid_events
-from ebbwatch.operators.sessions import SESSION_KEY, event_spans, sessions_from_types, spans_by_type
+from ebbwatch.functions.times import date_of, week_of
+from ebbwatch.operators.cleaning import burst_hash, valid_events
+from ebbwatch.operators.sessions import (
+    SESSION_KEY,
+    event_spans,
+    merged_span,
+    sessions_from_types,
+    spans_by_type,
+)
 from ebbwatch.operators.skew import UserLookup
 from ebbwatch.schemas import CLEAN_EVENTS, DATE, DOUBLE, EVENT_COLUMNS, LONG, TEXT, TIME, schema_of
-from ebbwatch.sources.tables import KeyedTable, VersionedTable
+from ebbwatch.sources.tables import (
+    COMPACT_FILES,
+    KeyedTable,
+    VersionedTable,
+    bundled,
+    partition_sizes,
+)
 from ebbwatch.streaming.job import StreamJob
 
 _SESSION = schema_of(user_id=TEXT, session_id=LONG, session_start=TIME, session_end=TIME)
@@ -23,8 +35,8 @@ class SessionStream(StreamJob):
     """Upserts the sessions that each batch adds to. A session never closes.
 
     A repeat can come at any time, so the events seen so far are a table and not executor state.
-    New events are reduced to one span per session and type, and a summary is rebuilt from those
-    spans; even a session of a billion events is never read again event by event. Spans are
+    New events are reduced to one span per session, type and date, and a summary is rebuilt from
+    those spans; even a session of a billion events is never read again event by event. Spans are
     filed by the week that the session id spells, and a batch opens only its own sessions' weeks.
     """
 
@@ -35,17 +47,17 @@ class SessionStream(StreamJob):
             f"{self.path}/seen_events",
             schema_of(CLEAN_EVENTS, event_week=DATE),
             partition_by=["event_week"],
+            options=COMPACT_FILES,
+        )
+        self.spans = VersionedTable(
+            spark, f"{self.path}/spans", _SPANS, partition_by=["id_week"], options=COMPACT_FILES
         )
-        self.spans = VersionedTable(spark, f"{self.path}/spans", _SPANS, partition_by=["id_week"])
         self.sessions = KeyedTable(spark, f"{self.path}/sessions", _SUMMARIES, SESSION_KEY)
 
     def merge(self, batch: DataFrame, number: int) -> None:
         arrived = valid_events(batch).withColumn("event_week", week_of("event_time"))
-        distinct = arrived.select(*self.seen.schema.names).distinct()
-        self.seen.append_unseen(distinct, EVENT_COLUMNS, number)
-        new = spans_by_type(event_spans(self.seen.written_in(number)))
-        filed = new.withColumn("id_week", _id_week()).hint("rebalance", "id_week")
-        self.spans.append(filed, number)
+        self.seen.append_unseen(arrived, EVENT_COLUMNS, number, burst_hash())
+        self.spans.append(_filed_spans(self.seen.written_in(number)), number)
 
         added = self.spans.written_in(number)
         touched = added.select(*SESSION_KEY).distinct()
@@ -58,6 +70,22 @@ class SessionStream(StreamJob):
         return self.sessions.read()
 
 
+def _filed_spans(events: DataFrame) -> DataFrame:
+    """Spans of events, summed up and laid out for their folders by the same shuffle.
+
+    A span covers one date, so that a session that never ends is still spread over tasks.
+    """
+    spans = event_spans(events).withColumns(
+        {"id_week": _id_week(), "date": date_of("session_start")}
+    )
+    sizes = partition_sizes(spans, "id_week")
+    return (
+        bundled(spans, "id_week", sizes, F.xxhash64(*SESSION_KEY, "date"))
+        .groupBy("id_week", "bundle", *SESSION_KEY, "event_type", "date")
+        .agg(*merged_span())
+    )
+
+
 def _id_week() -> Column:
     """The week of an id that is a start in epoch milliseconds; all counters share week 0.
 

@@ -94,3 +94,24 @@ def test_rows_are_narrowed_to_some_users_before_they_are_shuffled(spark, tmp_pat
     before_shuffle = re.split(r"\n\(\d+\) Exchange", plan_of(some))[0].partition("(1) Scan")[2]
     assert re.search("LeftSemi|xxhash64", before_shuffle)
     assert rows_of(some) == [("7", 2)]
+
+
+def test_repeats_within_and_across_steps_are_dropped_by_one_shuffle(spark, tmp_path, monkeypatch):
+    schema = schema_of(key=TEXT, arrival=LONG, week=LONG)
+    table, shuffles = VersionedTable(spark, str(tmp_path), schema, partition_by=["week"]), []
+
+    def counted(unseen, number):
+        shuffles.append(plan_of(unseen).count("hashpartitioning"))
+        VersionedTable.append(table, unseen, number)
+
+    monkeypatch.setattr(table, "append", counted)
+    monkeypatch.setattr("ebbwatch.sources.tables._BUNDLE_ROWS", 10)
+    old, new = ([(f"{week}-{no}", 5, week) for no in range(50)] for week in (1, 2))
+    late = [("1-0", 0, 1), ("late", 7, 1), ("late", 6, 1)]
+
+    table.append_unseen(small_table(spark, old + old + new[:5], schema), ["key"], 0)
+    table.append_unseen(small_table(spark, new + late, schema), ["key"], 1)
+    table.append_unseen(small_table(spark, [], schema), ["key"], 2)
+
+    assert rows_of(table.read()) == sorted([*old, *new, ("late", 6, 1)])
+    assert shuffles[:2] == [1, 1]
