@@ -24,6 +24,7 @@ from ebbwatch.schemas import (
 )
 from ebbwatch.sources.lake import EventLake, lake_schema
 from ebbwatch.sources.runs import Run, RunFolders, open_runs
+from ebbwatch.sources.sizing import size_tasks_for
 from ebbwatch.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ def build_features(
     if mode not in get_args(Mode):
         raise ConfigurationError(f"The mode must be one of {get_args(Mode)}, not {mode!r}")
     snapshots = open_runs(spark, input_path)
+    size_tasks_for(spark, [snapshots.path_of(snapshot_id)])
     events = snapshots.read(schema_of(lake_schema(spark), event_time=TIME), snapshot_id)
     require_columns(snapshots.stored_columns(snapshot_id), EVENT_COLUMNS, "the snapshot")
 

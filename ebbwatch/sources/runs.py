@@ -47,6 +47,10 @@ class RunFolders:
         wanted = f"run {run_id}" if run_id else "run"
         raise NotFoundError(f"No finished {wanted} in {self.root.path}")
 
+    def path_of(self, run_id: str | None = None) -> str:
+        """Where the files of the named or else the newest run lie."""
+        return (self.root / self.find(run_id)).path
+
     def next_run_id(self) -> str:
         """The current time, moved on by as many seconds as it takes to name a new folder."""
         moment = datetime.now(timezone.utc)
@@ -112,6 +116,9 @@ class RunTable:
             raise NotFoundError(f"No finished {wanted} in {self.root.path}")
         return newest.run_id
 
+    def path_of(self, run_id: str | None = None) -> str:
+        return self.root.path
+
     def read(self, schema: StructType, run_id: str | None = None) -> DataFrame:
         return self.read_all(schema).where(F.col("run_id").eqNullSafe(self.find(run_id)))
 
