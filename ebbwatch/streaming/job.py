@@ -1,6 +1,7 @@
 """What all streaming jobs share: reading arrivals, checkpointing, and replaying history."""
 
 from abc import ABC, abstractmethod
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ebbwatch.session import new_workspace
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import lake_schema
 from ebbwatch.sources.runs import RunFolders
+from ebbwatch.sources.sizing import size_tasks_for
 
 # Small row groups let a replayed batch spread over all tasks, however few files it has.
 _ROW_GROUP_BYTES = 2 * 2**20
@@ -53,6 +55,7 @@ class StreamJob(ABC):
         self, inbox_path: str, interval: str | None = None, max_files: int | None = None
     ) -> StreamingQuery:
         """Follow a folder every ``interval``, or without one, take in what is there and stop."""
+        size_tasks_for(self.spark, [inbox_path])
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.follow(inbox_path, max_files).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
@@ -65,24 +68,25 @@ class StreamJob(ABC):
 def replay_by_date(job: StreamJob, events: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed stored events to a new job in order of arrival, whole dates at a time; return its table.
 
-    The events are copied once, into a workspace. Each delivery is then moved into an inbox there,
-    and the job resumes from its checkpoint to take it in.
+    Each delivery is copied into an inbox in a workspace, and the job resumes from its checkpoint to
+    take it in. One partitioned write of all deliveries would make every task sort its whole input.
     """
-    first, last = events.agg(F.min("d"), F.max("d")).first()
-    if first is None:
+    dates = {day for (day,) in events.select("d").distinct().collect()}
+    known = sorted(dates - {None})
+    if not known:
         return job.read()
 
-    workspace = Folder(job.spark, new_workspace(job.spark, "replay"))
-    waiting, inbox = workspace / "waiting", workspace / "inbox"
-    dates_per_delivery = (last - first).days // deliveries + 1
-    since = F.date_sub("d", F.datediff("d", F.lit(first)) % dates_per_delivery)
-    writer = events.withColumn("since", since).write.partitionBy("since")
-    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(waiting.path)
-
-    for name in waiting.names():
-        if name.startswith("since="):
-            (waiting / name).move_to(inbox / name.removeprefix("since="))
-            job.drain((inbox / "*").path)
+    dates_per_delivery = (known[-1] - known[0]).days // deliveries + 1
+    spans = groupby(known, lambda day: (day - known[0]).days // dates_per_delivery)
+    parts = [F.col("d").between(days[0], days[-1]) for days in (list(span) for _, span in spans)]
+    if None in dates:
+        parts.append(F.isnull("d"))
+
+    inbox = Folder(job.spark, new_workspace(job.spark, "inbox"))
+    for number, is_due in enumerate(parts):
+        writer = events.where(is_due).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet((inbox / str(number)).path, compression="zstd")
+        job.drain((inbox / "*").path)
     return job.read()
 
 
