@@ -72,10 +72,8 @@ class FeatureTable:
         observed = valid_events(affected.join(events)).where(is_observed(self.rules))
         version = self.events.next_number()
         weekly = observed.select(*EVENT_COLUMNS, week_of("event_time").alias("event_week"))
-        if version > 0:
-            # Looking for repeats reads the rows several times, and each time would join them anew.
-            weekly = checkpointed(weekly)
-        self.events.append_unseen(weekly, EVENT_COLUMNS, version, burst_hash())
+        # Looking for repeats reads the rows several times, and each time would join them anew.
+        self.events.append_unseen(checkpointed(weekly), EVENT_COLUMNS, version, burst_hash())
 
         first_weeks = self.events.written_in(version)
         if version > 0:
