@@ -46,7 +46,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, with a digest of what they decode to."""
     tokenizer = Tokenizer.load()
-    return encode(docs, tokenizer).select(
+    # In one task, encoding and decoding would take a Python worker each, and idle workers stay.
+    return stored(encode(docs, tokenizer), "token-ids").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, documents_of, edited, prose
-from tests.support import rows_of
+from tests.support import rows_of, steps_named
 
 ODD_IDS = [None, -9009, 9001, 9002, 9003, 9005, 9005, 9006, 9006, 9008]
 
@@ -53,3 +53,8 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, small_tables, name, d
     assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == expected
     assert result.columns == docs.columns or name == "bpe_encoding"
     assert stage(spark, docs.limit(0), small_tables).isEmpty()
+
+
+def test_tokenising_needs_one_python_worker_in_a_task(spark, small_tables):
+    encoded = corpus_pipeline.tokenise(spark, documents_of(spark, ODD_DOCUMENTS), small_tables)
+    assert steps_named("MapInArrow", encoded) + steps_named("ArrowEvalPython", encoded) == 1
