@@ -22,6 +22,7 @@ from ebbwatch.operators.skew import UserLookup
 from ebbwatch.schemas import TEXT, schema_of
 from ebbwatch.session import small_table
 from ebbwatch.sources.folders import Folder, unmarked_writer
+from ebbwatch.sources.sizing import size_tasks_for
 
 # The random last part gives the retry of a stopped write a folder of its own.
 _VERSION = re.compile(r"version=(\d+)_(whole|added|since\d+)_([0-9A-Za-z-]*)_[0-9a-f]+", re.ASCII)
@@ -165,7 +166,9 @@ class VersionedTable:
         others = [name for name in self.schema.names if name not in (partition, *key)]
         both = rows.select(partition, *key, *others, F.lit(True).alias("is_unseen"))
         sizes = partition_sizes(rows, partition)
-        if self.versions():
+        if versions := self.versions():
+            # However few the new rows are, they may meet whole partitions of stored ones.
+            size_tasks_for(rows.sparkSession, [version.path for version in versions])
             seen, seen_sizes = self._possible_repeats(rows, key, sizes)
             seen = seen.select(partition, *key, F.lit(False).alias("is_unseen"))
             both, sizes = both.unionByName(seen, allowMissingColumns=True), sizes + seen_sizes
