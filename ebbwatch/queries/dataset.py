@@ -8,6 +8,7 @@ from ebbwatch.plans.inputs import Inputs
 from ebbwatch.schemas import REGISTRY
 from ebbwatch.session import new_workspace
 from ebbwatch.sources.registry import InstallRegistry
+from ebbwatch.sources.sizing import size_tasks_for
 
 # The date as of which the queries run.
 RUN_DATE = date(2025, 6, 30)
@@ -27,6 +28,7 @@ class Dataset(Inputs):
         )
 
     def registry(self) -> DataFrame:
+        size_tasks_for(self.spark, [self.registry_path])
         return self.spark.read.schema(REGISTRY).parquet(self.registry_path)
 
     def export_registry(self) -> str:
