@@ -45,11 +45,18 @@ class StreamJob(ABC):
 
     def follow(self, inbox_path: str, max_files: int | None = None) -> DataStreamWriter:
         """Define the whole stream, from a folder of Parquet files to the stored table."""
+
+        def merge_sized(batch: DataFrame, number: int) -> None:
+            # The inbox grows while the stream runs, and batches belong to a copy of the session.
+            for session in self.spark, batch.sparkSession:
+                size_tasks_for(session, [inbox_path])
+            self.merge(batch, number)
+
         reader = self.spark.readStream.schema(self.input_schema)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         arrivals = reader.parquet(inbox_path, pathGlobFilter="*.parquet")
-        return arrivals.writeStream.foreachBatch(self.merge)
+        return arrivals.writeStream.foreachBatch(merge_sized)
 
     def start(
         self, inbox_path: str, interval: str | None = None, max_files: int | None = None
