@@ -34,14 +34,23 @@ def size_tasks_for(spark: SparkSession, paths: Iterable[str]) -> None:
     Plans run lazily, so the settings stay with the session. Tasks are only ever made smaller, and
     Spark merges the partitions of a small shuffle again.
     """
-    task_bytes = _bytes_in(spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
-    if not task_bytes:
+    if not (task_bytes := _task_bytes(spark)):
         return
     stored_bytes = sum(Folder(spark, path).size() for path in paths)
     partitions = min(math.ceil(_SHUFFLE_GROWTH * stored_bytes / task_bytes), _MOST_PARTITIONS)
     if partitions <= 1:
         return
 
+    limit_task_bytes(spark)
+    for name in _PARTITION_COUNTS:
+        if (count := spark.conf.get(name)) and int(count) < partitions:
+            spark.conf.set(name, partitions)
+
+
+def limit_task_bytes(spark: SparkSession) -> None:
+    """Keep file splits and merged shuffle partitions small, however many events there will be."""
+    if not (task_bytes := _task_bytes(spark)):
+        return
     ceilings = {
         "spark.sql.files.maxPartitionBytes": task_bytes,
         "spark.sql.files.openCostInBytes": task_bytes // _SMALL_FILES_PER_TASK,
@@ -50,9 +59,10 @@ def size_tasks_for(spark: SparkSession, paths: Iterable[str]) -> None:
     for name, ceiling in ceilings.items():
         if _bytes_in(spark.conf.get(name)) > ceiling:
             spark.conf.set(name, ceiling)
-    for name in _PARTITION_COUNTS:
-        if (count := spark.conf.get(name)) and int(count) < partitions:
-            spark.conf.set(name, partitions)
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return _bytes_in(spark.conf.get(TASK_BYTES, _DEFAULT_TASK_BYTES))
 
 
 def _bytes_in(size: str) -> int:

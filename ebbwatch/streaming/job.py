@@ -12,7 +12,7 @@ from ebbwatch.session import new_workspace
 from ebbwatch.sources.folders import Folder
 from ebbwatch.sources.lake import lake_schema
 from ebbwatch.sources.runs import RunFolders
-from ebbwatch.sources.sizing import size_tasks_for
+from ebbwatch.sources.sizing import limit_task_bytes, size_tasks_for
 
 # Small row groups let a replayed batch spread over all tasks, however few files it has.
 _ROW_GROUP_BYTES = 2 * 2**20
@@ -63,6 +63,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Follow a folder every ``interval``, or without one, take in what is there and stop."""
         size_tasks_for(self.spark, [inbox_path])
+        if interval:
+            # Spark splits the files of a later delivery before its batch can be measured.
+            limit_task_bytes(self.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.follow(inbox_path, max_files).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
