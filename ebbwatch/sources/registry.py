@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import ConfigurationError, NotFoundError
 from ebbwatch.functions.times import parse_time
 from ebbwatch.schemas import REGISTRY, TEXT, schema_of
+from ebbwatch.sources.sizing import size_tasks_for
 from ebbwatch.sources.tables import VersionedTable, version_label
 
 # Ids are opaque text, so nothing may trim them, unescape them or convert their line breaks.
@@ -48,13 +49,14 @@ class InstallRegistry:
 
     def read_with_dates(self) -> DataFrame:
         """Every entry with ``added_on``: the run date of the top-up that added it, else null."""
-        if self._input.versions():
+        if versions := self._input.versions():
             entries = self._input.scan().withColumn("added_on", version_label().try_cast("date"))
         elif self._is_plain_csv():
             reader = self.spark.read.schema(_LINES).options(**_CSV_INPUT)
             entries = reader.csv(self.path).withColumn("added_on", F.lit(None).cast("date"))
         else:
             raise NotFoundError(f"No install registry at {self.path}")
+        size_tasks_for(self.spark, [version.path for version in versions] or [self.path])
         # An id is never null, and CSV cannot tell null from the empty id.
         user_id = F.coalesce("user_id", F.lit("")).alias("user_id")
         # No later filter or projection can make Spark skip a generator, and with it the check.
